@@ -19,6 +19,7 @@ class Run:
         self.feeds = Feeds(spark, folder)
         self.job = job
         self._dir: str | None = None
+        self._staged: dict[str, DataFrame] = {}
 
     @property
     def dir(self) -> str:
@@ -27,8 +28,13 @@ class Run:
         return self._dir
 
     def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a table of this run and continue from the written files."""
-        return materialize(df, f"{self.dir}/{name}", partition_by)
+        """Write ``df`` as a table of this run and continue from the written files.
+
+        A name is written once per run; later requests reuse the written table.
+        """
+        if name not in self._staged:
+            self._staged[name] = materialize(df, f"{self.dir}/{name}", partition_by)
+        return self._staged[name]
 
 
 def require_columns(spark: SparkSession, path: str, required: list[str]) -> None:
