@@ -42,11 +42,10 @@ def lagged_form(df: DataFrame, entity: list[str], order: list[str], stats: list[
     return df.select(*keep, *out)
 
 
-def slope_of_last(arr: Column, k: int = 5, min_n: int = 3) -> Column:
-    """Least-squares slope of the last ``k`` array values against 0..n-1."""
-    last = F.slice(arr, F.greatest(F.size(arr) - (k - 1), F.lit(1)), k)
-    n = F.size(last).cast("double")
-    centred = F.transform(last, lambda y, j: y * (j - (n - 1.0) / 2.0))
+def slope_of_values(vals: Column, min_n: int = 3) -> Column:
+    """Least-squares slope of an array of values against x = 0..n-1 (null below min_n)."""
+    n = F.size(vals).cast("double")
+    centred = F.transform(vals, lambda y, j: y * (j - (n - 1.0) / 2.0))
     num = F.aggregate(centred, F.lit(0.0), lambda acc, v: acc + v)
     return F.when(n >= min_n, num / (n * (n * n - 1.0) / 12.0))
 
@@ -56,11 +55,15 @@ def rolling_slope(df: DataFrame, entity: list[str], order: list[str], stats: lis
     """Slope of the last ``k`` non-null values among the ``span`` earlier rows.
 
     ``collect_list`` skips nulls, so gaps close up: positions count kept values.
+    The window only gathers the arrays; the slopes are a plain projection.
     """
     w = Window.partitionBy(*entity).orderBy(*order).rowsBetween(-span, -1)
-    return df.select(*df.columns,
-                     *[slope_of_last(F.collect_list(s).over(w), k, min_n).alias(f"{s}{suffix}")
-                       for s in stats])
+    arrs = df.select(*df.columns, *[F.collect_list(s).over(w).alias(f"_arr_{s}") for s in stats])
+    last = arrs.select(*df.columns, *[
+        F.slice(F.col(f"_arr_{s}"), F.greatest(F.size(f"_arr_{s}") - (k - 1), F.lit(1)), k)
+        .alias(f"_last_{s}") for s in stats])
+    return last.select(*df.columns, *[slope_of_values(F.col(f"_last_{s}"), min_n).alias(f"{s}{suffix}")
+                                      for s in stats])
 
 
 def rolling_means_filled(df: DataFrame, entity: list[str], order: list[str], stats: list[str],

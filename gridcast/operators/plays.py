@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import flag, zero_if_null
@@ -13,8 +13,13 @@ SPECIAL_TEAMS_TYPES = ["punt", "kickoff", "field_goal", "extra_point"]
 
 
 def unique_plays(plays: DataFrame) -> DataFrame:
-    """One row per (game_id, play_id); repeated deliveries are identical copies."""
-    return plays.dropDuplicates(["game_id", "play_id"])
+    """One row per (game_id, play_id); repeated deliveries are identical copies.
+
+    Plays are hash-partitioned by game once.  That partitioning satisfies the
+    de-duplication (a subset of its keys) and every later per-game window, so
+    the raw feed crosses the network a single time.
+    """
+    return plays.repartition("game_id").dropDuplicates(["game_id", "play_id"])
 
 
 def clean_plays(plays: DataFrame, teams: DataFrame) -> DataFrame:
@@ -22,35 +27,45 @@ def clean_plays(plays: DataFrame, teams: DataFrame) -> DataFrame:
     return canonicalize(unique_plays(plays), ["posteam", "defteam"], teams)
 
 
-def scrimmage(plays: DataFrame) -> DataFrame:
+def is_scrimmage() -> Column:
     """Pass and run plays that are not kneels, spikes or two-point tries."""
-    return plays.where(
-        F.col("play_type").isin("pass", "run")
-        & (zero_if_null("qb_kneel") == 0)
-        & (zero_if_null("qb_spike") == 0)
-        & (zero_if_null("two_point_attempt") == 0))
+    return (F.coalesce(F.col("play_type").isin("pass", "run"), F.lit(False))
+            & (zero_if_null("qb_kneel") == 0)
+            & (zero_if_null("qb_spike") == 0)
+            & (zero_if_null("two_point_attempt") == 0))
 
 
-def scrimmage_flags(plays: DataFrame) -> DataFrame:
-    """Scrimmage plays with every per-play indicator the team-week stats need.
+def scrimmage(plays: DataFrame) -> DataFrame:
+    return plays.where(is_scrimmage())
+
 
-    ``plays`` must already be unique and canonical.  When no scrimmage play has
-    a win probability at all, game state falls back to the score differential;
+def play_flags(plays: DataFrame) -> DataFrame:
+    """Every play with the per-play indicators the team-week statistics need.
+
+    ``kept`` marks scrimmage plays; the scrimmage indicators, and ``play_sec``
+    (clock used since the game's previous kept play), are meaningful on kept
+    plays.  ``plays`` must be unique and canonical.  When no scrimmage play
+    has a win probability, game state falls back to the score differential;
     that check is a scalar subquery evaluated once.
     """
-    s = scrimmage(plays)
-    no_wp = s.select(F.count("wp") == 0).scalar()
+    kept = is_scrimmage()
+    no_wp = plays.where(kept).select(F.count("wp") == 0).scalar()
     sd0 = F.coalesce(F.col("score_differential"), F.lit(0.0))
     wp = F.col("wp")
-    is_pass = flag(F.col("play_type") == "pass")
-    is_run = flag(F.col("play_type") == "run")
     d3 = F.coalesce(F.col("down") == 3, F.lit(False))
     form = F.lower(F.col("offense_formation"))
-    return s.select(
+    w = (Window.partitionBy("game_id").orderBy("play_id")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    prev_kept = F.last(F.when(kept, F.struct(F.col("game_seconds_remaining").alias("v"))),
+                       ignorenulls=True).over(w)["v"]
+    delta = (prev_kept - F.col("game_seconds_remaining")).cast("double")
+    play_sec = F.when(kept, F.when(delta.isNull() | (delta < 0), F.lit(0.0)).otherwise(delta))
+    return plays.select(
         "game_id", "play_id", "season", "week", "posteam", "defteam", "drive", "epa",
-        "game_seconds_remaining",
-        is_pass.alias("is_pass"),
-        is_run.alias("is_run"),
+        "play_type", "kick_distance", "field_goal_result",
+        kept.alias("kept"),
+        flag(F.col("play_type") == "pass").alias("is_pass"),
+        flag(F.col("play_type") == "run").alias("is_run"),
         flag((F.col("play_type") == "pass") & d3).alias("is_d3_pass"),
         flag((F.col("play_type") == "run") & d3).alias("is_d3_run"),
         flag((F.col("play_type") == "pass")
@@ -71,9 +86,15 @@ def scrimmage_flags(plays: DataFrame) -> DataFrame:
         zero_if_null("pressure").alias("pressure"),
         (zero_if_null("sack") + zero_if_null("qb_hit") + zero_if_null("pressure"))
         .alias("pressure_events"),
+        play_sec.alias("play_sec"),
     )
 
 
+def scrimmage_flags(plays: DataFrame) -> DataFrame:
+    """Scrimmage plays only, with their indicators and play clock."""
+    return play_flags(plays).where(F.col("kept"))
+
+
 PLAY_INDICATOR_COLUMNS = [
     "game_id", "play_id", "season", "week", "posteam", "defteam", "drive", "epa",
     "is_pass", "is_run", "is_d3_pass", "is_d3_run", "exp_pass", "exp_run", "close",
@@ -81,19 +102,6 @@ PLAY_INDICATOR_COLUMNS = [
     "pressure_events"]
 
 
-def with_play_clock(flags: DataFrame) -> DataFrame:
-    """Seconds since the game's previous kept play (negative or missing gives 0).
-
-    The window is partitioned by game, so it parallelises over games and a
-    game's plays (a few hundred) are the largest unit sorted in one task.
-    """
-    w = Window.partitionBy("game_id").orderBy("play_id")
-    prev = F.lag("game_seconds_remaining").over(w)
-    delta = (prev - F.col("game_seconds_remaining")).cast("double")
-    return flags.withColumn(
-        "play_sec", F.when(delta.isNull() | (delta < 0), F.lit(0.0)).otherwise(delta))
-
-
 def final_scores(plays: DataFrame) -> DataFrame:
     """Last non-null running score per side (by play_id) and distinct play count."""
     def last_score(c):

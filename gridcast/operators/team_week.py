@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import ratio, ratio_or_zero, zero_if_null
@@ -30,50 +30,75 @@ ALLOWED_SUFFIX = ["motion_rate", "shotgun_rate", "under_center_rate", "seconds_p
                   "tempo_pace", "time_pos_eff", "trailing_sr"]
 
 
-def team_week_stats(flags: DataFrame, team_col: str = "posteam") -> DataFrame:
-    """Counters and rates per (season, week, team) from flagged scrimmage plays.
-
-    ``flags`` is the output of ``scrimmage_flags`` with ``play_sec``.  One
-    hash aggregate with conditional inputs; it combines map-side, so only one
-    partial row per team-week and task is shuffled.
-    """
+def counter_aggs(kept: Column) -> list[Column]:
+    """Counter aggregates over the rows where ``kept`` holds (flags are 0/1)."""
     c = F.col
     succ = c("succ")
-    agg = (flags.where(c(team_col).isNotNull())
-           .groupBy("season", "week", c(team_col).alias("team"))
-           .agg(F.count(F.lit(1)).alias("n_off_plays"),
-                F.sum("is_pass").alias("n_pass"),
-                F.sum("is_run").alias("n_run"),
-                F.coalesce(F.sum(F.when(c("is_pass") == 1, c("epa"))), F.lit(0.0)).alias("pass_epa_sum"),
-                F.coalesce(F.sum(F.when(c("is_run") == 1, c("epa"))), F.lit(0.0)).alias("run_epa_sum"),
-                F.sum(succ).alias("succ_all"),
-                F.sum(succ * c("is_pass")).alias("pass_succ"),
-                F.sum(succ * c("is_run")).alias("run_succ"),
-                F.sum(succ * c("is_d3_pass")).alias("d3p_succ"),
-                F.sum("is_d3_pass").alias("d3p_att"),
-                F.sum(succ * c("is_d3_run")).alias("d3r_succ"),
-                F.sum("is_d3_run").alias("d3r_att"),
-                F.sum(succ * c("close")).alias("close_succ"),
-                F.sum("close").alias("close_cnt"),
-                F.sum(succ * c("lead")).alias("lead_succ"),
-                F.sum("lead").alias("lead_cnt"),
-                F.sum(succ * c("trail")).alias("trail_succ"),
-                F.sum("trail").alias("trail_cnt"),
-                F.sum("fumble").alias("fum"),
-                F.sum("fumble_lost").alias("fum_lost"),
-                F.sum("interception").alias("ints"),
-                F.sum("exp_pass").alias("exp_pass_cnt"),
-                F.sum("exp_run").alias("exp_run_cnt"),
-                F.sum("sack").alias("sacks"),
-                F.sum("qb_hit").alias("qb_hits"),
-                F.sum("pressure").alias("pressures"),
-                F.sum("has_motion").alias("motion_cnt"),
-                F.sum("is_shotgun").alias("shotgun_cnt"),
-                F.sum("is_under_center").alias("under_center_cnt"),
-                F.sum("play_sec").alias("play_sec"),
-                F.count_distinct("drive").alias("drive_count")))
+
+    def s(x):
+        return F.sum(F.when(kept, x))
+    return [
+        F.count_if(kept).alias("n_off_plays"),
+        s(c("is_pass")).alias("n_pass"),
+        s(c("is_run")).alias("n_run"),
+        F.coalesce(F.sum(F.when(kept & (c("is_pass") == 1), c("epa"))), F.lit(0.0)).alias("pass_epa_sum"),
+        F.coalesce(F.sum(F.when(kept & (c("is_run") == 1), c("epa"))), F.lit(0.0)).alias("run_epa_sum"),
+        s(succ).alias("succ_all"),
+        s(succ * c("is_pass")).alias("pass_succ"),
+        s(succ * c("is_run")).alias("run_succ"),
+        s(succ * c("is_d3_pass")).alias("d3p_succ"),
+        s(c("is_d3_pass")).alias("d3p_att"),
+        s(succ * c("is_d3_run")).alias("d3r_succ"),
+        s(c("is_d3_run")).alias("d3r_att"),
+        s(succ * c("close")).alias("close_succ"),
+        s(c("close")).alias("close_cnt"),
+        s(succ * c("lead")).alias("lead_succ"),
+        s(c("lead")).alias("lead_cnt"),
+        s(succ * c("trail")).alias("trail_succ"),
+        s(c("trail")).alias("trail_cnt"),
+        s(c("fumble")).alias("fum"),
+        s(c("fumble_lost")).alias("fum_lost"),
+        s(c("interception")).alias("ints"),
+        s(c("exp_pass")).alias("exp_pass_cnt"),
+        s(c("exp_run")).alias("exp_run_cnt"),
+        s(c("sack")).alias("sacks"),
+        s(c("qb_hit")).alias("qb_hits"),
+        s(c("pressure")).alias("pressures"),
+        s(c("has_motion")).alias("motion_cnt"),
+        s(c("is_shotgun")).alias("shotgun_cnt"),
+        s(c("is_under_center")).alias("under_center_cnt"),
+        s(c("play_sec")).alias("play_sec"),
+        F.count_distinct(F.when(kept, c("drive"))).alias("drive_count"),
+    ]
+
+
+def volatility_aggs(kept: Column) -> list[Column]:
+    c = F.col
+    return [F.stddev_samp(F.when(kept, c("epa"))).alias("epa_sd"),
+            F.stddev_samp(F.when(kept & (c("is_pass") == 1), c("epa"))).alias("pass_epa_sd"),
+            F.stddev_samp(F.when(kept & (c("is_run") == 1), c("epa"))).alias("rush_epa_sd")]
+
+
+def special_aggs(prefix: str = "") -> list[Column]:
+    st = F.coalesce(F.col("play_type").isin(*SPECIAL_TEAMS_TYPES), F.lit(False))
+    return [F.avg(F.when(st, F.col("epa"))).alias(f"{prefix}st_epa_mean"),
+            F.stddev_samp(F.when(st, F.col("epa"))).alias(f"{prefix}st_epa_sd"),
+            F.count_if(st).alias(f"{prefix}st_n")]
+
+
+def kicker_aggs(lo: float = 40.0, hi: float = 55.0) -> list[Column]:
+    fg = F.coalesce(F.col("play_type") == "field_goal", F.lit(False))
+    in_range = fg & F.coalesce(F.col("kick_distance").between(lo, hi), F.lit(False))
+    made = F.coalesce(F.lower(F.col("field_goal_result")) == "made", F.lit(False))
+    return [F.count_if(fg).alias("_fg_n"),
+            F.count_if(in_range).alias("k_fg4055_att"),
+            F.count_if(in_range & made).alias("k_fg4055_made")]
+
+
+def rate_columns() -> dict[str, Column]:
+    c = F.col
     n = c("n_off_plays")
-    rates = {
+    return {
         "pass_epa_pp": ratio("pass_epa_sum", "n_pass"),
         "rush_epa_pp": ratio("run_epa_sum", "n_run"),
         "off_sr": ratio("succ_all", n),
@@ -99,7 +124,63 @@ def team_week_stats(flags: DataFrame, team_col: str = "posteam") -> DataFrame:
         "exp_run_rate": ratio("exp_run_cnt", "n_run"),
         "exp_rate": ratio(c("exp_pass_cnt") + c("exp_run_cnt"), n),
     }
-    return agg.select(*TW, *COUNTER_COLUMNS, *[e.alias(k) for k, e in rates.items()])
+
+
+def finish_stats(agg: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Counters (as bigint) and rates of aggregated team-week rows."""
+    doubles = {"pass_epa_sum", "run_epa_sum", "succ_all", "pass_succ", "run_succ", "d3p_succ",
+               "d3r_succ", "close_succ", "lead_succ", "trail_succ", "play_sec"}
+    counters = [F.col(c).cast("double" if c in doubles else "long").alias(c) for c in COUNTER_COLUMNS]
+    return agg.select(*TW, *counters, *[e.alias(k) for k, e in rate_columns().items()], *extra)
+
+
+def team_week_stats(flags: DataFrame, team_col: str = "posteam") -> DataFrame:
+    """Counters and rates per (season, week, team) from flagged plays (``play_flags``).
+
+    One hash aggregate with conditional inputs over the scrimmage plays; it
+    combines map-side, so one partial row per team-week and task is shuffled.
+    """
+    kept = flags.where(F.col("kept") & F.col(team_col).isNotNull())
+    agg = kept.groupBy("season", "week", F.col(team_col).alias("team")).agg(*counter_aggs(F.lit(True)))
+    return finish_stats(agg)
+
+
+def side_aggregates(flags: DataFrame) -> DataFrame:
+    """Every team-week aggregate of both sides in one pass over the plays.
+
+    Each play is emitted once for its offence and once for its defence; one
+    grouped aggregate then yields scrimmage counters, EPA deviations,
+    special-teams and kicking figures per (season, week, team, side).
+    """
+    sides = F.array(F.struct(F.lit("off").alias("side"), F.col("posteam").alias("team")),
+                    F.struct(F.lit("def").alias("side"), F.col("defteam").alias("team")))
+    rows = (flags.withColumn("_s", F.explode(sides))
+                 .select("*", F.col("_s.side").alias("side"), F.col("_s.team").alias("team"))
+                 .drop("_s"))
+    rows = rows.where(F.col("team").isNotNull())
+    kept = F.col("kept")
+    return rows.groupBy("season", "week", "team", "side").agg(
+        *counter_aggs(kept), *volatility_aggs(kept), *special_aggs(), *kicker_aggs())
+
+
+def team_week_all(agg: DataFrame) -> DataFrame:
+    """Offence, defence (renamed), special teams and kicking per team-week.
+
+    ``agg`` is ``side_aggregates`` output (small: two rows per team-week).
+    """
+    vol = ["epa_sd", "pass_epa_sd", "rush_epa_sd"]
+    off = finish_stats(agg.where((F.col("side") == "off") & (F.col("n_off_plays") > 0)), vol)
+    dfn = finish_stats(agg.where((F.col("side") == "def") & (F.col("n_off_plays") > 0)), vol)
+    tw = offence_defence_join(off, dfn)
+    st_off = agg.where((F.col("side") == "off") & (F.col("st_n") > 0)).select(
+        *TW, "st_epa_mean", "st_epa_sd", "st_n")
+    st_def = agg.where((F.col("side") == "def") & (F.col("st_n") > 0)).select(
+        *TW, F.col("st_epa_mean").alias("def_st_epa_mean"), F.col("st_epa_sd").alias("def_st_epa_sd"),
+        F.col("st_n").alias("def_st_n"))
+    kick = agg.where((F.col("side") == "off") & (F.col("_fg_n") > 0)).select(
+        *TW, "k_fg4055_att", "k_fg4055_made",
+        ratio("k_fg4055_made", "k_fg4055_att").alias("k_fg4055_rate"))
+    return tw.join(st_off.join(st_def, TW, "full"), TW, "left").join(kick, TW, "left")
 
 
 def defence_names(cols: list[str]) -> dict[str, str]:
@@ -126,12 +207,9 @@ def offence_defence_join(offence: DataFrame, defence: DataFrame) -> DataFrame:
 
 def epa_volatility(flags: DataFrame, team_col: str = "posteam") -> DataFrame:
     """Sample standard deviation of EPA over all, pass and run plays per team-week."""
-    c = F.col
-    return (flags.where(c(team_col).isNotNull())
-            .groupBy("season", "week", c(team_col).alias("team"))
-            .agg(F.stddev_samp("epa").alias("epa_sd"),
-                 F.stddev_samp(F.when(c("is_pass") == 1, c("epa"))).alias("pass_epa_sd"),
-                 F.stddev_samp(F.when(c("is_run") == 1, c("epa"))).alias("rush_epa_sd")))
+    kept = flags.where(F.col("kept") & F.col(team_col).isNotNull())
+    return (kept.groupBy("season", "week", F.col(team_col).alias("team"))
+                .agg(*volatility_aggs(F.lit(True))))
 
 
 def special_teams(plays: DataFrame) -> DataFrame:
@@ -214,6 +292,26 @@ def group_means(df: DataFrame, keys: list[str], cols: list[str], suffix: str = "
     return df.join(renamed, cond, "left").drop(*[f"_gk_{k}" for k in keys])
 
 
+def group_means_to_date(df: DataFrame, keys: list[str], order: str, cols: list[str],
+                        suffix: str = "_prior") -> DataFrame:
+    """Attach means over rows of the same group whose ``order`` is at most the row's.
+
+    Sums and counts are first reduced to one row per (group, order value); the
+    running totals are a window over that small table, joined back null-safely.
+    """
+    by_step = df.groupBy(*keys, order).agg(
+        *[F.sum(c).alias(f"_s_{c}") for c in cols], *[F.count(c).alias(f"_n_{c}") for c in cols])
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = by_step.select(
+        *[F.col(k).alias(f"_gk_{k}") for k in keys], F.col(order).alias("_gk_order"),
+        *[F.try_divide(F.sum(f"_s_{c}").over(w), F.sum(f"_n_{c}").over(w)).alias(f"{c}{suffix}")
+          for c in cols])
+    cond = df[order] == running["_gk_order"]
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(running[f"_gk_{k}"])
+    return df.join(running, cond, "left").drop(*[f"_gk_{k}" for k in keys], "_gk_order")
+
+
 def shrink(rate, n, k: float, prior) -> F.Column:
     """(rate * n + k * prior) / (n + k); null when n is null or not positive."""
     return F.when(n.isNull() | (n <= 0) | rate.isNull() | prior.isNull(),
@@ -221,12 +319,19 @@ def shrink(rate, n, k: float, prior) -> F.Column:
 
 
 def shrink_rates(stats: DataFrame, kicking: DataFrame, teams: DataFrame,
-                 keep_inputs: bool = False) -> DataFrame:
-    """Shrink noisy rates toward their league-season mean; adds fumble luck."""
+                 keep_inputs: bool = False, prior: str = "season") -> DataFrame:
+    """Shrink noisy rates toward their league-season mean; adds fumble luck.
+
+    ``prior="season"`` uses the whole season's mean; ``prior="to_date"`` only
+    weeks up to the row's own, so no later week influences a row.
+    """
     df = stats.join(kicking.select(*TW, "k_fg4055_att", "k_fg4055_rate"), TW, "left")
     df = attach_team_attrs(df, "team", teams, {"league": "_league"})
     rates = sorted({spec[0] for spec in SHRINK_SPECS.values()})
-    df = group_means(df, ["_league", "season"], rates)
+    if prior == "to_date":
+        df = group_means_to_date(df, ["_league", "season"], "week", rates)
+    else:
+        df = group_means(df, ["_league", "season"], rates)
     out = {name: shrink(F.col(rate), n, k, F.col(f"{rate}_prior"))
            for name, (rate, n, k) in SHRINK_SPECS.items()}
     out["fum_luck"] = F.col("fum_lost_rate") - 0.5 * F.col("fum_rate")

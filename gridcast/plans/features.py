@@ -100,7 +100,7 @@ def pass_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def rolled_team_weeks(run: Run) -> DataFrame:
     """Pre-game rolled team-week statistics without the early-season fill."""
     f = run.feeds
-    tw = run.stage(T.team_week_table(f), "team_week_stats_full")
+    tw = run.stage(T.team_week_table(run), "team_week_stats_full")
     rows = T.panel(tw.select(*TW, *T.FORM_COLUMNS), f.games_all)
     rolled = roll(rows, ["team"], ["season", "week"], T.FORM_COLUMNS)
     return slope(rolled, ["team"], ["season", "week"], T.FORM_COLUMNS)

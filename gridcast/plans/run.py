@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.plans.feeds import Feeds
 from gridcast.session import materialize, run_dir
 
 
+log = logging.getLogger("gridcast")
+
+
 class MissingColumnsError(ValueError):
     pass
 
@@ -33,7 +39,9 @@ class Run:
         A name is written once per run; later requests reuse the written table.
         """
         if name not in self._staged:
+            start = time.time()
             self._staged[name] = materialize(df, f"{self.dir}/{name}", partition_by)
+            log.info("staged %s/%s in %.1fs", self.job, name, time.time() - start)
         return self._staged[name]
 
 

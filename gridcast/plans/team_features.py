@@ -45,7 +45,8 @@ FORM_COLUMNS = OFFENCE_FORM + DEFENCE_FORM
 # ---------------------------------------------------------------- building blocks
 
 def flags_with_clock(f: Feeds) -> DataFrame:
-    return P.with_play_clock(P.scrimmage_flags(f.plays))
+    """Every unique, canonical play with its indicators; ``kept`` marks scrimmage plays."""
+    return P.play_flags(f.plays)
 
 
 def side_stats(flags: DataFrame, team_col: str) -> DataFrame:
@@ -74,11 +75,19 @@ def panel(stats: DataFrame, games: DataFrame) -> DataFrame:
     return keys.join(stats, TW, "left")
 
 
-def early_fill(df: DataFrame, teams: DataFrame, stats: list[str], max_week: int = 3) -> DataFrame:
+def early_fill(df: DataFrame, teams: DataFrame, stats: list[str], max_week: int = 3,
+               prior: str = "season") -> DataFrame:
     """Weeks <= max_week: null l4/l8 take the league-season mean of the lagged value;
-    null trend and slope become 0."""
+    null trend and slope become 0.
+
+    ``prior="to_date"`` averages only weeks up to the row's own, keeping every
+    filled value known before the row's game.
+    """
     df = attach_team_attrs(df, "team", teams, {"league": "_league"})
-    df = TWK.group_means(df, ["_league", "season"], stats, suffix="_seasonmean")
+    if prior == "to_date":
+        df = TWK.group_means_to_date(df, ["_league", "season"], "week", stats, suffix="_seasonmean")
+    else:
+        df = TWK.group_means(df, ["_league", "season"], stats, suffix="_seasonmean")
     early = F.col("week") <= max_week
     repl = {}
     for s in stats:
@@ -94,28 +103,39 @@ def early_fill(df: DataFrame, teams: DataFrame, stats: list[str], max_week: int
     return df.select(*cols)
 
 
-def team_week_table(f: Feeds) -> DataFrame:
-    """Same-week team statistics: offence, defence, special teams, kicking, shrinkage, tempo."""
-    flags = flags_with_clock(f)
-    tw = offence_defence(flags)
-    tw = tw.join(TWK.special_teams(f.plays), TW, "left")
-    tw = TWK.shrink_rates(tw, TWK.kicker_range(f.plays), f.teams, keep_inputs=True)
+def team_week_table(run: Run, prior: str = "to_date") -> DataFrame:
+    """Same-week team statistics: offence, defence, special teams, kicking, shrinkage, tempo.
+
+    All play-level aggregates come from one pass over the plays
+    (``side_aggregates``); the staged result is small, two rows per team-week.
+    """
+    f = run.feeds
+    agg = run.stage(TWK.side_aggregates(flags_with_clock(f)), "side_aggregates")
+    tw = TWK.team_week_all(agg)
+    kick = tw.select(*TW, "k_fg4055_att", "k_fg4055_rate")
+    tw = TWK.shrink_rates(tw.drop("k_fg4055_att", "k_fg4055_rate"), kick, f.teams,
+                          keep_inputs=True, prior=prior)
     return TWK.league_relative(tw, f.teams)
 
 
-def team_week_features_frame(run: Run) -> DataFrame:
+def team_week_features_frame(run: Run, model_inputs: bool = False) -> DataFrame:
     """Pre-game team-week features.
 
     Every column is known before the team-week's game: same-week statistics
-    are replaced by their previous row, rolled over earlier rows only, and
-    joined with win rates from earlier games.
+    are replaced by their previous row, rolled over earlier rows only, priors
+    use weeks up to the row's own, and win rates come from earlier games.
+    ``model_inputs`` keeps only the rolling means and trends the models read
+    (no previous values or slopes), which shortens the plan considerably.
     """
     f = run.feeds
-    tw = run.stage(team_week_table(f), "team_week_stats_full")
+    tw = run.stage(team_week_table(run), "team_week_stats_full")
     rows = panel(tw.select(*TW, *FORM_COLUMNS), f.games_all)
     rolled = roll(rows, ["team"], ["season", "week"], FORM_COLUMNS)
-    rolled = slope(rolled, ["team"], ["season", "week"], FORM_COLUMNS)
-    filled = early_fill(rolled, f.teams, FORM_COLUMNS)
+    if not model_inputs:
+        rolled = slope(rolled, ["team"], ["season", "week"], FORM_COLUMNS)
+    filled = early_fill(rolled, f.teams, FORM_COLUMNS, prior="to_date")
+    if model_inputs:
+        filled = filled.drop(*FORM_COLUMNS)
     wins = FM.win_rates(S.games_to_teams(f.games_reg))
     return filled.join(wins, TW, "left")
 
@@ -129,7 +149,7 @@ def play_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def play_clock(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "play_clock").feeds
-    return flags_with_clock(f).select("game_id", "play_id", "play_sec")
+    return P.scrimmage_flags(f.plays).select("game_id", "play_id", "play_sec")
 
 
 def situational_flags(spark: SparkSession, folder: str) -> DataFrame:
