@@ -39,17 +39,21 @@ def scrimmage(plays: DataFrame) -> DataFrame:
     return plays.where(is_scrimmage())
 
 
-def play_flags(plays: DataFrame) -> DataFrame:
+def play_flags(plays: DataFrame, no_wp=None) -> DataFrame:
     """Every play with the per-play indicators the team-week statistics need.
 
     ``kept`` marks scrimmage plays; the scrimmage indicators, and ``play_sec``
     (clock used since the game's previous kept play), are meaningful on kept
     plays.  ``plays`` must be unique and canonical.  When no scrimmage play
     has a win probability, game state falls back to the score differential;
-    that check is a scalar subquery evaluated once.
+    that check is a scalar subquery evaluated once (or ``no_wp`` when a caller
+    working on a slice of the plays knows the answer for all of them).
     """
     kept = is_scrimmage()
-    no_wp = plays.where(kept).select(F.count("wp") == 0).scalar()
+    if no_wp is None:
+        no_wp = plays.where(kept).select(F.count("wp") == 0).scalar()
+    elif isinstance(no_wp, bool):
+        no_wp = F.lit(no_wp)
     sd0 = F.coalesce(F.col("score_differential"), F.lit(0.0))
     wp = F.col("wp")
     d3 = F.coalesce(F.col("down") == 3, F.lit(False))

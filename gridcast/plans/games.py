@@ -88,9 +88,14 @@ def final_scores(spark: SparkSession, folder: str) -> DataFrame:
     return P.final_scores(Run(spark, folder, "final_scores").feeds.plays_raw)
 
 
-def scores_with_fallback(games: DataFrame, plays: DataFrame) -> DataFrame:
-    """Schedule scores, each side falling back on its own to the plays' final score."""
-    fs = P.final_scores(plays).select("game_id", "final_home_score", "final_away_score")
+def scores_with_fallback(games: DataFrame, plays: DataFrame | None = None,
+                         final: DataFrame | None = None) -> DataFrame:
+    """Schedule scores, each side falling back on its own to the plays' final score.
+
+    ``final`` may be a maintained final-score table instead of raw ``plays``.
+    """
+    fs = (final if final is not None else P.final_scores(plays)).select(
+        "game_id", "final_home_score", "final_away_score")
     g = games.join(fs, "game_id", "left")
     from_plays = ((F.col("home_score").isNull() & F.col("final_home_score").isNotNull())
                   | (F.col("away_score").isNull() & F.col("final_away_score").isNotNull()))
@@ -109,25 +114,27 @@ def attach_scores(spark: SparkSession, folder: str) -> DataFrame:
         "game_id", "home_score", "away_score", "score_source")
 
 
-def games_base(run: Run) -> DataFrame:
+def games_base(run: Run, final: DataFrame | None = None) -> DataFrame:
     """REG games with scores, labels (ties dropped), context and filled weather.
 
     Staged once: the medians, the vocabularies and the id encoding all read it,
     and the play scan behind the score fallback must not repeat for each.
     """
     f = run.feeds
-    g = scores_with_fallback(f.games_reg, f.plays_raw).drop("score_source")
+    g = scores_with_fallback(f.games_reg, f.plays_raw, final).drop("score_source")
     g = S.label_outcomes(g, tie_mode="drop")
     g = S.game_context(g)
     g = run.stage(g, "games_base")
     return S.median_fill(g, ["temp", "wind"])
 
 
-def build_games_core(run: Run, check: bool = True) -> tuple[DataFrame, DataFrame]:
+def build_games_core(run: Run, check: bool = True,
+                     final: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(games_core, vocab) written as tables of the run."""
     spark = run.spark
-    require_columns(spark, table_path(run.folder, "schedules"), SCHEDULE_REQUIRED)
-    base = games_base(run)
+    if run.folder is not None:
+        require_columns(spark, table_path(run.folder, "schedules"), SCHEDULE_REQUIRED)
+    base = games_base(run, final)
     vocab = run.stage(V.build_vocab(base), "vocab")
     core = run.stage(V.encode_ids(base, vocab).select(*GAMES_CORE_COLUMNS), "games_core")
     if check:

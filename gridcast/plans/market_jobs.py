@@ -19,6 +19,8 @@ from gridcast.operators import modeling as ML
 from gridcast.operators.schedule import market_probability as market_prob
 from gridcast.plans.games import games_base, split_of
 from gridcast.plans.run import Run
+from gridcast.session import output_dir
+from gridcast.sources.export import write_weekly_csv
 
 VALIDATE_SEASON = 2023
 
@@ -361,6 +363,17 @@ def picks(spark: SparkSession, folder: str) -> DataFrame:
     return picks_frame(Run(spark, folder, "picks")).orderBy(F.col("confidence").desc(), "game_id")
 
 
+def export_weekly(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write picks as one sorted CSV folder per season and week; report rows per week.
+
+    Rewrites replace the weeks being written in ``out_path`` (a stable folder
+    under the shared output area by default).
+    """
+    path = out_path or output_dir(spark, "exports", "weekly_picks")
+    rows = picks_frame(Run(spark, folder, "export_weekly"))
+    return write_weekly_csv(rows, path, [F.col("confidence").desc(), F.col("game_id")])
+
+
 # ---------------------------------------------------------------- splits and scaling
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
