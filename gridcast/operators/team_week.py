@@ -265,14 +265,14 @@ def team_week_compact(plays: DataFrame, team_col: str = "posteam") -> DataFrame:
                       ratio_or_zero("_pen_yds", "plays").alias("penalty_yds_per_play"))
 
 
-# (rate, sample size, prior strength) of each shrunk rate.
+# (rate, sample-size columns summed, prior strength) of each shrunk rate.
 SHRINK_SPECS = {
-    "sr_3d_pass_shr": ("sr_3d_pass", F.col("d3p_att"), 100.0),
-    "sr_3d_run_shr": ("sr_3d_run", F.col("d3r_att"), 100.0),
-    "int_rate_shr": ("int_rate", F.col("n_pass"), 300.0),
-    "fum_rate_shr": ("fum_rate", F.col("n_off_plays"), 200.0),
-    "k_fg4055_rate_shr": ("k_fg4055_rate", F.col("k_fg4055_att"), 10.0),
-    "pressure_rate_allowed_shr": ("pressure_rate_allowed", F.col("n_pass") + F.col("sacks"), 150.0),
+    "sr_3d_pass_shr": ("sr_3d_pass", ["d3p_att"], 100.0),
+    "sr_3d_run_shr": ("sr_3d_run", ["d3r_att"], 100.0),
+    "int_rate_shr": ("int_rate", ["n_pass"], 300.0),
+    "fum_rate_shr": ("fum_rate", ["n_off_plays"], 200.0),
+    "k_fg4055_rate_shr": ("k_fg4055_rate", ["k_fg4055_att"], 10.0),
+    "pressure_rate_allowed_shr": ("pressure_rate_allowed", ["n_pass", "sacks"], 150.0),
 }
 
 
@@ -332,7 +332,12 @@ def shrink_rates(stats: DataFrame, kicking: DataFrame, teams: DataFrame,
         df = group_means_to_date(df, ["_league", "season"], "week", rates)
     else:
         df = group_means(df, ["_league", "season"], rates)
-    out = {name: shrink(F.col(rate), n, k, F.col(f"{rate}_prior"))
+    def size(cols):
+        total = F.col(cols[0])
+        for c in cols[1:]:
+            total = total + F.col(c)
+        return total
+    out = {name: shrink(F.col(rate), size(n), k, F.col(f"{rate}_prior"))
            for name, (rate, n, k) in SHRINK_SPECS.items()}
     out["fum_luck"] = F.col("fum_lost_rate") - 0.5 * F.col("fum_rate")
     base = [F.col(c) for c in df.columns if c not in TW and not c.endswith("_prior")

@@ -9,8 +9,18 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+          "double": T.DoubleType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+          "boolean": T.BooleanType(), "array<string>": T.ArrayType(T.StringType())}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat schema from "name type, name type, ..." (no session needed at import)."""
+    fields = []
+    for part in spec.split(","):
+        name, typ = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[typ.strip()], True))
+    return T.StructType(fields)
 
 
 PLAYS = _struct(
@@ -48,14 +58,16 @@ TEAMS = _struct(
     "team_abbr string, team_name string, league string, time_zone string, "
     "high_altitude boolean, former_codes array<string>, relocated_season int")
 
-ODDS_OUTCOME = "struct<name: string, price: double, point: double>"
-ODDS_MARKET = f"struct<key: string, last_update: string, outcomes: array<{ODDS_OUTCOME}>>"
-ODDS_BOOKMAKER = (f"struct<key: string, title: string, last_update: string, "
-                  f"markets: array<{ODDS_MARKET}>>")
+ODDS_OUTCOME = _struct("name string, price double, point double")
+ODDS_MARKET = T.StructType(_struct("key string, last_update string").fields
+                           + [T.StructField("outcomes", T.ArrayType(ODDS_OUTCOME), True)])
+ODDS_BOOKMAKER = T.StructType(_struct("key string, title string, last_update string").fields
+                              + [T.StructField("markets", T.ArrayType(ODDS_MARKET), True)])
 
-ODDS_EVENTS = _struct(
-    "event_id string, sport_key string, commence_time string, home_team string, "
-    f"away_team string, pulled_at timestamp, bookmakers array<{ODDS_BOOKMAKER}>")
+ODDS_EVENTS = T.StructType(
+    _struct("event_id string, sport_key string, commence_time string, home_team string, "
+            "away_team string, pulled_at timestamp").fields
+    + [T.StructField("bookmakers", T.ArrayType(ODDS_BOOKMAKER), True)])
 
 DECLARED = {
     "plays": PLAYS,
