@@ -102,8 +102,8 @@ def rolled_team_weeks(run: Run) -> DataFrame:
     f = run.feeds
     tw = run.stage(T.team_week_table(run), "team_week_stats_full")
     rows = T.panel(tw.select(*TW, *T.FORM_COLUMNS), f.games_all)
-    rolled = roll(rows, ["team"], ["season", "week"], T.FORM_COLUMNS)
-    return slope(rolled, ["team"], ["season", "week"], T.FORM_COLUMNS)
+    rows = slope(rows, ["team"], ["season", "week"], T.FORM_COLUMNS)
+    return roll(rows, ["team"], ["season", "week"], T.FORM_COLUMNS)
 
 
 def operand(side: str, name: str, cols: set[str]) -> F.Column:

@@ -868,6 +868,212 @@ SELECT season, week, team,
   def_tempo_pace_allowed - avg(def_tempo_pace_allowed) OVER g AS def_tempo_vs_avg_allowed
 FROM l WINDOW g AS (PARTITION BY league, season, week)"""
 
+
+def _roll_only(stats: list[str], prefix: str = "") -> str:
+    parts = []
+    for s in stats:
+        l4 = f"CASE WHEN count({s}) OVER w4 >= 2 THEN avg({s}) OVER w4 END"
+        l8 = f"CASE WHEN count({s}) OVER w8 >= 3 THEN avg({s}) OVER w8 END"
+        parts.append(f"{l4} AS {prefix}{s}_l4, {l8} AS {prefix}{s}_l8, ({l4}) - ({l8}) AS {prefix}{s}_trend")
+    return ",\n  ".join(parts)
+
+
+_EARLY = f"""
+{TWS},{_PANEL},
+lagged AS (SELECT season, week, team, {_roll(_FORM)} FROM pnl {_WINDOWS}),
+arr AS (SELECT season, week, team, {", ".join(_slope(s) for s in _FORM)} FROM pnl {_WINDOWS}),
+lastk AS (SELECT season, week, team, {", ".join(f"_a_{s}[greatest(len(_a_{s}) - 4, 1):] AS _l_{s}" for s in _FORM)} FROM arr),
+slopes AS (
+  SELECT season, week, team,
+  {", ".join(
+      f"CASE WHEN len(_l_{s}) >= 3 THEN list_sum(list_transform(_l_{s}, lambda y, j: y * ((j - 1) - (len(_l_{s}) - 1) / 2.0)))"
+      f" / (len(_l_{s}) * (len(_l_{s}) * len(_l_{s}) - 1) / 12.0) END AS {s}_slope5" for s in _FORM)}
+  FROM lastk
+),
+joined AS (
+  SELECT l.*, {", ".join(f"sl.{s}_slope5" for s in _FORM)}, t.league
+  FROM lagged l JOIN slopes sl USING (season, week, team) LEFT JOIN teams t ON t.team_abbr = l.team
+),
+means AS (SELECT *, {", ".join(f"avg({s}) OVER (PARTITION BY league, season) AS _m_{s}" for s in _FORM)} FROM joined)
+"""
+
+EARLY_SEASON_FILL = f"""
+WITH {_EARLY}
+SELECT season, week, team,
+  {", ".join(
+      f"CASE WHEN week <= 3 THEN coalesce({s}_l4, _m_{s}) ELSE {s}_l4 END AS {s}_l4, "
+      f"CASE WHEN week <= 3 THEN coalesce({s}_l8, _m_{s}) ELSE {s}_l8 END AS {s}_l8, "
+      f"CASE WHEN week <= 3 THEN coalesce({s}_trend, 0.0) ELSE {s}_trend END AS {s}_trend, "
+      f"CASE WHEN week <= 3 THEN coalesce({s}_slope5, 0.0) ELSE {s}_slope5 END AS {s}_slope5" for s in _FORM)}
+FROM means"""
+
+_QB_RATES = ["epa_per_db", "sack_rate", "int_rate", "ypa", "fd_rate"]
+
+_QBFORM = f"""{_QBS},
+qroll AS (
+  SELECT season, week, team, qb_id, qb_name,
+  {_roll_only(_QB_RATES, "qb_")}
+  FROM qbw
+  WINDOW w4 AS (PARTITION BY qb_id ORDER BY season, week, team, qb_name ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+         w8 AS (PARTITION BY qb_id ORDER BY season, week, team, qb_name ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+),
+qform AS (
+  SELECT s.season, s.week, s.team, s.qb_id, {", ".join(f"q.qb_{r}_{x}" for r in _QB_RATES for x in ("l4", "l8", "trend"))}
+  FROM starter s LEFT JOIN qroll q ON q.season = s.season AND q.week = s.week AND q.team = s.team
+   AND q.qb_id = s.qb_id AND q.qb_name IS NOT DISTINCT FROM s.qb_name
+)"""
+
+QB_FORM = f"WITH {_QBFORM} SELECT * FROM qform"
+
+_ENC = """
+  coalesce(v1.idx, 1) AS home_team_id, coalesce(v2.idx, 1) AS away_team_id,
+  coalesce(v3.idx, 1) AS home_qb_idx, coalesce(v4.idx, 1) AS away_qb_idx,
+  coalesce(v5.idx, 1) AS home_coach_idx, coalesce(v6.idx, 1) AS away_coach_idx
+FROM {src}
+LEFT JOIN {voc} v1 ON v1.vocab = 'team' AND v1.token = {src}.home_team
+LEFT JOIN {voc} v2 ON v2.vocab = 'team' AND v2.token = {src}.away_team
+LEFT JOIN {voc} v3 ON v3.vocab = 'qb' AND v3.token = {src}.home_qb_id
+LEFT JOIN {voc} v4 ON v4.vocab = 'qb' AND v4.token = {src}.away_qb_id
+LEFT JOIN {voc} v5 ON v5.vocab = 'coach' AND v5.token = {src}.home_coach
+LEFT JOIN {voc} v6 ON v6.vocab = 'coach' AND v6.token = {src}.away_coach"""
+
+ENCODE_IDS = f"""
+WITH {_GAMES_BASE},
+gbt AS (SELECT * FROM gb WHERE season BETWEEN 2018 AND 2022),
+{_VOCAB.replace(" FROM gb ", " FROM gbt ").replace("FROM gb UNION", "FROM gbt UNION").replace("FROM gb)", "FROM gbt)")}
+SELECT game_id, {_ENC.format(src="gb", voc="vocab")}"""
+
+_BACKFILL = f"""
+sides AS (
+  SELECT game_id, season, week, 'home' AS side, home_team AS team, home_qb_id AS qb, home_coach AS coach FROM klc WHERE game_type = 'REG'
+  UNION ALL
+  SELECT game_id, season, week, 'away', away_team, away_qb_id, away_coach FROM klc WHERE game_type = 'REG'
+),
+filled AS (
+  SELECT game_id, side,
+    coalesce(qb, last(qb IGNORE NULLS) OVER w) AS qb,
+    coalesce(coach, last(coach IGNORE NULLS) OVER w) AS coach
+  FROM sides
+  WINDOW w AS (PARTITION BY team ORDER BY season * 1000 + week RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+bf AS (
+  SELECT game_id, max(qb) FILTER (WHERE side = 'home') AS home_qb_id, max(qb) FILTER (WHERE side = 'away') AS away_qb_id,
+    max(coach) FILTER (WHERE side = 'home') AS home_coach, max(coach) FILTER (WHERE side = 'away') AS away_coach
+  FROM filled GROUP BY game_id
+)"""
+
+BACKFILL_IDENTITY = f"""
+WITH {_GAMES_BASE},{_VOCAB},{_BACKFILL},
+g AS (SELECT bf.* FROM gb JOIN bf USING (game_id))
+SELECT g.game_id, g.home_qb_id, g.away_qb_id, g.home_coach, g.away_coach,
+  coalesce(v3.idx, 1) AS home_qb_idx, coalesce(v4.idx, 1) AS away_qb_idx,
+  coalesce(v5.idx, 1) AS home_coach_idx, coalesce(v6.idx, 1) AS away_coach_idx
+FROM g
+LEFT JOIN vocab v3 ON v3.vocab = 'qb' AND v3.token = g.home_qb_id
+LEFT JOIN vocab v4 ON v4.vocab = 'qb' AND v4.token = g.away_qb_id
+LEFT JOIN vocab v5 ON v5.vocab = 'coach' AND v5.token = g.home_coach
+LEFT JOIN vocab v6 ON v6.vocab = 'coach' AND v6.token = g.away_coach"""
+
+COVERAGE_REPORT = f"""
+WITH {_GAMES_BASE},{_BACKFILL},
+{_MATCH.replace(KLC + ",", "", 1)},
+after AS (
+  SELECT k.game_id, coalesce(k.spread_line, b.spread) AS sp, coalesce(k.home_moneyline, b.home_ml) AS hm,
+         coalesce(k.away_moneyline, b.away_ml) AS am
+  FROM klc k LEFT JOIN best b USING (game_id) WHERE k.game_type = 'REG'
+)
+SELECT gb.season, count(*) AS n_games,
+  count(*) FILTER (WHERE gb.home_qb_id IS NULL OR gb.away_qb_id IS NULL) AS n_unknown_qb,
+  count(*) FILTER (WHERE bf.home_qb_id IS NULL OR bf.away_qb_id IS NULL) AS n_unknown_qb_after,
+  count(*) FILTER (WHERE gb.home_coach IS NULL OR gb.away_coach IS NULL) AS n_unknown_coach,
+  count(*) FILTER (WHERE gb.spread_line IS NULL) AS n_missing_spread_before,
+  count(*) FILTER (WHERE after.sp IS NULL) AS n_missing_spread_after,
+  count(*) FILTER (WHERE gb.home_moneyline IS NULL OR gb.away_moneyline IS NULL) AS n_missing_moneyline_before,
+  count(*) FILTER (WHERE after.hm IS NULL OR after.am IS NULL) AS n_missing_moneyline_after
+FROM gb LEFT JOIN bf USING (game_id) LEFT JOIN after USING (game_id) GROUP BY gb.season"""
+
+JOIN_HOME_AWAY = f"""
+WITH {_GAMES_BASE},{TWS.replace(ALIAS + ",", "", 1)},{_PANEL},
+lag8 AS (SELECT season, week, team, CASE WHEN count(pass_epa_pp) OVER w8 >= 3 THEN avg(pass_epa_pp) OVER w8 END AS l8
+         FROM pnl {_WINDOWS}),
+{_INJ},
+ic AS (SELECT season, week, cteam AS team, count(*) FILTER (WHERE counting) AS t FROM inj GROUP BY 1, 2, 3),
+{REST_TRAVEL.split("WITH", 1)[1].split("SELECT season, week, team, rest_days", 1)[0].replace(KLC + ",", "", 1).strip().rstrip(",")},
+rt AS (SELECT season, week, team, rest_days FROM k WHERE rn = 1),
+{_QBS.replace(ALIAS + "," + UP + ",", "", 1)},
+qc AS (SELECT season, week, team, CASE WHEN row_number() OVER w = 1 OR qb_id IS DISTINCT FROM lag(qb_id) OVER w THEN 1 ELSE 0 END AS c
+       FROM starter WINDOW w AS (PARTITION BY team ORDER BY season, week)),
+{_GTT},
+wr AS (SELECT season, week, team, avg(win) OVER (PARTITION BY team ORDER BY season, week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+       FROM gttw WHERE game_type = 'REG')
+SELECT gb.game_id, h1.l8 AS home_pass_epa_pp_l8, a1.l8 AS away_pass_epa_pp_l8,
+  h2.t AS home_out_doubtful_total, a2.t AS away_out_doubtful_total,
+  h3.rest_days AS home_rest_days, a3.rest_days AS away_rest_days,
+  h4.c AS home_qb_changed, a4.c AS away_qb_changed, h5.w AS home_win_pct_to_date, a5.w AS away_win_pct_to_date
+FROM gb
+LEFT JOIN lag8 h1 ON h1.season = gb.season AND h1.week = gb.week AND h1.team = gb.home_team
+LEFT JOIN lag8 a1 ON a1.season = gb.season AND a1.week = gb.week AND a1.team = gb.away_team
+LEFT JOIN ic h2 ON h2.season = gb.season AND h2.week = gb.week AND h2.team = gb.home_team
+LEFT JOIN ic a2 ON a2.season = gb.season AND a2.week = gb.week AND a2.team = gb.away_team
+LEFT JOIN rt h3 ON h3.season = gb.season AND h3.week = gb.week AND h3.team = gb.home_team
+LEFT JOIN rt a3 ON a3.season = gb.season AND a3.week = gb.week AND a3.team = gb.away_team
+LEFT JOIN qc h4 ON h4.season = gb.season AND h4.week = gb.week AND h4.team = gb.home_team
+LEFT JOIN qc a4 ON a4.season = gb.season AND a4.week = gb.week AND a4.team = gb.away_team
+LEFT JOIN wr h5 ON h5.season = gb.season AND h5.week = gb.week AND h5.team = gb.home_team
+LEFT JOIN wr a5 ON a5.season = gb.season AND a5.week = gb.week AND a5.team = gb.away_team"""
+
+IMPUTE_SCALE = f"""
+WITH {_GAMES_BASE},
+raw AS (SELECT gb.game_id, gb.season, kl.temp, kl.wind, kl.spread_line, kl.total_line FROM gb JOIN kl USING (game_id)),
+tr AS (SELECT * FROM raw WHERE season BETWEEN 2018 AND 2022),
+m AS (SELECT {", ".join(f"coalesce(avg({c}), 0) AS m_{c}" for c in ("temp", "wind", "spread_line", "total_line"))} FROM tr),
+s AS (SELECT {", ".join(f"coalesce(nullif(sqrt(var_pop(coalesce({c}, m_{c}))), 0), 1) AS s_{c}" for c in ("temp", "wind", "spread_line", "total_line"))}
+      FROM tr, m)
+SELECT game_id, {", ".join(f"(coalesce({c}, m_{c}) - m_{c}) / s_{c} AS {n}" for c, n in
+                            (("temp", "temp_z"), ("wind", "wind_z"), ("spread_line", "spread_z"), ("total_line", "total_z")))}
+FROM raw, m, s"""
+
+INGEST_SCHEDULES = f"""
+WITH {KLC}
+SELECT game_id, league, season, week, game_type, gameday, gametime, home_team, away_team, home_score, away_score,
+  lower({_strip('roof')}) AS roof, lower({_strip('surface')}) AS surface, temp, wind, spread_line, total_line,
+  home_moneyline, away_moneyline, updated_at
+FROM klc"""
+
+INGEST_INJURIES = f"""
+WITH {ALIAS}
+SELECT DISTINCT i.season, i.week, {_canon('i.team', 'a')} AS team, i.player_id, {_up('i.position')} AS position,
+  {_up('i.report_status')} AS status, i.report_date
+FROM injuries i {_canon_join('i.team', 'a')}"""
+
+INGEST_PLAYS = f"""
+WITH {ALIAS},{UP}
+SELECT upc.* FROM upc WHERE game_id IN (SELECT game_id FROM schedules)"""
+
+CHECK_CONTRACTS = f"""
+WITH {ALIAS},{KL},{_FINAL},
+codes AS (
+  SELECT code FROM (
+    SELECT home_team AS code FROM schedules UNION ALL SELECT away_team FROM schedules
+    UNION ALL SELECT posteam FROM plays UNION ALL SELECT defteam FROM plays UNION ALL SELECT team FROM injuries)
+  WHERE code IS NOT NULL
+)
+SELECT 'schedule_versions' AS check_name, game_id AS entity, count(*) AS n_rows FROM schedules
+  GROUP BY game_id HAVING count(DISTINCT updated_at) > 1
+UNION ALL
+SELECT 'repeated_play', game_id || ':' || play_id, count(*) FROM plays GROUP BY game_id, play_id HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_play', game_id, count(*) FROM plays WHERE game_id NOT IN (SELECT game_id FROM schedules) GROUP BY game_id
+UNION ALL
+SELECT 'unknown_team', {_canon('codes.code', 'a')}, count(*) FROM codes {_canon_join('codes.code', 'a')}
+  WHERE {_canon('codes.code', 'a')} NOT IN (SELECT team_abbr FROM teams) GROUP BY 2
+UNION ALL
+SELECT 'played_without_plays', game_id, 1 FROM kl
+  WHERE home_score IS NOT NULL AND away_score IS NOT NULL AND game_id NOT IN (SELECT game_id FROM plays)
+UNION ALL
+SELECT 'score_mismatch', kl.game_id, 1 FROM kl JOIN fs USING (game_id)
+  WHERE home_score IS DISTINCT FROM final_home_score OR away_score IS DISTINCT FROM final_away_score"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "keep_last": KEEP_LAST,
@@ -925,4 +1131,15 @@ REFERENCE_SQL = {
     "conform_schema": CONFORM_SCHEMA,
     "shrink_rates": SHRINK_RATES,
     "league_relative": LEAGUE_RELATIVE,
+    "early_season_fill": EARLY_SEASON_FILL,
+    "qb_form": QB_FORM,
+    "encode_ids": ENCODE_IDS,
+    "backfill_identity": BACKFILL_IDENTITY,
+    "coverage_report": COVERAGE_REPORT,
+    "join_home_away": JOIN_HOME_AWAY,
+    "impute_scale": IMPUTE_SCALE,
+    "ingest_schedules": INGEST_SCHEDULES,
+    "ingest_injuries": INGEST_INJURIES,
+    "ingest_plays": INGEST_PLAYS,
+    "check_contracts": CHECK_CONTRACTS,
 }

@@ -130,9 +130,9 @@ def team_week_features_frame(run: Run, model_inputs: bool = False) -> DataFrame:
     f = run.feeds
     tw = run.stage(team_week_table(run), "team_week_stats_full")
     rows = panel(tw.select(*TW, *FORM_COLUMNS), f.games_all)
-    rolled = roll(rows, ["team"], ["season", "week"], FORM_COLUMNS)
     if not model_inputs:
-        rolled = slope(rolled, ["team"], ["season", "week"], FORM_COLUMNS)
+        rows = slope(rows, ["team"], ["season", "week"], FORM_COLUMNS)
+    rolled = roll(rows, ["team"], ["season", "week"], FORM_COLUMNS)
     filled = early_fill(rolled, f.teams, FORM_COLUMNS, prior="to_date")
     if model_inputs:
         filled = filled.drop(*FORM_COLUMNS)
@@ -226,8 +226,8 @@ def rolling_slope(spark: SparkSession, folder: str) -> DataFrame:
 
 def early_season_fill(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "early_season_fill").feeds
-    rows = roll(_form_panel(f), ["team"], ["season", "week"], FORM_STATS)
-    rows = slope(rows, ["team"], ["season", "week"], FORM_STATS)
+    rows = slope(_form_panel(f), ["team"], ["season", "week"], FORM_STATS)
+    rows = roll(rows, ["team"], ["season", "week"], FORM_STATS)
     out = early_fill(rows, f.teams, FORM_STATS)
     return out.select(*TW, *[f"{s}{x}" for s in FORM_STATS
                              for x in ("_l4", "_l8", "_trend", "_slope5")])
