@@ -68,14 +68,19 @@ QB_FORM_COLUMNS = [f"qb_{r}_{s}" for r in QB_RATES for s in ("l4", "l8", "trend"
 
 
 def qb_form(stats: DataFrame, starters: DataFrame) -> DataFrame:
-    """Rolling pre-game form of each starter, followed across teams by passer id."""
-    rolled = lagged_form(stats, ["qb_id"], ["season", "week", "team", "qb_name"], QB_RATES,
-                         prefix="qb_", shift=False)
-    form = rolled.select("season", "week", "team", "qb_id", *QB_FORM_COLUMNS)
-    # A passer has one row per team-week unless listed under two names; keep one.
-    form = form.dropDuplicates(["season", "week", "team", "qb_id"])
-    return (starters.select("season", "week", "team", "qb_id")
-                    .join(form, ["season", "week", "team", "qb_id"], "left"))
+    """Rolling pre-game form of each starter, followed across teams by passer id.
+
+    A passer's rows are ordered by (season, week), then team, then name
+    (nulls first); the starter takes the row of the same team-week and name.
+    """
+    rolled = lagged_form(stats, ["qb_id"], ["season", "week", "team", F.col("qb_name").asc_nulls_first()],
+                         QB_RATES, prefix="qb_", shift=False)
+    form = rolled.select("season", "week", "team", "qb_id",
+                         F.col("qb_name").alias("_form_name"), *QB_FORM_COLUMNS)
+    keys = ["season", "week", "team", "qb_id"]
+    s = starters.select(*keys, "qb_name")
+    cond = [s[k] == form[k] for k in keys] + [s["qb_name"].eqNullSafe(form["_form_name"])]
+    return s.join(form, cond, "left").select(*[s[k] for k in keys], *QB_FORM_COLUMNS)
 
 
 def qb_changed(starters: DataFrame) -> DataFrame:

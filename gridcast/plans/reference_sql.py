@@ -914,8 +914,8 @@ qroll AS (
   SELECT season, week, team, qb_id, qb_name,
   {_roll_only(_QB_RATES, "qb_")}
   FROM qbw
-  WINDOW w4 AS (PARTITION BY qb_id ORDER BY season, week, team, qb_name ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
-         w8 AS (PARTITION BY qb_id ORDER BY season, week, team, qb_name ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+  WINDOW w4 AS (PARTITION BY qb_id ORDER BY season, week, team, qb_name NULLS FIRST ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+         w8 AS (PARTITION BY qb_id ORDER BY season, week, team, qb_name NULLS FIRST ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
 ),
 qform AS (
   SELECT s.season, s.week, s.team, s.qb_id, {", ".join(f"q.qb_{r}_{x}" for r in _QB_RATES for x in ("l4", "l8", "trend"))}
