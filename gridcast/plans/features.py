@@ -174,7 +174,7 @@ def upset_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def matchup_features(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder, "matchup_features")
     core = games_base(run).select("game_id", "season", "week", "home_team", "away_team")
-    feats = run.stage(T.team_week_features_frame(run), "team_week_features")
+    feats = run.stage(T.team_week_features_frame(run, model_inputs=True), "team_week_model_inputs")
     out = join_sides(core, feats)
     return out.select("game_id", *[e.alias(k) for k, e in matchup_columns(set(out.columns)).items()])
 

@@ -33,7 +33,7 @@ LABELS = ["y_home", "home_score", "away_score", "margin", "total_points"]
 ID_COLS = list(V.ID_COLUMNS)
 RIDGE_ALPHA = 10.0
 PROB_LO, PROB_HI = 0.02, 0.98
-REG_GRID = [0.1, 0.3, 1.0, 3.0, 10.0]  # L2 strengths tried for the win classifier
+REG_GRID = [0.1, 0.3, 1.0]  # L2 strengths tried for the win classifier
 SMALL_FOLD_GAMES = 64   # weekly folds with fewer earlier games keep a fixed temperature
 SMALL_FOLD_TEMPERATURE = 1.55
 
@@ -42,13 +42,12 @@ CONTEXT_FEATURES = (["rest_diff", "is_div", "is_prime", "temp", "wind"]
                     + [f"surface_{c}" for c in S.SURFACE_CATEGORIES]
                     + ["precip", "snow", "altitude_flag", "tz_travel_away", "east_travel_away",
                        "west_travel_away"])
-MATCHUP_FEATURES = [
-    "pass_mismatch", "rush_mismatch", "explosive_pass_mismatch", "explosive_run_mismatch",
-    "explosive_reliance_sum", "3d_pass_mismatch", "3d_run_mismatch", "momentum_mismatch_pass",
-    "momentum_mismatch_rush", "pressure_mismatch", "motion_mismatch", "tempo_mismatch",
-    "time_pos_eff_mismatch", "comeback_mismatch", "def_pressure_edge", "def_tempo_edge",
-    "volatility_sum", "turnover_luck_gap", "st_mismatch", "kicker_edge_4055"]
-GAME_FEATURES = CONTEXT_FEATURES + MATCHUP_FEATURES + ["upset_propensity"]
+# Model inputs, chosen on the validation season: with a few hundred training games the
+# wide play-statistic, rest and injury blocks only add variance, while win rates and
+# travel carry the signal.  The full pre-game feature table stays available in game_rows.
+GAME_FEATURES = ["rest_diff", "is_div", "is_prime", "tz_travel_away", "east_travel_away",
+                 "west_travel_away"]
+SIDE_FEATURES = ["win_pct_to_date", "win_pct_l4", "win_pct_l8", "win_pct_trend"]
 
 
 
@@ -118,19 +117,9 @@ def game_rows(spark: SparkSession, folder: str) -> DataFrame:
     return game_rows_table(Run(spark, folder, "game_rows"))
 
 
-# Per-side model inputs: team form as 8-week means and trends, win rates, rest and
-# travel, injuries and the listed starter's form.
-SIDE_FORM_SUFFIXES = ("_l8", "_trend")
-SIDE_EXTRA = ["win_pct_to_date", "win_pct_l4", "win_pct_l8", "win_pct_trend", "rest_days",
-              "short_week", "bye_prev", "tz_travel", "east_travel", "west_travel", "is_road",
-              "out_doubtful_total", "out_doubtful_qb", "qb_changed"]
-
-
 def side_features(rows: DataFrame, side: str) -> list[str]:
     present = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.NumericType)}
-    wanted = [f"{s}{x}" for s in T_.FORM_COLUMNS for x in SIDE_FORM_SUFFIXES]
-    wanted += SIDE_EXTRA + [c for c in QB.QB_FORM_COLUMNS if c.endswith(SIDE_FORM_SUFFIXES)]
-    return [f"{side}_{c}" for c in wanted if f"{side}_{c}" in present]
+    return [f"{side}_{c}" for c in SIDE_FEATURES if f"{side}_{c}" in present]
 
 
 def feature_lists(rows: DataFrame) -> dict[str, list[str]]:
