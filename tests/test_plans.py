@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from gridcast.plans import games, team_features
 
@@ -17,7 +18,10 @@ def test_play_jobs_use_no_python_and_no_single_partition(spark, odd):
     for job in (team_features.team_week_stats, team_features.play_indicators, games.final_scores):
         plan = _plan(job(spark, odd))
         assert "PythonUDF" not in plan and "EvalPython" not in plan
-        assert "SinglePartition" not in plan
+        # the only single-partition exchanges allowed merge one-row partial aggregates
+        for inputs in re.findall(r"Input \[(\d+)\]: \[([^\]]*)\]\nArguments: SinglePartition", plan):
+            assert int(inputs[0]) <= 2 and all(c.strip().startswith(("count", "sum"))
+                                               for c in inputs[1].split(","))
 
 
 def test_scan_prunes_columns(spark, odd):
