@@ -20,6 +20,7 @@ from gridcast.operators import modeling as ML
 from gridcast.operators import quarterback as QB
 from gridcast.operators import schedule as S
 from gridcast.operators import vocab as V
+from gridcast.operators import form as FM
 from gridcast.operators.form import rest_travel
 from gridcast.operators.panel import lagged_form
 from gridcast.plans import features as FT
@@ -112,6 +113,24 @@ def game_rows_table(run: Run) -> DataFrame:
     return run.stage(game_rows_frame(run), "game_rows")
 
 
+def model_rows_table(run: Run) -> DataFrame:
+    """The game table restricted to what the models read (labels, ids, travel, win rates).
+
+    Built from the same operators as ``game_rows`` (identical values), without the
+    play-statistic features no model uses.
+    """
+    f = run.feeds
+    core, _ = build_games_core(run)
+    ids = FT.backfilled_ids(run)
+    ctx = S.travel_flags(f.games_reg, f.teams).select(
+        "game_id", "tz_travel_away", "east_travel_away", "west_travel_away")
+    wins = FM.win_rates(S.games_to_teams(f.games_reg))
+    games = (core.drop("home_qb_idx", "away_qb_idx", "home_coach_idx", "away_coach_idx")
+                 .join(ids, "game_id", "left").join(ctx, "game_id", "left"))
+    rows = FT.join_sides(games, wins).withColumn("split", split_of())
+    return run.stage(rows, "model_rows")
+
+
 def game_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The model-ready game table, written once."""
     return game_rows_table(Run(spark, folder, "game_rows"))
@@ -184,7 +203,7 @@ def fit_classifier(rows: DataFrame, train_mask, valid_mask, cols: list[str]):
 def win_model(run: Run) -> tuple[DataFrame, dict]:
     """Trained classifier's log-odds and calibrated probability for every game."""
     spark = run.spark
-    rows = game_rows_table(run)
+    rows = model_rows_table(run)
     blocks = feature_lists(rows)
     cols = blocks["game"] + blocks["home"] + blocks["away"]
     lo, hi = SPLITS["train"]
@@ -217,7 +236,7 @@ def train_win_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def score_model(run: Run) -> DataFrame:
     """Ridge projections of home and away points for every game."""
     spark = run.spark
-    rows = game_rows_table(run)
+    rows = model_rows_table(run)
     blocks = feature_lists(rows)
     cols = blocks["game"] + blocks["home"] + blocks["away"]
     lo, hi = SPLITS["train"]
@@ -422,7 +441,7 @@ def summarise(spark: SparkSession, rows: list[dict], key: str, schema: str) -> D
 def backtest_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """Per season: model on seasons before the previous one, temperature on the previous one."""
     run = Run(spark, folder, "backtest_seasons")
-    rows = game_rows_table(run)  # persisted once, read by every fold
+    rows = model_rows_table(run)  # persisted once, read by every fold
     cols = sum(feature_lists(rows).values(), [])
     labelled = rows.where(F.col("y_home").isNotNull())
     seasons = [r[0] for r in labelled.select("season").distinct().orderBy("season").collect()]
@@ -446,7 +465,7 @@ def backtest_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_weeks(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
     """Per test-season week: fresh fit on 80% of earlier games, bounded temperature on the rest."""
     run = Run(spark, folder, "backtest_weeks")
-    rows = game_rows_table(run)
+    rows = model_rows_table(run)
     cols = sum(feature_lists(rows).values(), [])
     labelled = rows.where(F.col("y_home").isNotNull())
     weeks = [r[0] for r in labelled.where(F.col("season") == season).select("week").distinct()
