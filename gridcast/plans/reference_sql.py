@@ -1074,6 +1074,51 @@ UNION ALL
 SELECT 'score_mismatch', kl.game_id, 1 FROM kl JOIN fs USING (game_id)
   WHERE home_score IS DISTINCT FROM final_home_score OR away_score IS DISTINCT FROM final_away_score"""
 
+
+_ODJ_PANEL = """
+pk2 AS (SELECT season, week, team FROM tws UNION SELECT season, week, team FROM dws
+        UNION SELECT season, week, team FROM sk),
+vol AS (SELECT season, week, posteam AS team, stddev_samp(epa) AS epa_sd FROM flags
+        WHERE posteam IS NOT NULL GROUP BY 1, 2, 3),
+pnl2 AS (
+  SELECT pk2.season, pk2.week, pk2.team, o.pass_epa_pp, o.rush_epa_pp, o.pressure_rate_allowed,
+    o.fum_lost_rate - 0.5 * o.fum_rate AS fum_luck, vol.epa_sd,
+    d.pass_epa_pp AS def_pass_epa_pp, d.rush_epa_pp AS def_rush_epa_pp,
+    d.pressure_rate_allowed AS def_pressure_rate
+  FROM pk2 LEFT JOIN tws o USING (season, week, team) LEFT JOIN dws d USING (season, week, team)
+  LEFT JOIN vol USING (season, week, team)
+)"""
+
+_UPSET_IN = ["epa_sd", "fum_luck", "pass_epa_pp", "rush_epa_pp", "def_pass_epa_pp", "def_rush_epa_pp",
+             "def_pressure_rate", "pressure_rate_allowed"]
+
+PASS_MISMATCH = f"""
+WITH {_GAMES_BASE},{ODJ.replace(ALIAS + ",", "", 1)},{_PANEL},{_ODJ_PANEL},
+h AS (SELECT season, week, team, CASE WHEN count(pass_epa_pp) OVER w8 >= 3 THEN avg(pass_epa_pp) OVER w8 END AS l8
+      FROM pnl {_WINDOWS}),
+a AS (SELECT season, week, team, CASE WHEN count(def_pass_epa_pp) OVER w8 >= 3 THEN avg(def_pass_epa_pp) OVER w8 END AS l8
+      FROM pnl2 {_WINDOWS})
+SELECT gb.game_id, h.l8 AS home_l8, a.l8 AS away_def_l8, h.l8 - a.l8 AS pass_mismatch
+FROM gb LEFT JOIN h ON h.season = gb.season AND h.week = gb.week AND h.team = gb.home_team
+LEFT JOIN a ON a.season = gb.season AND a.week = gb.week AND a.team = gb.away_team"""
+
+UPSET_PROPENSITY = f"""
+WITH {_GAMES_BASE},{ODJ.replace(ALIAS + ",", "", 1)},{_PANEL},{_ODJ_PANEL},
+r AS (SELECT season, week, team, {_roll_only(_UPSET_IN)} FROM pnl2 {_WINDOWS}),
+g AS (
+  SELECT gb.game_id,
+    coalesce(h.epa_sd_l8, 0) + coalesce(a.epa_sd_l8, 0) AS volatility_sum,
+    coalesce(h.fum_luck_l8, 0) - coalesce(a.fum_luck_l8, 0) AS turnover_luck_gap,
+    h.pass_epa_pp_trend - a.def_pass_epa_pp_trend AS momentum_mismatch_pass,
+    h.rush_epa_pp_trend - a.def_rush_epa_pp_trend AS momentum_mismatch_rush,
+    a.def_pressure_rate_l8 - h.pressure_rate_allowed_l8 AS pressure_mismatch
+  FROM gb LEFT JOIN r h ON h.season = gb.season AND h.week = gb.week AND h.team = gb.home_team
+  LEFT JOIN r a ON a.season = gb.season AND a.week = gb.week AND a.team = gb.away_team
+)
+SELECT *, greatest(volatility_sum, 0) + abs(turnover_luck_gap) + coalesce(abs(momentum_mismatch_pass), 0)
+  + coalesce(abs(momentum_mismatch_rush), 0) + coalesce(abs(pressure_mismatch), 0) AS upset_propensity
+FROM g"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "keep_last": KEEP_LAST,
@@ -1142,4 +1187,6 @@ REFERENCE_SQL = {
     "ingest_injuries": INGEST_INJURIES,
     "ingest_plays": INGEST_PLAYS,
     "check_contracts": CHECK_CONTRACTS,
+    "pass_mismatch": PASS_MISMATCH,
+    "upset_propensity": UPSET_PROPENSITY,
 }
