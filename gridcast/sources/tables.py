@@ -39,8 +39,14 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(folder, name), name)
 
 
-def plays(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed(spark, folder, "plays")
+def plays(spark: SparkSession, folder: str, seasons: list[int] | None = None) -> DataFrame:
+    """The play feed, optionally limited to some seasons.
+
+    The season filter sits directly on the scan, so it is pushed into the Parquet
+    reader (and prunes partitions of a season-partitioned landed table).
+    """
+    df = read_feed(spark, folder, "plays")
+    return df.where(F.col("season").isin(*seasons)) if seasons else df
 
 
 def schedules(spark: SparkSession, folder: str) -> DataFrame:

@@ -276,3 +276,15 @@ def test_keep_last_ignores_input_order(spark):
     df = spark.createDataFrame(rows, "game_id string, updated_at timestamp, v int")
     for d in (df, df.repartition(3), df.orderBy(F.rand(7))):
         assert {r.game_id: r.v for r in S.keep_last(d).collect()} == {"g1": 3, "g2": 9}
+
+
+def test_season_filter_reaches_the_scan(spark, odd):
+    import contextlib
+    import io
+    from gridcast.sources import tables
+    df = tables.plays(spark, odd, seasons=[2019, 2020])
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    assert "PushedFilters" in buf.getvalue() and "season" in buf.getvalue().split("PushedFilters", 1)[1][:200]
+    assert {r.season for r in df.select("season").distinct().collect()} <= {2019, 2020}
