@@ -22,7 +22,7 @@ from gridcast.operators import schedule as S
 from gridcast.operators import vocab as V
 from gridcast.operators import form as FM
 from gridcast.operators.form import rest_travel
-from gridcast.operators.panel import lagged_form
+from gridcast.operators.panel import keep_last_by, lagged_form
 from gridcast.plans import features as FT
 from gridcast.plans import market_jobs as MJ
 from gridcast.plans import team_features as T_
@@ -67,13 +67,15 @@ def listed_qb_form(stats: DataFrame, games: DataFrame) -> DataFrame:
                                              F.col("away_qb_id").alias("qb_id")))
                    .where(F.col("team").isNotNull())
                    .dropDuplicates(TW))
-    have = stats.select(*TW, "qb_id", *QB.QB_RATES)
+    have = stats.select(*TW, "qb_id", "qb_name", *QB.QB_RATES)
     extra = (listed.where(F.col("qb_id").isNotNull())
                    .join(have.select(*TW, "qb_id").distinct(), [*TW, "qb_id"], "left_anti"))
     panel = have.unionByName(extra, allowMissingColumns=True)
-    rolled = lagged_form(panel, ["qb_id"], ["season", "week", "team"], QB.QB_RATES,
-                         prefix="qb_", shift=False)
-    form = rolled.select(*TW, "qb_id", *QB.QB_FORM_COLUMNS).dropDuplicates([*TW, "qb_id"])
+    order = ["season", "week", "team", F.col("qb_name").asc_nulls_first()]
+    rolled = lagged_form(panel, ["qb_id"], order, QB.QB_RATES, prefix="qb_", shift=False)
+    # a passer listed under two names in one team-week keeps the form of the last name
+    form = keep_last_by(rolled.select(*TW, "qb_id", "qb_name", *QB.QB_FORM_COLUMNS),
+                        [*TW, "qb_id"], ["qb_name"]).drop("qb_name")
     w = Window.partitionBy("team").orderBy("season", "week")
     changed = F.when((F.row_number().over(w) == 1)
                      | ~F.col("qb_id").eqNullSafe(F.lag("qb_id").over(w)), 1).otherwise(0)
