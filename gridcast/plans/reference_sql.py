@@ -1119,6 +1119,29 @@ SELECT *, greatest(volatility_sum, 0) + abs(turnover_luck_gap) + coalesce(abs(mo
   + coalesce(abs(momentum_mismatch_rush), 0) + coalesce(abs(pressure_mismatch), 0) AS upset_propensity
 FROM g"""
 
+
+_COMPACT_STATS = ["plays", "epa_per_play", "success_rate", "pass_rate", "ed_pass_rate", "rz_td_rate",
+                  "penalty_rate", "penalty_yds_per_play"]
+_COMPACT_COLS = [f"{p}_{c}" for p in ("off", "def") for c in _COMPACT_STATS]
+
+TEAM_WEEK_FEATURES_COMPACT = f"""
+WITH {ALIAS},{UP},
+o AS ({_compact('posteam')}),
+d AS ({_compact('defteam')}),
+k AS (SELECT season, week, team FROM o UNION SELECT season, week, team FROM d),
+j AS (
+  SELECT k.season, k.week, k.team,
+    {", ".join(f"coalesce(o.{c}::DOUBLE, 0.0) AS off_{c}" for c in _COMPACT_STATS)},
+    {", ".join(f"coalesce(d.{c}::DOUBLE, 0.0) AS def_{c}" for c in _COMPACT_STATS)}
+  FROM k LEFT JOIN o USING (season, week, team) LEFT JOIN d USING (season, week, team)
+)
+SELECT season, week, team,
+  {", ".join(f"coalesce(avg({c}) OVER w4, 0.0) AS {c}_l4_mean, coalesce(avg({c}) OVER w8, 0.0) AS {c}_l8_mean, "
+             f"coalesce(avg({c}) OVER w4 - avg({c}) OVER w8, 0.0) AS {c}_delta_l4_l8" for c in _COMPACT_COLS)}
+FROM j
+WINDOW w4 AS (PARTITION BY team ORDER BY season, week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
+       w8 AS (PARTITION BY team ORDER BY season, week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "keep_last": KEEP_LAST,
@@ -1189,4 +1212,5 @@ REFERENCE_SQL = {
     "check_contracts": CHECK_CONTRACTS,
     "pass_mismatch": PASS_MISMATCH,
     "upset_propensity": UPSET_PROPENSITY,
+    "team_week_features_compact": TEAM_WEEK_FEATURES_COMPACT,
 }
