@@ -1142,6 +1142,20 @@ FROM j
 WINDOW w4 AS (PARTITION BY team ORDER BY season, week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING),
        w8 AS (PARTITION BY team ORDER BY season, week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)"""
 
+
+QB_FORM_AND_FLAGS = f"""
+WITH {_QBFORM},{_INJ},
+q AS (SELECT season, week, cteam AS team, count(*) AS c FROM inj
+      WHERE counting AND {_up('position')} = 'QB' GROUP BY 1, 2, 3),
+ch AS (SELECT season, week, team,
+         CASE WHEN row_number() OVER w = 1 OR qb_id IS DISTINCT FROM lag(qb_id) OVER w THEN 1 ELSE 0 END AS qb_changed
+       FROM starter WINDOW w AS (PARTITION BY team ORDER BY season, week))
+SELECT s.season, s.week, s.team, s.qb_id, s.qb_name, s.qb_db_week,
+  {", ".join(f"f.qb_{r}_{x}" for r in _QB_RATES for x in ("l4", "l8", "trend"))},
+  ch.qb_changed, coalesce(q.c, 0) AS qb_out_count, CASE WHEN coalesce(q.c, 0) > 0 THEN 1 ELSE 0 END AS qb_is_out
+FROM starter s LEFT JOIN qform f USING (season, week, team) LEFT JOIN ch USING (season, week, team)
+LEFT JOIN q USING (season, week, team)"""
+
 # query name -> reference SQL
 REFERENCE_SQL = {
     "keep_last": KEEP_LAST,
@@ -1213,4 +1227,5 @@ REFERENCE_SQL = {
     "pass_mismatch": PASS_MISMATCH,
     "upset_propensity": UPSET_PROPENSITY,
     "team_week_features_compact": TEAM_WEEK_FEATURES_COMPACT,
+    "qb_form_and_flags": QB_FORM_AND_FLAGS,
 }
