@@ -214,8 +214,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
 
     keyed = source.where("doc_id is not null").mapInArrow(parts, "doc_id long, key long").repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-              .where("other != last").select("key", "other"))
-    candidates = keyed.join(shared, "key").where("doc_id != other").select("doc_id", "other").distinct()
+              .where("other != last").select(F.col("key").alias("common"), "other"))
+    candidates = keyed.join(shared, F.col("key") == F.col("common")).where("doc_id != other").select("doc_id", "other").distinct()
     clusters = components(candidates, "doc_id", "other")
     members = (clusters.join(classes.select("first", "n_shingles"), F.col("id") == F.col("first"))
                .select("component", F.col("id").alias("doc_id"), "n_shingles"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import chat, decontaminate, jaccard, licenses, lines, sharding, vectors
+from gridcast.llm import chat, decontaminate, jaccard, language, licenses, lines, pieces, sharding, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +23,39 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(docs, licenses.word_rarity(docs))
 
 
+def _held_out() -> Column:
+    """Whether a document is kept from all learning: a fifth of them, by a hash of doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = _table(spark, folder, "documents")
+    names, weights = language.fit_languages(docs.where(~_held_out()))
+    found = language.predict_languages(docs.select("doc_id", "text"), names, weights)
+    return found.select(F.col("doc_id").cast("long"), _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from labelled ones that are not held out."""
+    docs = _table(spark, folder, "documents")
+    drawn = (_table(spark, folder, "labels").where("toxic in (0, 1)").where(~_held_out())
+             .orderBy(F.xxhash64(F.lit(5), "doc_id")).limit(toxicity.SAMPLE_TEXTS)
+             .select("doc_id", F.col("toxic").alias("label")))
+    weights = toxicity.fit_toxicity(docs.join(F.broadcast(drawn), "doc_id"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), weights)
+    return scored.select(F.col("doc_id").cast("long"), _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to the same text."""
+    path = pieces.model_path()
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return pieces.decode(encoded, path).select(
+        "doc_id", F.size("ids").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("exact"), "ids")
+
+
 def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 24 shards that each match the mixture of sources.
 

@@ -48,7 +48,7 @@ _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
 def line_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Return (doc_id, line, n_words, id, halves) for every line of `min_words` words or more.
+    """Return (doc_id, line, id, halves) for every line of `min_words` words or more.
 
     `id` is a hash of the words. Lines within one word of each other share one of the four
     `halves`: the first or the last half, cut as for their own length and for one word less.
@@ -72,18 +72,18 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     part(start, start + less // 2, 2 * less), part(stop - (less - less // 2), stop, 2 * less + 1)], axis=1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(run.row + rows[kept])), pa.array(_numbers(run, rows)[kept], pa.int32()),
-                    pa.array(own, pa.int32()), pa.array(part(start, stop, own).view(np.int64)),
+                    pa.array(part(start, stop, own).view(np.int64)),
                     pa.FixedSizeListArray.from_arrays(pa.array(halves.ravel().view(np.int64)), 4).cast(pa.list_(pa.int64()))],
-                    ["doc_id", "line", "n_words", "id", "halves"])
+                    ["doc_id", "line", "id", "halves"])
 
     return (docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary"))
-            .mapInArrow(keys, "doc_id long, line int, n_words int, id long, halves array<long>"))
+            .mapInArrow(keys, "doc_id long, line int, id long, halves array<long>"))
 
 
 def line_variants(texts: DataFrame) -> DataFrame:
     """Return (doc_id, line, key, place) for every variant of the lines numbered in `lines`.
 
-    `texts` has (doc_id, text, lines). `key` hashes the words that are left and `place` is the
+    `texts` has (doc_id, row, lines), where `row` holds the text. `key` hashes the words that are left and `place` is the
     position of the word taken out, -1 for the whole line.
     """
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +91,7 @@ def line_variants(texts: DataFrame) -> DataFrame:
             wanted = batch.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             owner = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
             wanted += owner << 32
-            for run in byte_runs(batch.column(1), 1 << 18):
+            for run in byte_runs(batch.column(1).field("text").cast(pa.binary()), 1 << 18):
                 hashes, first, rows = _lines(run)
                 number = _numbers(run, rows)
                 kept = np.flatnonzero(np.isin(((run.row + rows) << 32) + number, wanted))
@@ -109,10 +109,16 @@ def line_variants(texts: DataFrame) -> DataFrame:
                     [batch.column(0).take(pa.array(run.row + rows[line])), pa.array(number[line], pa.int32()),
                      pa.array(key.view(np.int64)), pa.array(place, pa.int32())], ["doc_id", "line", "key", "place"])
 
-    return texts.select("doc_id", F.col("text").cast("binary"), "lines").mapInArrow(
+    return texts.select("doc_id", "row", "lines").mapInArrow(
         variants, "doc_id long, line int, key long, place int")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Documents with an id as (doc_id, row). Both joins below use this form whole, so that Spark
+    shuffles the texts once for them."""
+    return docs.where("doc_id is not null").select("doc_id", F.struct(*docs.columns).alias("row"))
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Return (doc_id, line) for every line with an earlier line within one word.
 
@@ -127,11 +133,10 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     copies = (lines.select("doc_id", "line", "id").join(firsts.select("id", "first"), "id")
               .where(order > F.col("first")).select("doc_id", "line"))
 
-    halves = firsts.select("first", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = (halves.join(shared, "half", "left_semi").select("first.doc_id", "first.line")
-            .groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
-    variants = line_variants(docs.select("doc_id", "text").join(near, "doc_id"))
+    halves = firsts.select("first.*", F.explode(F.array_distinct("halves")).alias("half")).repartition("half")
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select(F.col("half").alias("common"))
+    near = (halves.join(shared, F.col("half") == F.col("common"), "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("lines")))
+    variants = line_variants(_packed(docs).join(near, "doc_id")).repartition("key")
     whole = F.col("place") < 0
     earliest = (variants.groupBy("key", "place").agg(F.min(order).alias("same"), F.count("*").alias("n"))
                 .groupBy("key").agg(
@@ -139,8 +144,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     F.min(F.when(whole, F.col("same"))).alias("whole"),
                     F.min(F.when(~whole, F.col("same"))).alias("cut"),
                     F.map_from_entries(F.collect_list(F.struct("place", "same"))).alias("places"))
-                .where("n > 1").drop("n"))
-    edits = (variants.join(earliest, "key")
+                .where("n > 1").select(F.col("key").alias("common"), "whole", "cut", "places"))
+    edits = (variants.join(earliest, F.col("key") == F.col("common"))
              .where((F.col("places")[F.col("place")] < order)
                     | (F.when(whole, F.col("cut")).otherwise(F.col("whole")) < order))
              .select("doc_id", "line"))
@@ -155,21 +160,19 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     they are. Rows with the same doc_id must be copies of each other. `n_chars`, where present, is
     counted anew for changed texts; other columns stay.
     """
-    gone = (repeated_lines(docs, min_words).groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.collect_list("line").alias("_gone")))
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
-    changed = F.col("_gone").isNotNull()
+    gone = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
 
     @F.pandas_udf("string")
     def keep(texts, gone):
         return texts.combine(gone, lambda text, lines: text and "\n".join(
             np.delete(np.array(text.split("\n"), object), np.asarray(lines, int))))
 
-    kept = keep(F.when(changed, docs["text"]), "_gone")
-    columns = {c: docs[c] for c in docs.columns}
-    columns["text"] = F.when(changed, kept).otherwise(docs["text"])
-    out = joined.select(*(value.alias(name) for name, value in columns.items()), changed.alias("_changed"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_changed"), F.length("text").cast(docs.schema["n_chars"].dataType))
-                             .otherwise(F.col("n_chars")))
-    return out.where(~F.col("_changed") | (F.trim("text") != "")).select(*docs.columns)
+    changed = F.col("gone").isNotNull()
+    text = F.when(changed, keep(F.when(changed, F.col("row.text")), "gone")).otherwise(F.col("row.text"))
+    joined = _packed(docs).join(gone, "doc_id", "left").select("row", "gone", text.alias("left"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("left")}
+    if "n_chars" in columns:
+        kind = docs.schema["n_chars"].dataType
+        columns["n_chars"] = F.when(changed, F.length("left").cast(kind)).otherwise(columns["n_chars"])
+    kept = joined.where(~changed | (F.trim("left") != "")).select(*(v.alias(k) for k, v in columns.items()))
+    return kept.unionByName(docs.where("doc_id is null"))
