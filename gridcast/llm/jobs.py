@@ -39,10 +39,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, learned from labelled ones that are not held out."""
     docs = _table(spark, folder, "documents")
-    drawn = (_table(spark, folder, "labels").where("toxic in (0, 1)").where(~_held_out())
-             .orderBy(F.xxhash64(F.lit(5), "doc_id")).limit(toxicity.SAMPLE_TEXTS)
-             .select("doc_id", F.col("toxic").alias("label")))
-    weights = toxicity.fit_toxicity(docs.join(F.broadcast(drawn), "doc_id"))
+    labels = (_table(spark, folder, "labels").where("toxic in (0, 1)").where(~_held_out())
+              .select("doc_id", F.col("toxic").alias("label")))
+    share = labels.agg(F.avg("label")).first()[0] or 0.0
+    toxic, clean = (labels.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(5), "doc_id"))
+                    .limit(toxicity.SAMPLE_TEXTS // 2) for label in (1, 0))
+    drawn = docs.join(F.broadcast(toxic.unionByName(clean)), "doc_id")
+    weights = toxicity.fit_toxicity(drawn, min(max(share, 0.001), 0.999))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), weights)
     return scored.select(F.col("doc_id").cast("long"), _held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

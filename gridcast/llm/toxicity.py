@@ -48,9 +48,11 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> tupl
     """Fit the generative model to a vote matrix (text, voter) and return the posterior of each text.
 
     Given labels start the estimates, which expectation maximisation then refines. A voter that
+    does not fire abstains; one more voter, the last, fires where all others abstain. A voter that
     correlates with others within the classes repeats their evidence and counts for less.
     Returns (posterior, rates of firing by class and voter, weights of the voters).
     """
+    votes = np.column_stack([votes, votes.max(axis=1, initial=0) == 0]).astype(float)
     belief = labels.astype(float)
     for _ in range(rounds):
         share = np.clip(belief.mean(), 1e-3, 1 - 1e-3)
@@ -62,8 +64,7 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> tupl
         correlation = np.clip((rest.T @ rest) / spread / spread[:, None], 0, 1)
         weights = 1 / np.maximum(1, correlation.sum(axis=1))
         fired = np.log(rates[1] / rates[0]) * weights
-        silent = np.log((1 - rates[1]) / (1 - rates[0])) * weights
-        belief = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + votes @ fired + (1 - votes) @ silent, -30, 30)))
+        belief = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + votes @ fired, -30, 30)))
     return belief, rates, weights
 
 
@@ -104,15 +105,15 @@ def _marks(sample: DataFrame) -> list[tuple[bytes, int, int]]:
     return [(bytes(name), a, b) for name, a, b in best.collect()]
 
 
-def fit_toxicity(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict[bytes, float]:
+def fit_toxicity(labelled: DataFrame, share: float) -> dict[bytes, float]:
     """Learn the weight of each feature from rows (text, label); the bias stands under b"".
 
-    At most `sample_texts` rows should be given: their votes and features are gathered.
+    The votes and features of the rows are gathered, so the caller bounds their number. `share` is
+    the part of toxic texts among all, where the rows are drawn from both classes evenly.
     """
-    sample = cut_lineage(labelled.where("label in (0, 1)").select("text", "label").limit(sample_texts))
+    sample = cut_lineage(labelled.where("label in (0, 1)").select("text", "label"))
     marks = _marks(sample)
-    share = sum(a for _, a, _ in marks) / max(1, sum(a + b for _, a, b in marks))
-    found = [name for name, a, b in marks if a > 4 * (a + b) * max(share, 0.01) / 2 and a > b][:VOTERS]
+    found = [name for name, a, b in marks if a > 10 * b][:VOTERS]
     voters = list(dict.fromkeys([*(x.encode() for x in LEXICON), *found]))
     places = {name: i for i, (name, *_) in enumerate(marks)}
 
@@ -135,9 +136,11 @@ def fit_toxicity(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict[
     if not table.num_rows:
         return {b"": -5.0}
     votes = np.frombuffer(b"".join(x.as_py() for x in table["votes"]), np.uint8).reshape(table.num_rows, -1)
-    posterior, *_ = label_model(votes.astype(float), table["label"].to_numpy())
+    posterior, *_ = label_model(votes, table["label"].to_numpy())
     weights = train_linear([np.array(x.as_py(), int) for x in table["own"]], posterior, len(marks))
-    return {name: float(w) for (name, *_), w in zip(marks, weights)} | {b"": float(weights[-1])}
+    drawn = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
+    bias = weights[-1] + np.log(share / (1 - share)) - np.log(drawn / (1 - drawn))
+    return {name: float(w) for (name, *_), w in zip(marks, weights)} | {b"": float(bias)}
 
 
 def score_toxicity(docs: DataFrame, weights: dict[bytes, float]) -> DataFrame:
