@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm import chat, decontaminate, jaccard, language, licenses, lines, pieces, sharding, toxicity, vectors
+from gridcast.llm.samples import even_sample
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,9 +43,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = (_table(spark, folder, "labels").where("toxic in (0, 1)").where(~_held_out())
               .select("doc_id", F.col("toxic").alias("label")))
     share = labels.agg(F.avg("label")).first()[0] or 0.0
-    toxic, clean = (labels.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(5), "doc_id"))
-                    .limit(toxicity.SAMPLE_TEXTS // 2) for label in (1, 0))
-    drawn = docs.join(F.broadcast(toxic.unionByName(clean)), "doc_id")
+    drawn = docs.join(F.broadcast(even_sample(labels, "label", toxicity.SAMPLE_TEXTS // 2)), "doc_id")
     weights = toxicity.fit_toxicity(drawn, min(max(share, 0.001), 0.999))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), weights)
     return scored.select(F.col("doc_id").cast("long"), _held_out().alias("held_out"), "score",

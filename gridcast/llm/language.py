@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.samples import even_sample
 from gridcast.llm.words import Run, byte_runs
 
 UNKNOWN = "und"
@@ -37,7 +38,7 @@ def _start_weights(languages: int, hidden: int, rng: np.random.Generator) -> Wei
 
     weights = {"out": normal(languages, 2 * hidden, scale=0.3), "bias": np.zeros((languages, 1), np.float32)}
     for side in ("forth", "back"):
-        # One more row than bytes: the padding behind a text's end, which leaves the state as it is.
+        # Gates start mostly closed, so that states carry over many bytes.
         weights[f"{side}_in"] = normal(_BYTES, 2 * hidden, scale=0.3)
         weights[f"{side}_in"][:, :hidden] -= 1
         weights[f"{side}_state"] = normal(2 * hidden, hidden, scale=0.3)
@@ -157,21 +158,17 @@ def train(texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 5
 def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[list[str], Weights]:
     """Learn the languages of (doc_id, text, lang) from a bounded sample of its rows.
 
-    The sample holds `sample_texts` rows at most, drawn by a hash of doc_id in equal numbers per
-    language, and `SAMPLE_BYTES` of each text. Rows without text or language are ignored.
+    The sample holds about `sample_texts` rows, in equal numbers per language where there are
+    enough, and `SAMPLE_BYTES` of each text. Rows without text or language are ignored.
     """
-    rows = labelled.where("lang is not null and length(text) > 0")
-    names = sorted(x[0] for x in rows.select("lang").distinct().collect())
-    each = max(1, sample_texts // max(1, len(names)))
-    drawn = [rows.where(F.col("lang") == name).orderBy(F.xxhash64(F.lit(3), "doc_id")).limit(each)
-             .select(F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES), F.lit(number))
-             for number, name in enumerate(names)]
-    texts, labels = [], []
-    for part in drawn:
-        for text, number in part.collect():
-            texts.append(bytes(text))
-            labels.append(number)
-    return names, train(texts, np.array(labels, int), len(names)) if names else {}
+    rows = labelled.where("length(text) > 0")
+    languages = max(1, rows.where("lang is not null").select("lang").distinct().count())
+    drawn = (even_sample(rows, "lang", max(1, sample_texts // languages))
+             .select(F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text"), "lang", "doc_id")
+             .toPandas().sort_values(["doc_id", "lang", "text"]))
+    names = sorted(drawn["lang"].unique())
+    labels = np.array([names.index(x) for x in drawn["lang"]], int)
+    return names, train([bytes(x) for x in drawn["text"]], labels, len(names)) if names else {}
 
 
 def predict_languages(docs: DataFrame, names: list[str], weights: Weights) -> DataFrame:

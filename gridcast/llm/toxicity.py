@@ -24,7 +24,7 @@ from gridcast.session import cut_lineage
 SAMPLE_TEXTS = 20_000
 # Voters found in the sample, and features of the classifier.
 VOTERS = 100
-FEATURES = 2000
+FEATURES = 1000
 _STEMS = (4, 5, 6)
 
 # Common insults; each is a voter.
@@ -68,18 +68,31 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> tupl
     return belief, rates, weights
 
 
-def train_linear(rows: list[np.ndarray], targets: np.ndarray, size: int, steps: int = 400) -> np.ndarray:
-    """Logistic regression on soft labels; `rows` list the features of each text. The last weight is the bias."""
-    at = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-    column = np.concatenate(rows).astype(int) if rows else np.zeros(0, int)
-    weights, speed, scale = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
-    for step in range(1, steps + 1):
-        score = np.bincount(at, weights[column], len(rows)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - targets) / max(1, len(rows))
-        grad = np.append(np.bincount(column, error[at], size), error.sum()) + 1e-5 * weights
-        speed += 0.1 * (grad - speed)
-        scale += 0.01 * (grad * grad - scale)
-        weights -= 0.1 * (speed / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
+def train_linear(rows: list[np.ndarray], targets: np.ndarray, weight: np.ndarray, size: int,
+                 ridge: float = 0.1, steps: int = 15) -> np.ndarray:
+    """Logistic regression on soft labels of weighted texts, whose features `rows` list.
+
+    Newton's method with a ridge penalty; the last weight returned is the bias.
+    """
+    table = np.zeros((len(rows), size + 1), np.float32)
+    for row, columns in zip(table, rows):
+        row[columns] = 1
+    table[:, size] = 1
+    penalty = np.append(np.full(size, ridge), 1e-3)
+
+    def loss(weights: np.ndarray) -> float:
+        score = table @ weights
+        return float((weight * (np.logaddexp(0, score) - targets * score)).sum() + (penalty * weights**2).sum() / 2)
+
+    weights = np.zeros(size + 1)
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
+        slope = table.T @ (weight * (chance - targets)) + penalty * weights
+        curve = (table.T * (weight * chance * (1 - chance)).astype(np.float32)) @ table + np.diag(penalty)
+        step, best = np.linalg.solve(curve, slope), loss(weights)
+        while loss(weights - step) > best and np.abs(step).max() > 1e-6:
+            step /= 2
+        weights -= step
     return weights
 
 
@@ -113,7 +126,7 @@ def fit_toxicity(labelled: DataFrame, share: float) -> dict[bytes, float]:
     """
     sample = cut_lineage(labelled.where("label in (0, 1)").select("text", "label"))
     marks = _marks(sample)
-    found = [name for name, a, b in marks if a > 10 * b][:VOTERS]
+    found = [name for name, a, b in marks if a > 10 * b + 3][:VOTERS]
     voters = list(dict.fromkeys([*(x.encode() for x in LEXICON), *found]))
     places = {name: i for i, (name, *_) in enumerate(marks)}
 
@@ -137,10 +150,10 @@ def fit_toxicity(labelled: DataFrame, share: float) -> dict[bytes, float]:
         return {b"": -5.0}
     votes = np.frombuffer(b"".join(x.as_py() for x in table["votes"]), np.uint8).reshape(table.num_rows, -1)
     posterior, *_ = label_model(votes, table["label"].to_numpy())
-    weights = train_linear([np.array(x.as_py(), int) for x in table["own"]], posterior, len(marks))
     drawn = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
-    bias = weights[-1] + np.log(share / (1 - share)) - np.log(drawn / (1 - drawn))
-    return {name: float(w) for (name, *_), w in zip(marks, weights)} | {b"": float(bias)}
+    weight = posterior * share / drawn + (1 - posterior) * (1 - share) / (1 - drawn)
+    weights = train_linear([np.array(x.as_py(), int) for x in table["own"]], posterior, weight, len(marks))
+    return {name: float(w) for (name, *_), w in zip(marks, weights)} | {b"": float(weights[-1])}
 
 
 def score_toxicity(docs: DataFrame, weights: dict[bytes, float]) -> DataFrame:
