@@ -11,10 +11,12 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.words import Run, byte_runs, span_hashes
@@ -35,8 +37,16 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def piece_table(spark: SparkSession, path: str) -> tuple[DataFrame, list[bytes]]:
-    """The pieces of a model as (piece, id, score), and the bytes that each id stands for.
+class PieceTable(NamedTuple):
+    """The pieces of a model as (piece, id, score), the bytes of each id, and the id of each byte."""
+
+    pieces: DataFrame
+    raw: list[bytes]
+    byte_ids: list[int]
+
+
+def piece_table(spark: SparkSession, path: str) -> PieceTable:
+    """Read a SentencePiece model file.
 
     A merge table ranks its pieces instead of scoring them. Its ranks are then read as a Zipf
     distribution, so that a score is a log-probability in either case.
@@ -45,20 +55,20 @@ def piece_table(spark: SparkSession, path: str) -> tuple[DataFrame, list[bytes]]
 
     model = SentencePieceProcessor(model_file=path)
     rows, raw = [], []
+    byte_ids = [model.unk_id()] * 256
     for number in range(model.get_piece_size()):
-        piece, score = model.id_to_piece(number), model.get_score(number)
+        piece = model.id_to_piece(number)
         if model.is_byte(number):
             raw.append(bytes([int(piece[3:5], 16)]))
-            rows.append((f"\0{raw[-1][0]}", number, 0.0))
+            byte_ids[raw[-1][0]] = number
         elif model.is_control(number) or model.is_unknown(number) or model.is_unused(number):
             raw.append(b"")
         else:
             raw.append(piece.replace(SPACE, " ").encode())
-            rows.append((piece.replace(SPACE, " "), number, float(score)))
-    ranked = all(score == int(score) for *_, score in rows)
-    if ranked:
+            rows.append((piece.replace(SPACE, " "), number, float(model.get_score(number))))
+    if all(score == int(score) for *_, score in rows):
         rows = [(piece, number, -math.log(10 - score)) for piece, number, score in rows]
-    return spark.createDataFrame(rows, "piece string, id int, score double"), raw
+    return PieceTable(spark.createDataFrame(rows, "piece string, id int, score double"), raw, byte_ids)
 
 
 def segments(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,63 +101,104 @@ def segments(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, span_hashes(data, starts, ends)
 
 
+def _first_places(hashes: np.ndarray) -> np.ndarray:
+    """One place of each distinct hash, found with a table of slots instead of a sort."""
+    slot = (hashes & np.uint64((1 << 20) - 1)).astype(np.int64)
+    table = np.full(1 << 20, -1)
+    table[slot] = np.arange(len(hashes))
+    rest = np.flatnonzero(hashes[table[slot]] != hashes)
+    return np.concatenate([table[table >= 0], rest[np.unique(hashes[rest], return_index=True)[1]]])
+
+
 def distinct_segments(docs: DataFrame) -> DataFrame:
-    """Every distinct segment of the texts, as (hash, segment, n) with its number of places."""
+    """Every distinct segment of the texts, as (hash, segment, n).
+
+    `n` counts the runs of text that hold it, a measure of how common it is.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run in byte_runs(batch.column(0), 1 << 23):
+            for run in byte_runs(batch.column(0)):
                 starts, ends, hashes = segments(run)
-                hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                starts, ends = starts[first], ends[first]
+                places = _first_places(hashes)
+                starts, ends, hashes = starts[places], ends[places], hashes[places]
                 offsets = np.concatenate([[0], np.cumsum(ends - starts)])
                 at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
                 body = pa.Array.from_buffers(pa.string(), len(hashes), [
                     None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(run.data[at])])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), body, pa.array(counts)], ["hash", "segment", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), body], ["hash", "segment"])
+
+    found = docs.select(F.col("text").cast("binary")).mapInArrow(find, "hash long, segment string")
+    return found.groupBy("hash", "segment").agg(F.count("*").alias("n"))
+
 
-    found = docs.select(F.col("text").cast("binary")).mapInArrow(find, "hash long, segment string, n long")
-    return found.groupBy("hash").agg(F.first("segment").alias("segment"), F.sum("n").alias("n"))
+# A path step holds the start of its edge above these bits, and in them a piece id or, with the
+# highest one set, the number of a character's bytes and the bytes themselves.
+_STEP_BITS = 40
+_BYTES_FLAG = 1 << 39
 
 
-def encode_segments(found: DataFrame, pieces: DataFrame) -> DataFrame:
+def encode_segments(found: DataFrame, table: PieceTable) -> DataFrame:
     """Return (hash, n, ids) with the piece ids of each segment's best path.
 
     Edges are the substrings that are pieces. A character that is no piece has an edge of its
     bytes' pieces, scored below any path without it. The path of the highest total score wins.
     """
-    longest, lowest = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
+    longest, lowest = table.pieces.agg(F.max(F.length("piece")), F.min("score")).first()
     size = F.length("segment")
-    starts = F.sequence(F.lit(1), size)
-    spans = F.flatten(F.transform(starts, lambda at: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(longest), size - at + 1)),
-        lambda length: F.struct(at.alias("start"), (at + length).alias("end"),
-                                F.substring("segment", at, length).alias("piece")))))
-    edges = (found.select("hash", "n", F.explode(spans).alias("span")).select("hash", "n", "span.*")
-             .join(F.broadcast(pieces), "piece", "left")
-             .where(F.col("id").isNotNull() | (F.col("end") == F.col("start") + 1)))
-    in_bytes = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda i: F.conv(
-        F.hex(F.substring(F.col("piece").cast("binary"), i, F.lit(1))), 16, 10).cast("int"))
-    byte_ids = pieces.where(F.col("piece").startswith("\0") & (F.length("piece") > 1)).select(
-        F.substring("piece", 2, 3).cast("int").alias("byte"), "id")
-    table = [row["id"] for row in byte_ids.orderBy("byte").collect()]
-    fallback = F.transform(in_bytes, lambda b: F.element_at(F.lit(table), b + 1))
-    edge = F.struct("end", "start", F.coalesce("score", 10 * lowest * F.octet_length("piece")).alias("score"),
-                    F.when(F.col("id").isNotNull(), F.array("id")).otherwise(fallback).alias("ids"))
-    lattice = edges.groupBy("hash").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(edge)).alias("edges"))
-
-    def step(best, edge):
-        """`best` holds the best path to every place so far; edges come in order of their end."""
-        path = best[edge["start"] - 1]
-        new = F.struct((path["score"] + edge["score"]).alias("score"), F.concat(path["ids"], edge["ids"]).alias("ids"))
-        last = F.element_at(best, -1)
-        return (F.when(F.size(best) < edge["end"], F.concat(best, F.array(new)))
-                .when(new["score"] > last["score"], F.concat(F.slice(best, 1, F.size(best) - 1), F.array(new)))
+    spans = (found.select("hash", "n", "segment", F.explode(F.sequence(F.lit(1), size)).alias("start"))
+             .select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length"))
+             .select("hash", "n", "start", "length", F.substring("segment", F.col("start"), F.col("length")).alias("piece")))
+    body = F.octet_length("piece")
+    in_bytes = F.lit(_BYTES_FLAG) + body * F.lit(1 << 32) + F.conv(F.hex(F.col("piece").cast("binary")), 16, 10).cast("long")
+    edge = F.struct(
+        (F.col("start") + F.col("length")).alias("end"), "start", F.coalesce("score", 10 * lowest * body).alias("score"),
+        (F.col("start") * F.lit(1 << _STEP_BITS) + F.coalesce(F.col("id").cast("long"), in_bytes)).alias("step"))
+    lattice = (spans.join(F.broadcast(table.pieces), "piece", "left").where("id is not null or length = 1")
+               .groupBy("hash").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(edge)).alias("edges")))
+
+    def reach(best, edge):
+        """`best` holds, for every place up to here, the highest score and the last step to it."""
+        score = best["scores"][edge["start"] - 1] + edge["score"]
+
+        def ending(scores, steps):
+            return F.struct(F.array_append(scores, score).alias("scores"), F.array_append(steps, edge["step"]).alias("steps"))
+
+        return (F.when(F.size(best["scores"]) < edge["end"], ending(best["scores"], best["steps"]))
+                .when(score > F.element_at(best["scores"], -1),
+                      ending(*(F.slice(best[x], 1, F.size(best[x]) - 1) for x in ("scores", "steps"))))
                 .otherwise(best))
 
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return lattice.select("hash", "n", F.aggregate("edges", start, step, lambda best: F.element_at(best, -1)["ids"])
-                          .alias("ids"))
+    start = F.struct(F.array(F.lit(0.0)).alias("scores"), F.array(F.lit(0).cast("long")).alias("steps"))
+    best = lattice.select("hash", "n", F.aggregate("edges", start, reach, lambda best: best["steps"]).alias("steps"))
+    return best.select("hash", "n", _path_ids("steps", table.byte_ids).alias("ids"))
+
+
+def _path_ids(steps: str, byte_ids: list[int]) -> Column:
+    """The piece ids along the path that ends with the last of `steps`, one per place."""
+    none = F.array().cast("array<long>")
+    begin = F.struct(F.size(steps).alias("place"), none.alias("path"))
+
+    def back(at, place):
+        step = F.col(steps)[place - 1]
+        return F.when(at["place"] != place, at).otherwise(F.struct(
+            F.shiftright(step, _STEP_BITS).cast("int").alias("place"),
+            F.array_append(at["path"], step.bitwiseAND(F.lit((1 << _STEP_BITS) - 1))).alias("path")))
+
+    places = F.when(F.size(steps) > 1, F.sequence(F.size(steps), F.lit(2), F.lit(-1))).otherwise(F.array().cast("array<int>"))
+    path = F.aggregate(places, begin, back, lambda at: F.reverse(at["path"]))
+
+    def ids(code):
+        count = F.shiftright(code, 32).bitwiseAND(F.lit(7)).cast("int")
+        single = F.transform(F.sequence(count - 1, F.lit(0), F.lit(-1)), lambda i: F.element_at(
+            F.lit(byte_ids), _byte(code, i) + 1))
+        return F.when(code < _BYTES_FLAG, F.array(code.cast("int"))).otherwise(single)
+
+    return F.flatten(F.transform(path, ids))
+
+
+def _byte(code: Column, place: Column) -> Column:
+    """The byte of `code` at this place, counted from the lowest."""
+    return F.floor(code.bitwiseAND(F.lit((1 << 32) - 1)) / F.pow(F.lit(256.0), place)).cast("long").bitwiseAND(F.lit(255)).cast("int")
 
 
 def _packed(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,8 +229,7 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
     rows of their texts. An existing column `ids` is replaced.
     """
     spark = docs.sparkSession
-    pieces, _ = piece_table(spark, path)
-    encoded = cut_lineage(encode_segments(distinct_segments(docs), pieces))
+    encoded = cut_lineage(encode_segments(distinct_segments(docs), piece_table(spark, path)))
     source = docs.drop("ids").withColumn("_rare", F.lit(None).cast("array<struct<hash:long,ids:array<int>>>"))
     if encoded.count() > shared_segments:
         least = encoded.approxQuantile("n", [1 - shared_segments / encoded.count()], 0.001)[0]
@@ -190,7 +240,7 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, offsets, ids = shared.value
-        for batch in batches:
+        for batch in (whole.slice(row, 512) for whole in batches for row in range(0, whole.num_rows, 512)):
             column = batch.column(batch.schema.get_field_index("text"))
             rare = {x["hash"]: x["ids"] for row in batch.column(batch.num_columns - 1).to_pylist() for x in row or ()}
             parts, sizes = [], []
@@ -208,8 +258,8 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
                 total = np.concatenate([[0], np.cumsum(count)])
                 parts.append(own[np.repeat(begin - total[:-1], count) + np.arange(total[-1])])
                 sizes.append(np.diff(total[np.searchsorted(starts, run.bounds)]))
-            bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]) if sizes else np.zeros(1)
-            values = pa.array(np.concatenate(parts) if parts else [], pa.int32())
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+            values = pa.array(np.concatenate(parts), pa.int32())
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=column.is_null())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
 
@@ -234,8 +284,30 @@ def _with_rare(docs: DataFrame, rare: DataFrame) -> DataFrame:
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """Return every row of `encoded` with `decoded`, the text that its `ids` stand for."""
-    _, raw = piece_table(encoded.sparkSession, path)
-    table = F.lit([x.hex() for x in raw])
-    joined = F.array_join(F.transform("ids", lambda x: F.element_at(table, x + 1)), "")
-    return encoded.withColumn("decoded", F.decode(F.unhex(joined), "UTF-8"))
+    """Return every row of `encoded` with `decoded`, the text that its `ids` stand for.
+
+    Null ids have a null text. An existing column `decoded` is replaced.
+    """
+    source = encoded.drop("decoded")
+    raw = piece_table(encoded.sparkSession, path).raw
+    body = np.frombuffer(b"".join(raw), np.uint8)
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in raw])])
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(batch.schema.get_field_index("ids"))
+            for row in range(0, batch.num_rows, 256):
+                part = column.slice(row, 256)
+                ids = part.flatten().to_numpy(zero_copy_only=False)
+                size = bounds[ids + 1] - bounds[ids]
+                total = np.concatenate([[0], np.cumsum(size)])
+                joined = body[np.repeat(bounds[ids] - total[:-1], size) + np.arange(total[-1])]
+                counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                ends = total[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+                texts = pa.Array.from_buffers(pa.string(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(joined)])
+                texts = pa.compute.if_else(part.is_valid(), texts, None)
+                yield pa.RecordBatch.from_arrays([*(x.slice(row, 256) for x in batch.columns), texts],
+                                                 names=[*batch.schema.names, "decoded"])
+
+    return source.mapInArrow(join, ", ".join([*fields, "decoded string"]))
