@@ -147,14 +147,15 @@ def encode_segments(found: DataFrame, table: PieceTable) -> DataFrame:
     size = F.length("segment")
     spans = (found.select("hash", "n", "segment", F.explode(F.sequence(F.lit(1), size)).alias("start"))
              .select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), size - F.col("start") + 1))).alias("length"))
-             .select("hash", "n", "start", "length", F.substring("segment", F.col("start"), F.col("length")).alias("piece")))
+             .select("hash", "segment", "n", "start", "length", F.substring("segment", F.col("start"), F.col("length")).alias("piece")))
     body = F.octet_length("piece")
     in_bytes = F.lit(_BYTES_FLAG) + body * F.lit(1 << 32) + F.conv(F.hex(F.col("piece").cast("binary")), 16, 10).cast("long")
     edge = F.struct(
         (F.col("start") + F.col("length")).alias("end"), "start", F.coalesce("score", 10 * lowest * body).alias("score"),
         (F.col("start") * F.lit(1 << _STEP_BITS) + F.coalesce(F.col("id").cast("long"), in_bytes)).alias("step"))
+    # Distinct segments are dealt by these keys already, so their edges stay where they are.
     lattice = (spans.join(F.broadcast(table.pieces), "piece", "left").where("id is not null or length = 1")
-               .groupBy("hash").agg(F.first("n").alias("n"), F.array_sort(F.collect_list(edge)).alias("edges")))
+               .groupBy("hash", "segment").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(edge)).alias("edges")))
 
     def reach(best, edge):
         """`best` holds, for every place up to here, the highest score and the last step to it."""
