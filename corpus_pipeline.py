@@ -45,10 +45,8 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text as piece ids and check that they decode to the same text."""
-    path = pieces.model_path()
-    encoded = pieces.decode(pieces.encode(docs.select("doc_id", "lang", "source", "text"), path), path)
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_pieces"),
-                          F.col("text").eqNullSafe(F.col("decoded")).alias("exact"))
+    encoded = pieces.encode(docs.select("doc_id", "lang", "source", "text"), pieces.model_path())
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_pieces"), "exact")
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -52,10 +52,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to the same text."""
-    path = pieces.model_path()
-    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), path)
-    return pieces.decode(encoded, path).select(
-        "doc_id", F.size("ids").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("exact"), "ids")
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), pieces.model_path())
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "exact", "ids")
 
 
 def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,10 +101,13 @@ def segments(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, span_hashes(data, starts, ends)
 
 
+_SLOTS = 1 << 18
+
+
 def _first_places(hashes: np.ndarray) -> np.ndarray:
     """One place of each distinct hash, found with a table of slots instead of a sort."""
-    slot = (hashes & np.uint64((1 << 20) - 1)).astype(np.int64)
-    table = np.full(1 << 20, -1)
+    slot = (hashes & np.uint64(_SLOTS - 1)).astype(np.int64)
+    table = np.full(_SLOTS, -1)
     table[slot] = np.arange(len(hashes))
     rest = np.flatnonzero(hashes[table[slot]] != hashes)
     return np.concatenate([table[table >= 0], rest[np.unique(hashes[rest], return_index=True)[1]]])
@@ -222,32 +225,65 @@ def _packed(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[order], offsets, ids[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
 
 
+def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of `hashes` in the sorted `known`; any place for those that are not in it.
+
+    Equal hashes of a text are looked up once.
+    """
+    places = _first_places(hashes) if len(hashes) else np.zeros(0, int)
+    slot = np.zeros(_SLOTS, np.int64)
+    found = np.minimum(np.searchsorted(known, hashes[places]), max(0, len(known) - 1))
+    own = (hashes[places] & np.uint64(_SLOTS - 1)).astype(np.int64)
+    slot[own[::-1]] = found[::-1]
+    at = slot[(hashes & np.uint64(_SLOTS - 1)).astype(np.int64)]
+    if len(known):
+        wrong = np.flatnonzero(known[at] != hashes)
+        at[wrong] = np.minimum(np.searchsorted(known, hashes[wrong]), len(known) - 1)
+    return at
+
+
+def _raw_bytes(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces in one array, and the bounds of each."""
+    return np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in raw])])
+
+
+def _join(ids: np.ndarray, texts: np.ndarray, body: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes of `ids`, and the bounds in them of the texts that begin at the ids `texts`."""
+    first = bounds[ids]
+    size = bounds[ids + 1] - first
+    total = np.concatenate([[0], np.cumsum(size)])
+    return body[np.repeat(first - total[:-1], size) + np.arange(total[-1])], total[texts]
+
+
 def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -> DataFrame:
-    """Return every row of `docs` with `ids`, the piece ids of its whole text.
+    """Return every row of `docs` with `ids`, the piece ids of its whole text, and `exact`.
 
-    A null text has null ids and an empty one has none. The encodings of the `shared_segments`
+    `exact` tells whether the ids decode to the same text. A null text has null ids and an empty one has none. The encodings of the `shared_segments`
     most frequent segments are sent to all tasks. If there are more, the others are joined to the
-    rows of their texts. An existing column `ids` is replaced.
+    rows of their texts. Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
-    encoded = cut_lineage(encode_segments(distinct_segments(docs), piece_table(spark, path)))
-    source = docs.drop("ids").withColumn("_rare", F.lit(None).cast("array<struct<hash:long,ids:array<int>>>"))
+    docs = docs.drop("ids", "exact")
+    table = piece_table(spark, path)
+    encoded = cut_lineage(encode_segments(distinct_segments(docs), table))
+    source = docs.withColumn("_rare", F.lit(None).cast("array<struct<hash:long,ids:array<int>>>"))
     if encoded.count() > shared_segments:
         least = encoded.approxQuantile("n", [1 - shared_segments / encoded.count()], 0.001)[0]
         rare, encoded = encoded.where(F.col("n") <= least), encoded.where(F.col("n") > least)
-        source = _with_rare(docs.drop("ids"), rare)
+        source = _with_rare(docs, rare)
     shared = spark.sparkContext.broadcast(_packed(encoded))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("ids").schema.fields]
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
+    body, bounds_of = _raw_bytes(table.raw)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, offsets, ids = shared.value
         for batch in (whole.slice(row, 512) for whole in batches for row in range(0, whole.num_rows, 512)):
             column = batch.column(batch.schema.get_field_index("text"))
             rare = {x["hash"]: x["ids"] for row in batch.column(batch.num_columns - 1).to_pylist() for x in row or ()}
-            parts, sizes = [], []
+            parts, sizes, exact = [], [], []
             for run in byte_runs(column.cast(pa.binary())):
                 starts, _, hashes = segments(run)
-                at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
+                at = _find(known, hashes)
                 lost = np.flatnonzero(known[at] != hashes) if len(known) else np.arange(len(hashes))
                 begin, count = (offsets[at], offsets[at + 1] - offsets[at]) if len(known) else (at, at)
                 own = ids
@@ -259,12 +295,18 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
                 total = np.concatenate([[0], np.cumsum(count)])
                 parts.append(own[np.repeat(begin - total[:-1], count) + np.arange(total[-1])])
                 sizes.append(np.diff(total[np.searchsorted(starts, run.bounds)]))
+                joined, ends = _join(parts[-1], np.concatenate([[0], np.cumsum(sizes[-1])]), body, bounds_of)
+                same = len(joined) == len(run.data) and (ends == run.bounds).all() and (joined == run.data).all()
+                exact += [True] * len(sizes[-1]) if same else [
+                    joined[a:b].tobytes() == run.data[c:d].tobytes()
+                    for a, b, c, d in zip(ends[:-1], ends[1:], run.bounds[:-1], run.bounds[1:])]
             bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
             values = pa.array(np.concatenate(parts), pa.int32())
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=column.is_null())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists, pa.array(exact, pa.bool_())],
+                                             names=[*batch.schema.names[:-1], "ids", "exact"])
 
-    return source.mapInArrow(fill, ", ".join([*fields, "ids array<int>"]))
+    return source.mapInArrow(fill, ", ".join([*fields, "ids array<int>", "exact boolean"]))
 
 
 def _with_rare(docs: DataFrame, rare: DataFrame) -> DataFrame:
@@ -290,9 +332,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     Null ids have a null text. An existing column `decoded` is replaced.
     """
     source = encoded.drop("decoded")
-    raw = piece_table(encoded.sparkSession, path).raw
-    body = np.frombuffer(b"".join(raw), np.uint8)
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in raw])])
+    body, bounds = _raw_bytes(piece_table(encoded.sparkSession, path).raw)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -300,12 +340,10 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
             column = batch.column(batch.schema.get_field_index("ids"))
             for row in range(0, batch.num_rows, 256):
                 part = column.slice(row, 256)
-                ids = part.flatten().to_numpy(zero_copy_only=False)
-                size = bounds[ids + 1] - bounds[ids]
-                total = np.concatenate([[0], np.cumsum(size)])
-                joined = body[np.repeat(bounds[ids] - total[:-1], size) + np.arange(total[-1])]
                 counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                ends = total[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+                joined, ends = _join(part.flatten().to_numpy(zero_copy_only=False),
+                                     np.concatenate([[0], np.cumsum(counts)]), body, bounds)
+                ends = ends.astype(np.int32)
                 texts = pa.Array.from_buffers(pa.string(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(joined)])
                 texts = pa.compute.if_else(part.is_valid(), texts, None)
                 yield pa.RecordBatch.from_arrays([*(x.slice(row, 256) for x in batch.columns), texts],

@@ -1,7 +1,7 @@
 """Words of whole texts as bytes, and vectorised 64-bit hashes of them.
 
 The operators of this package read texts as UTF-8 bytes inside Arrow batches. A batch may hold
-long texts, so hashing goes through it in runs of rows of a few megabytes.
+long texts, so hashing goes through it in runs of rows of about a megabyte.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of one hashing step, unless a single text is longer.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 20
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Everything but 0-9, a-z and bytes of non-ASCII characters separates words.
