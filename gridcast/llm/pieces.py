@@ -19,7 +19,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import Run, byte_runs, span_hashes
+from gridcast.llm.words import Run, byte_runs, small_batches, span_hashes
 from gridcast.session import cut_lineage
 
 # Bytes after which a run without breaks is cut.
@@ -263,6 +263,7 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
     rows of their texts. Existing columns of these names are replaced.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.drop("ids", "exact")
     table = piece_table(spark, path)
     encoded = cut_lineage(encode_segments(distinct_segments(docs), table))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes of one hashing step, unless a single text is longer.
 STEP_BYTES = 1 << 20
@@ -24,6 +25,13 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers: list[np.ndarray] = []
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 4 MB, unless the session has chosen a size itself."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key) == "67108864b":
+        spark.conf.set(key, "4m")
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-cased words of letters, digits and non-ASCII characters; none for a null text."""
     return text.translate(_PLAIN).split() if text else []
