@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.words import Run, byte_runs, small_batches, span_hashes
-from gridcast.session import cut_lineage
+from gridcast.session import materialize, run_dir
 
 # Bytes after which a run without breaks is cut.
 SEGMENT_BYTES = 48
@@ -116,13 +116,19 @@ def _first_places(hashes: np.ndarray) -> np.ndarray:
 def distinct_segments(docs: DataFrame) -> DataFrame:
     """Every distinct segment of the texts, as (hash, segment, n).
 
-    `n` counts the runs of text that hold it, a measure of how common it is.
+    `n` counts the tasks that met it, a measure of how common it is. A task remembers many of the
+    segments it has sent, so that it rarely sends one twice.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(1 << 20, np.uint64)
         for batch in batches:
             for run in byte_runs(batch.column(0)):
                 starts, ends, hashes = segments(run)
                 places = _first_places(hashes)
+                slot = (hashes[places] >> np.uint64(44)).astype(np.int64)
+                new = sent[slot] != hashes[places]
+                places = places[new]
+                sent[slot[new]] = hashes[places]
                 starts, ends, hashes = starts[places], ends[places], hashes[places]
                 offsets = np.concatenate([[0], np.cumsum(ends - starts)])
                 at = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
@@ -266,7 +272,7 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
     small_batches(spark)
     docs = docs.drop("ids", "exact")
     table = piece_table(spark, path)
-    encoded = cut_lineage(encode_segments(distinct_segments(docs), table))
+    encoded = materialize(encode_segments(distinct_segments(docs), table), run_dir(spark, "segments"))
     source = docs.withColumn("_rare", F.lit(None).cast("array<struct<hash:long,ids:array<int>>>"))
     if encoded.count() > shared_segments:
         least = encoded.approxQuantile("n", [1 - shared_segments / encoded.count()], 0.001)[0]
