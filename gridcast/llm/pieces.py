@@ -227,7 +227,7 @@ def _packed(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(hashes)
     starts = (np.cumsum(sizes) - sizes)[order]
     sizes = sizes[order]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    offsets = _starts(sizes)
     return hashes[order], offsets, ids[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
 
 
@@ -248,17 +248,24 @@ def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return at
 
 
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where runs of these sizes begin, and the end of the last. They fit in 32 bits."""
+    starts = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(sizes, out=starts[1:])
+    return starts
+
+
 def _raw_bytes(raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all pieces in one array, and the bounds of each."""
-    return np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in raw])])
+    return np.frombuffer(b"".join(raw), np.uint8), _starts(np.array([len(x) for x in raw]))
 
 
 def _join(ids: np.ndarray, texts: np.ndarray, body: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The joined bytes of `ids`, and the bounds in them of the texts that begin at the ids `texts`."""
     first = bounds[ids]
     size = bounds[ids + 1] - first
-    total = np.concatenate([[0], np.cumsum(size)])
-    return body[np.repeat(first - total[:-1], size) + np.arange(total[-1])], total[texts]
+    total = _starts(size)
+    return body[np.repeat(first - total[:-1], size) + np.arange(total[-1], dtype=np.int32)], total[texts]
 
 
 def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -> DataFrame:
@@ -299,8 +306,8 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
                     count[lost] = [len(x) for x in found]
                     begin[lost] = len(ids) + np.cumsum(count[lost]) - count[lost]
                     own = np.concatenate([ids, *(np.array(x, np.int32) for x in found)])
-                total = np.concatenate([[0], np.cumsum(count)])
-                parts.append(own[np.repeat(begin - total[:-1], count) + np.arange(total[-1])])
+                total = _starts(count)
+                parts.append(own[np.repeat(begin - total[:-1], count) + np.arange(total[-1], dtype=np.int32)])
                 sizes.append(np.diff(total[np.searchsorted(starts, run.bounds)]))
                 joined, ends = _join(parts[-1], np.concatenate([[0], np.cumsum(sizes[-1])]), body, bounds_of)
                 same = len(joined) == len(run.data) and (ends == run.bounds).all() and (joined == run.data).all()
