@@ -71,7 +71,8 @@ def fit_impute_scale(train: DataFrame, cols: list[str]) -> ImputeScaleModel:
         k = row[f"k{i}"] or 0
         var = (row[f"v{i}"] or 0.0) * (k / n if n else 0.0)
         s = math.sqrt(var) if var and var > 0 else 0.0
-        means[c], scales[c] = m, (s if s > 0 else 1.0)
+        # merging partial variances leaves a rounding error on constant columns
+        means[c], scales[c] = m, (s if s > 1e-12 * max(1.0, abs(m)) else 1.0)
     return ImputeScaleModel(means, scales)
 
 

@@ -39,19 +39,28 @@ def scrimmage(plays: DataFrame) -> DataFrame:
     return plays.where(is_scrimmage())
 
 
-def play_flags(plays: DataFrame, no_wp=None) -> DataFrame:
+def lacks_wp(plays: DataFrame) -> Column:
+    """Whether no scrimmage play has a win probability, as a scalar subquery.
+
+    Copies do not change the answer, so raw plays serve as well as unique ones.
+    """
+    kept = plays.where(F.col("play_type").isin("pass", "run") & is_scrimmage())
+    return kept.select(F.count("wp") == 0).scalar()
+
+
+def play_flags(plays: DataFrame, no_wp: Column | bool | None = None) -> DataFrame:
     """Every play with the per-play indicators the team-week statistics need.
 
     ``kept`` marks scrimmage plays; the scrimmage indicators, and ``play_sec``
     (clock used since the game's previous kept play), are meaningful on kept
     plays.  ``plays`` must be unique and canonical.  When no scrimmage play
     has a win probability, game state falls back to the score differential;
-    that check is a scalar subquery evaluated once (or ``no_wp`` when a caller
-    working on a slice of the plays knows the answer for all of them).
+    ``no_wp`` answers that for all plays when
+    ``plays`` are a slice of them.
     """
     kept = is_scrimmage()
     if no_wp is None:
-        no_wp = plays.where(kept).select(F.count("wp") == 0).scalar()
+        no_wp = lacks_wp(plays)
     elif isinstance(no_wp, bool):
         no_wp = F.lit(no_wp)
     sd0 = F.coalesce(F.col("score_differential"), F.lit(0.0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import ratio, zero_if_null
@@ -12,24 +12,28 @@ QB_RATES = ["epa_per_db", "sack_rate", "int_rate", "ypa", "fd_rate"]
 QB_KEYS = ["season", "week", "team", "qb_id", "qb_name"]
 
 
-def dropbacks(plays: DataFrame) -> DataFrame:
+def lacks_dropbacks(plays: DataFrame) -> Column:
+    """Whether ``qb_dropback`` is empty in all plays, as a scalar subquery; copies do not matter."""
+    return plays.select(F.count("qb_dropback") == 0).scalar()
+
+
+def dropbacks(plays: DataFrame, no_db: Column | None = None) -> DataFrame:
     """Dropback plays: ``qb_dropback > 0``, or pass/sack when that column is empty.
 
-    Whether the column is empty across the whole input is one scalar
-    subquery, evaluated once.
+    ``no_db`` answers whether it is empty when ``plays`` are a slice of all plays.
     """
-    no_db = plays.select(F.count("qb_dropback") == 0).scalar()
+    no_db = lacks_dropbacks(plays) if no_db is None else no_db
     by_flag = zero_if_null("qb_dropback") > 0
     by_type = (F.col("play_type") == "pass") | (zero_if_null("sack") == 1)
     return plays.where(F.when(no_db, by_type).otherwise(by_flag))
 
 
-def qb_week_stats(plays: DataFrame) -> DataFrame:
+def qb_week_stats(plays: DataFrame, no_db: Column | None = None) -> DataFrame:
     """Per passer and team-week: dropbacks, attempts, sacks, picks, yards, rates.
 
     ``plays`` must be unique with canonical codes.
     """
-    db = dropbacks(plays).where(F.col("passer_player_id").isNotNull()
+    db = dropbacks(plays, no_db).where(F.col("passer_player_id").isNotNull()
                                 & F.col("posteam").isNotNull())
     pa = F.when(F.col("play_type") == "pass", 1).otherwise(0)
     agg = (db.groupBy("season", "week", F.col("posteam").alias("team"),

@@ -68,7 +68,7 @@ def join_home_away(spark: SparkSession, folder: str) -> DataFrame:
     lag = roll(T._form_panel(f), ["team"], ["season", "week"], ["pass_epa_pp"]).select(*TW, "pass_epa_pp_l8")
     inj = INJ.injury_counts(f.injuries, f.teams).select(*TW, "out_doubtful_total")
     rest = FM.rest_travel(f.games_reg, f.teams).select(*TW, "rest_days")
-    stats = QB.qb_week_stats(f.plays)
+    stats = f.passer_weeks
     qbc = QB.qb_changed(QB.qb_starter(stats)).select(*TW, "qb_changed")
     wins = FM.win_rates(S.games_to_teams(f.games_reg)).select(*TW, "win_pct_to_date")
     side = run.stage(merge_side_tables([lag, inj, rest, qbc, wins]), "side_tables")
@@ -83,7 +83,7 @@ def pass_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder, "pass_mismatch")
     f = run.feeds
     core = games_base(run).select("game_id", "season", "week", "home_team", "away_team")
-    flags = T.flags_with_clock(f)
+    flags = f.scrimmage
     off = TWK.team_week_stats(flags, "posteam")
     odj = TWK.offence_defence_join(off, TWK.team_week_stats(flags, "defteam"))
     home = roll(T.panel(off.select(*TW, "pass_epa_pp"), f.games_all), ["team"], ["season", "week"],
@@ -106,22 +106,28 @@ def rolled_team_weeks(run: Run) -> DataFrame:
     return roll(rows, ["team"], ["season", "week"], T.FORM_COLUMNS)
 
 
-def operand(side: str, name: str, cols: set[str]) -> F.Column:
-    """h./a. operand: the _l8 column when it exists, else the bare column."""
-    c = f"{side}_{name}_l8" if f"{side}_{name}_l8" in cols else f"{side}_{name}"
-    return F.col(c)
-
-
 def zero(c: F.Column) -> F.Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def matchup_columns(cols: set[str]) -> dict[str, F.Column]:
+MATCHUP_COLUMNS = [
+    "pass_mismatch", "rush_mismatch", "explosive_pass_mismatch", "explosive_run_mismatch",
+    "explosive_reliance_sum", "3d_pass_mismatch", "3d_run_mismatch", "momentum_mismatch_pass",
+    "momentum_mismatch_rush", "pressure_mismatch", "motion_mismatch", "tempo_mismatch",
+    "time_pos_eff_mismatch", "comeback_mismatch", "def_pressure_edge", "def_tempo_edge",
+    "volatility_sum", "turnover_luck_gap", "st_mismatch", "kicker_edge_4055"]
+
+
+def matchup_columns() -> dict[str, F.Column]:
+    """Differences and sums of both sides' means over eight team-weeks.
+
+    In the sums, and in the luck gap, a side without a value counts as 0.
+    """
     def h(n):
-        return operand("home", n, cols)
+        return F.col(f"home_{n}_l8")
 
     def a(n):
-        return operand("away", n, cols)
+        return F.col(f"away_{n}_l8")
     return {
         "pass_mismatch": h("pass_epa_pp") - a("def_pass_epa_pp"),
         "rush_mismatch": h("rush_epa_pp") - a("def_rush_epa_pp"),
@@ -139,8 +145,8 @@ def matchup_columns(cols: set[str]) -> dict[str, F.Column]:
         "comeback_mismatch": h("trailing_sr") - a("trailing_sr"),
         "def_pressure_edge": h("def_pressure_rate") - a("pressure_rate_allowed"),
         "def_tempo_edge": h("def_tempo_vs_avg_allowed") - a("tempo_vs_avg"),
-        "volatility_sum": zero(h("epa_sd") + a("epa_sd")),
-        "turnover_luck_gap": zero(h("fum_luck") - a("fum_luck")),
+        "volatility_sum": zero(h("epa_sd")) + zero(a("epa_sd")),
+        "turnover_luck_gap": zero(h("fum_luck")) - zero(a("fum_luck")),
         "st_mismatch": h("st_epa_mean") - a("def_st_epa_mean"),
         "kicker_edge_4055": h("k_fg4055_rate_shr") - a("k_fg4055_rate_shr"),
     }
@@ -176,7 +182,7 @@ def matchup_features(spark: SparkSession, folder: str) -> DataFrame:
     core = games_base(run).select("game_id", "season", "week", "home_team", "away_team")
     feats = run.stage(T.team_week_features_frame(run, model_inputs=True), "team_week_model_inputs")
     out = join_sides(core, feats)
-    return out.select("game_id", *[e.alias(k) for k, e in matchup_columns(set(out.columns)).items()])
+    return out.select("game_id", *[e.alias(k) for k, e in matchup_columns().items()])
 
 
 # ---------------------------------------------------------------- identities
@@ -206,7 +212,7 @@ def backfill_frame(games_reg: DataFrame) -> DataFrame:
 
 def backfilled_ids(run: Run) -> DataFrame:
     base = games_base(run)
-    vocab = run.stage(V.build_vocab(base), "vocab")
+    vocab = run.stage(lambda: V.build_vocab(base), "vocab")
     filled = backfill_frame(run.feeds.games_reg)
     games = base.select("game_id").join(filled, "game_id", "left")
     ids = {k: v for k, v in V.ID_COLUMNS.items() if "qb" in k or "coach" in k}

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators import plays as P
+from gridcast.operators import quarterback as QB
 from gridcast.operators import schedule as S
 from gridcast.sources import tables
 
@@ -47,6 +48,32 @@ class Feeds:
         """Unique plays with canonical team codes."""
         return P.clean_plays(self.plays_raw, self.teams)
 
+    def plays_where(self, condition: Column) -> DataFrame:
+        """Unique, canonical plays that meet a condition.
+
+        Repeated deliveries are identical copies, so the filter runs in the reader, before the
+        shuffle that removes copies.
+        """
+        return P.clean_plays(self.plays_raw.where(condition), self.teams)
+
+    @cached_property
+    def scrimmage(self) -> DataFrame:
+        """Scrimmage plays with their indicators and play clock."""
+        plays = self.plays_where(F.col("play_type").isin("pass", "run") & P.is_scrimmage())
+        return P.play_flags(plays, P.lacks_wp(self.plays_raw))
+
+    @cached_property
+    def scrimmage_and_kicks(self) -> DataFrame:
+        """Scrimmage and kicking plays with their indicators; ``kept`` marks the former."""
+        plays = self.plays_where(F.col("play_type").isin("pass", "run", *P.SPECIAL_TEAMS_TYPES))
+        return P.play_flags(plays, P.lacks_wp(self.plays_raw))
+
+    @cached_property
+    def passer_weeks(self) -> DataFrame:
+        """Weekly statistics of every passer."""
+        passed = F.col("passer_player_id").isNotNull() & F.col("posteam").isNotNull()
+        return QB.qb_week_stats(self.plays_where(passed), QB.lacks_dropbacks(self.plays_raw))
+
     @cached_property
     def games_all(self) -> DataFrame:
         """Latest schedule version of every game, canonical codes, all game types."""

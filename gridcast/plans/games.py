@@ -135,7 +135,7 @@ def build_games_core(run: Run, check: bool = True,
     if run.folder is not None:
         require_columns(spark, table_path(run.folder, "schedules"), SCHEDULE_REQUIRED)
     base = games_base(run, final)
-    vocab = run.stage(V.build_vocab(base), "vocab")
+    vocab = run.stage(lambda: V.build_vocab(base), "vocab")
     core = run.stage(V.encode_ids(base, vocab).select(*GAMES_CORE_COLUMNS), "games_core")
     if check:
         check_games_core(core)
@@ -175,7 +175,7 @@ def encode_ids(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder, "encode_ids")
     base = games_base(run)
     lo, hi = SPLITS["train"]
-    vocab = run.stage(V.build_vocab(base.where(F.col("season").between(lo, hi))), "vocab_train")
+    vocab = run.stage(lambda: V.build_vocab(base.where(F.col("season").between(lo, hi))), "vocab_train")
     return V.encode_ids(base, vocab).select("game_id", *V.ID_COLUMNS)
 
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.plans.run import Run
+from gridcast.session import output_dir
 from gridcast.sources import ingest as I
 from gridcast.sources.tables import table_path
 
 
 def ingest_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean play table partitioned by season; orphan plays quarantined."""
-    run = Run(spark, folder, "ingest_plays")
-    f = run.feeds
-    return I.ingest_plays_to(spark, table_path(folder, "plays"), f.schedules, f.teams, run.dir)
+    """Clean play table partitioned by season; orphan plays quarantined.
+
+    Each feed folder lands in a stable place of its own, so a second run replaces its seasons.
+    """
+    f = Run(spark, folder, "ingest_plays").feeds
+    feed = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return I.ingest_plays_to(spark, table_path(folder, "plays"), f.schedules, f.teams,
+                             output_dir(spark, "landed", feed))
 
 
 def ingest_schedules(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,14 @@ weekly picks and overlays, holdout evaluation and walk-forward backtests."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridcast.functions.numeric import clamp
 from gridcast.functions.probability import moneyline_prob, sigmoid
@@ -20,7 +21,6 @@ from gridcast.operators import modeling as ML
 from gridcast.operators import quarterback as QB
 from gridcast.operators import schedule as S
 from gridcast.operators import vocab as V
-from gridcast.operators import form as FM
 from gridcast.operators.form import rest_travel
 from gridcast.operators.panel import keep_last_by, lagged_form
 from gridcast.plans import features as FT
@@ -34,7 +34,9 @@ LABELS = ["y_home", "home_score", "away_score", "margin", "total_points"]
 ID_COLS = list(V.ID_COLUMNS)
 RIDGE_ALPHA = 10.0
 PROB_LO, PROB_HI = 0.02, 0.98
-REG_GRID = [0.1, 0.3, 1.0]  # L2 strengths tried for the win classifier
+REG_GRID = [0.01, 0.1, 1.0]  # L2 strengths tried for the win classifier
+RELEVANCE_POWER = 3  # chosen on the validation season
+LEAST_WEIGHT = 0.01  # lighter inputs count as none; their penalty would leave them no effect
 SMALL_FOLD_GAMES = 64   # weekly folds with fewer earlier games keep a fixed temperature
 SMALL_FOLD_TEMPERATURE = 1.55
 
@@ -43,13 +45,13 @@ CONTEXT_FEATURES = (["rest_diff", "is_div", "is_prime", "temp", "wind"]
                     + [f"surface_{c}" for c in S.SURFACE_CATEGORIES]
                     + ["precip", "snow", "altitude_flag", "tz_travel_away", "east_travel_away",
                        "west_travel_away"])
-# Model inputs, chosen on the validation season: with a few hundred training games the
-# wide play-statistic, rest and injury blocks only add variance, while win rates and
-# travel carry the signal.  The full pre-game feature table stays available in game_rows.
-GAME_FEATURES = ["rest_diff", "is_div", "is_prime", "tz_travel_away", "east_travel_away",
-                 "west_travel_away"]
-SIDE_FEATURES = ["win_pct_to_date", "win_pct_l4", "win_pct_l8", "win_pct_trend"]
-
+MATCHUP_FEATURES = FT.MATCHUP_COLUMNS + ["upset_propensity"]
+REST_FEATURES = ["rest_days", "short_week", "bye_prev", "tz_travel", "is_road"]
+INJURY_FEATURES = [f"out_doubtful_{u.lower()}" for u in INJ.UNITS] + ["out_doubtful_total"]
+WIN_FEATURES = ["win_pct_to_date", "win_pct_l4", "win_pct_l8", "win_pct_trend"]
+GAME_FEATURES = CONTEXT_FEATURES + MATCHUP_FEATURES
+SIDE_FEATURES = ([f"{c}_{s}" for c in T_.FORM_COLUMNS for s in ("l4", "l8", "trend")] + WIN_FEATURES
+                 + REST_FEATURES + INJURY_FEATURES + QB.QB_FORM_COLUMNS + ["qb_changed"])
 
 
 # ---------------------------------------------------------------- game rows
@@ -100,10 +102,9 @@ def game_rows_frame(run: Run) -> DataFrame:
     games = core.drop("home_qb_idx", "away_qb_idx", "home_coach_idx", "away_coach_idx")
     games = games.join(ids, "game_id", "left").join(lines, "game_id", "left").join(ctx, "game_id", "left")
     rows = FT.join_sides(games, side)
-    qb = listed_qb_form(QB.qb_week_stats(f.plays), games)
+    qb = listed_qb_form(f.passer_weeks, games)
     rows = FT.join_sides(rows, qb)
-    cols = set(rows.columns)
-    rows = rows.select("*", *[e.alias(k) for k, e in FT.matchup_columns(cols).items()
+    rows = rows.select("*", *[e.alias(k) for k, e in FT.matchup_columns().items()
                               if k not in ("volatility_sum", "turnover_luck_gap")],
                        *[e.alias(k) for k, e in FT.upset_columns().items()
                          if k not in ("momentum_mismatch_pass", "momentum_mismatch_rush",
@@ -112,25 +113,7 @@ def game_rows_frame(run: Run) -> DataFrame:
 
 
 def game_rows_table(run: Run) -> DataFrame:
-    return run.stage(game_rows_frame(run), "game_rows")
-
-
-def model_rows_table(run: Run) -> DataFrame:
-    """The game table restricted to what the models read (labels, ids, travel, win rates).
-
-    Built from the same operators as ``game_rows`` (identical values), without the
-    play-statistic features no model uses.
-    """
-    f = run.feeds
-    core, _ = build_games_core(run)
-    ids = FT.backfilled_ids(run)
-    ctx = S.travel_flags(f.games_reg, f.teams).select(
-        "game_id", "tz_travel_away", "east_travel_away", "west_travel_away")
-    wins = FM.win_rates(S.games_to_teams(f.games_reg))
-    games = (core.drop("home_qb_idx", "away_qb_idx", "home_coach_idx", "away_coach_idx")
-                 .join(ids, "game_id", "left").join(ctx, "game_id", "left"))
-    rows = FT.join_sides(games, wins).withColumn("split", split_of())
-    return run.stage(rows, "model_rows")
+    return run.stage(lambda: game_rows_frame(run), "game_rows")
 
 
 def game_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,27 +121,19 @@ def game_rows(spark: SparkSession, folder: str) -> DataFrame:
     return game_rows_table(Run(spark, folder, "game_rows"))
 
 
-def side_features(rows: DataFrame, side: str) -> list[str]:
-    present = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.NumericType)}
-    return [f"{side}_{c}" for c in SIDE_FEATURES if f"{side}_{c}" in present]
-
-
-def feature_lists(rows: DataFrame) -> dict[str, list[str]]:
+def feature_lists() -> dict[str, list[str]]:
     """GAME (context and matchups) and each side's pre-game block, in a fixed order.
 
     Outcomes, predictions, market lines and ids never enter a block.
     """
-    present = set(rows.columns)
-    return {"game": [c for c in GAME_FEATURES if c in present],
-            "home": side_features(rows, "home"),
-            "away": side_features(rows, "away")}
+    return {"game": GAME_FEATURES, **{side: [f"{side}_{c}" for c in SIDE_FEATURES] for side in ("home", "away")}}
 
 
 def feature_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Per game, the GAME, HOME and AWAY feature blocks as arrays in a fixed order."""
     run = Run(spark, folder, "feature_blocks")
     rows = game_rows_table(run)
-    blocks = feature_lists(rows)
+    blocks = feature_lists()
     spark.createDataFrame([(b, i, c) for b, cols in blocks.items() for i, c in enumerate(cols)],
                           "block string, position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{run.dir}/feature_names")
@@ -168,9 +143,34 @@ def feature_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fits
 
-def scaled_rows(rows: DataFrame, train_mask, cols: list[str]) -> tuple[DataFrame, ML.ImputeScaleModel]:
-    model = ML.fit_impute_scale(rows.where(train_mask), cols)
-    return model.transform(rows), model
+@dataclass(frozen=True)
+class ModelInputs:
+    """Imputed and scaled model inputs, each weighted by its relevance on the training rows.
+
+    Hundreds of inputs face a few hundred games. The weight, a power of an input's correlation with
+    the target, lets the penalty of the models press weak inputs far harder than strong ones.
+    """
+
+    scaler: ML.ImputeScaleModel
+    weights: dict[str, float]
+
+    @classmethod
+    def fit(cls, train: DataFrame, cols: list[str], target: str) -> ModelInputs:
+        scaler = ML.fit_impute_scale(train, cols)
+        row = scaler.transform(train).agg(*[F.covar_pop(F.col(c).cast("double"), F.col(target)).alias(c) for c in cols]).first()
+        found = {c: abs(row[c] or 0.0) for c in cols}  # inputs have one scale, so this ranks correlations
+        top = max(found.values(), default=0.0) or 1.0
+        weights = {c: (value / top) ** RELEVANCE_POWER for c, value in found.items()}
+        return cls(scaler, {c: weight if weight >= LEAST_WEIGHT else 0.0 for c, weight in weights.items()})
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        out = self.scaler.transform(rows)
+        return out.select(*[(F.col(c) * self.weights[c]).alias(c) if c in self.weights else F.col(c) for c in out.columns])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.scaler.save(spark, f"{path}/scaler")
+        spark.createDataFrame(list(self.weights.items()), "feature string, weight double") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/relevance")
 
 
 def id_pipeline(cols: list[str], reg: float) -> Pipeline:
@@ -189,38 +189,44 @@ def with_logit(model: PipelineModel, df: DataFrame) -> DataFrame:
         "features", "rawPrediction", "probability", "prediction", *[f"{c}_oh" for c in ID_COLS])
 
 
-def fit_classifier(rows: DataFrame, train_mask, valid_mask, cols: list[str]):
-    """Fit the L2 grid on training rows; keep the model with the best validation log loss."""
+def fit_classifier(rows: DataFrame, train_mask, valid_mask, cols: list[str]) -> tuple[PipelineModel, float, float, float]:
+    """Fit the L2 grid on training rows; return the best (model, temperature, strength, log loss).
+
+    Each fit is judged by its validation log loss after its own temperature.
+    """
     train = rows.where(train_mask & F.col("y_home").isNotNull())
     valid = rows.where(valid_mask & F.col("y_home").isNotNull())
     best = None
     for reg in REG_GRID:
         model = id_pipeline(cols, reg).fit(train)
-        loss = ML.mean_log_loss(with_logit(model, valid), "y_home", F.col("logit"), eps=1e-7)
-        if best is None or (loss is not None and loss < best[1]):
-            best = (model, loss if loss is not None else float("inf"), reg)
+        fit = ML.fit_temperature(with_logit(model, valid), "logit", "y_home")
+        loss = fit["log_loss"] if fit["temperature"] else float("inf")
+        if best is None or loss < best[3]:
+            best = (model, fit["temperature"] or 1.0, reg, loss)
     return best
 
 
 def win_model(run: Run) -> tuple[DataFrame, dict]:
-    """Trained classifier's log-odds and calibrated probability for every game."""
+    """Trained classifier's log-odds and calibrated probability for every game; fitted once a run."""
+    return run.once("win_model", lambda: train_win_model(run))
+
+
+def train_win_model(run: Run) -> tuple[DataFrame, dict]:
     spark = run.spark
-    rows = model_rows_table(run)
-    blocks = feature_lists(rows)
+    rows = game_rows_table(run)
+    blocks = feature_lists()
     cols = blocks["game"] + blocks["home"] + blocks["away"]
     lo, hi = SPLITS["train"]
     train_mask = F.col("season").between(lo, hi)
     valid_mask = F.col("season") == SPLITS["validate"][0]
-    scaled, scaler = scaled_rows(rows, train_mask & F.col("y_home").isNotNull(), cols)
-    scaled = run.stage(scaled.select("game_id", "season", "week", "split", "y_home", *ID_COLS, *cols),
+    inputs = ModelInputs.fit(rows.where(train_mask & F.col("y_home").isNotNull()), cols, "y_home")
+    scaled = run.stage(inputs.transform(rows).select("game_id", "season", "week", "split", "y_home", *ID_COLS, *cols),
                        "scaled_rows")
-    model, loss, reg = fit_classifier(scaled, train_mask, valid_mask, cols)
+    model, t, reg, loss = fit_classifier(scaled, train_mask, valid_mask, cols)
     scored = with_logit(model, scaled).select("game_id", "season", "week", "split", "y_home", "logit")
-    temp = ML.fit_temperature(scored.where(valid_mask), "logit", "y_home")
-    t = temp["temperature"] or 1.0
     scored = scored.withColumn("p_home_model", clamp(sigmoid(F.col("logit") / t), PROB_LO, PROB_HI))
     model.write().overwrite().save(f"{run.dir}/win_model")
-    scaler.save(spark, f"{run.dir}/win_scaler")
+    inputs.save(spark, f"{run.dir}/win_inputs")
     spark.createDataFrame([(float(t), float(reg), loss)], "temperature double, reg double, valid_log_loss double") \
         .coalesce(1).write.mode("overwrite").json(f"{run.dir}/win_calibration")
     return run.stage(scored, "win_scores"), {"temperature": t, "reg": reg}
@@ -238,26 +244,26 @@ def train_win_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def score_model(run: Run) -> DataFrame:
     """Ridge projections of home and away points for every game."""
     spark = run.spark
-    rows = model_rows_table(run)
-    blocks = feature_lists(rows)
+    rows = game_rows_table(run)
+    blocks = feature_lists()
     cols = blocks["game"] + blocks["home"] + blocks["away"]
     lo, hi = SPLITS["train"]
     train_mask = F.col("season").between(lo, hi) & F.col("y_home").isNotNull()
-    scaled, scaler = scaled_rows(rows, train_mask, cols)
-    scaled = run.stage(scaled.select("game_id", "season", "week", "split", "y_home", "home_score",
-                                     "away_score", *cols), "score_rows")
-    train = scaled.where(train_mask)
-    out = scaled
+    out = rows.select("game_id", "season", "week", "split", "y_home", "home_score", "away_score")
     for side in ("home", "away"):
+        inputs = ModelInputs.fit(rows.where(train_mask), cols, f"{side}_score")
+        scaled = run.stage(inputs.transform(rows).select("game_id", "season", "y_home", f"{side}_score", *cols),
+                           f"score_rows_{side}")
+        train = scaled.where(train_mask)
         coefs, b = ML.fit_ridge(train, cols, f"{side}_score", RIDGE_ALPHA)
         mean = train.agg(F.avg(f"{side}_score")).first()[0] or 0.0
         pred = ML.linear_expr(cols, coefs, b)
         pred = F.when(E.finite(pred), pred).otherwise(F.lit(mean))
-        out = out.withColumn(f"pred_{side}_score", pred)
+        out = out.join(scaled.select("game_id", pred.alias(f"pred_{side}_score")), "game_id")
         spark.createDataFrame([(c, float(w)) for c, w in zip(cols + ["(intercept)"], coefs + [b])],
                               "feature string, weight double") \
             .coalesce(1).write.mode("overwrite").parquet(f"{run.dir}/ridge_{side}")
-    scaler.save(spark, f"{run.dir}/score_scaler")
+        inputs.save(spark, f"{run.dir}/score_inputs_{side}")
     out = out.withColumn("pred_margin", F.col("pred_home_score") - F.col("pred_away_score")) \
              .withColumn("pred_total", F.col("pred_home_score") + F.col("pred_away_score"))
     return run.stage(out.select("game_id", "season", "week", "split", "y_home", "home_score",
@@ -410,18 +416,18 @@ def fold_metrics(scored: DataFrame) -> dict:
             "accuracy": m["accuracy"] if m else None, "auc": a["auc"] if a else None}
 
 
-def fit_fold(rows: DataFrame, cols: list[str], train_mask, reg: float = 0.1) -> PipelineModel | None:
+def fit_fold(rows: DataFrame, cols: list[str], train_mask, reg: float = 0.1) -> tuple[ModelInputs, PipelineModel] | None:
     train = rows.where(train_mask & F.col("y_home").isNotNull())
     pos, neg = ML.class_counts(train, "y_home")
     if pos == 0 or neg == 0:
         return None
-    scaler = ML.fit_impute_scale(train, cols)
-    return scaler, id_pipeline(cols, reg).fit(scaler.transform(train))
+    inputs = ModelInputs.fit(train, cols, "y_home")
+    return inputs, id_pipeline(cols, reg).fit(inputs.transform(train))
 
 
 def score_fold(fitted, rows: DataFrame) -> DataFrame:
-    scaler, model = fitted
-    return with_logit(model, scaler.transform(rows))
+    inputs, model = fitted
+    return with_logit(model, inputs.transform(rows))
 
 
 SUMMARY_SCHEMA_SEASONS = ("season int, n_train bigint, n_test bigint, log_loss double, brier double, "
@@ -441,21 +447,28 @@ def summarise(spark: SparkSession, rows: list[dict], key: str, schema: str) -> D
 
 
 def backtest_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Per season: model on seasons before the previous one, temperature on the previous one."""
+    """Per season: model on seasons before the previous one, temperature on the previous one.
+
+    The second season has one season before it, a fifth of which then serves the temperature.
+    """
     run = Run(spark, folder, "backtest_seasons")
-    rows = model_rows_table(run)  # persisted once, read by every fold
-    cols = sum(feature_lists(rows).values(), [])
+    rows = game_rows_table(run)  # persisted once, read by every fold
+    cols = sum(feature_lists().values(), [])
     labelled = rows.where(F.col("y_home").isNotNull())
     seasons = [r[0] for r in labelled.select("season").distinct().orderBy("season").collect()]
     out = []
     for s in seasons:
         if s < 2019 or s > 2025:
             continue
-        fitted = fit_fold(rows, cols, F.col("season") < s - 1)
+        earlier = labelled.where(F.col("season") < s).withColumn("in_holdout", F.col("season") == s - 1)
+        if s - 1 == seasons[0]:
+            earlier = run.stage(ML.stratified_holdout(earlier.drop("in_holdout"), "y_home", "game_id", 0.2, seed=42),
+                                f"fold_season_{s}")
+        fitted = fit_fold(earlier, cols, ~F.col("in_holdout"))
         test = labelled.where(F.col("season") == s)
         if fitted is None:
             continue
-        calib = score_fold(fitted, labelled.where(F.col("season") == s - 1))
+        calib = score_fold(fitted, earlier.where("in_holdout"))
         t = ML.fit_temperature(calib, "logit", "y_home")["temperature"] or 1.0
         scored = score_fold(fitted, test).withColumn("p", clamp(sigmoid(F.col("logit") / t), PROB_LO, PROB_HI))
         met = fold_metrics(scored)
@@ -467,8 +480,8 @@ def backtest_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_weeks(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
     """Per test-season week: fresh fit on 80% of earlier games, bounded temperature on the rest."""
     run = Run(spark, folder, "backtest_weeks")
-    rows = model_rows_table(run)
-    cols = sum(feature_lists(rows).values(), [])
+    rows = game_rows_table(run)
+    cols = sum(feature_lists().values(), [])
     labelled = rows.where(F.col("y_home").isNotNull())
     weeks = [r[0] for r in labelled.where(F.col("season") == season).select("week").distinct()
              .orderBy("week").collect()]

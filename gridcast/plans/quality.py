@@ -118,18 +118,18 @@ def check_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_passers(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ passer counts per league and season (2% relative deviation)."""
+    """HyperLogLog++ passer counts per league and season (1% relative deviation)."""
     plays = Run(spark, folder, "approx_distinct_passers").feeds.plays_raw
     return (plays.where(F.col("passer_player_id").isNotNull())
                  .groupBy("league", "season")
-                 .agg(F.approx_count_distinct("passer_player_id", rsd=0.02).alias("n_passers_approx"),
+                 .agg(F.approx_count_distinct("passer_player_id", rsd=0.01).alias("n_passers_approx"),
                       F.count(F.lit(1)).alias("n_plays")))
 
 
 def approx_epa_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Greenwald-Khanna EPA percentiles per team-season (rank error well under 1%)."""
     f = Run(spark, folder, "approx_epa_quantiles").feeds
-    flags = P.scrimmage_flags(f.plays).where(F.col("epa").isNotNull() & F.col("posteam").isNotNull())
+    flags = f.scrimmage.where(F.col("epa").isNotNull() & F.col("posteam").isNotNull())
     q = F.percentile_approx("epa", [0.1, 0.5, 0.9], 10000)
     return (flags.groupBy("season", F.col("posteam").alias("team"))
                  .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,7 @@ class Run:
         self.job = job
         self._dir: str | None = None
         self._staged: dict[str, DataFrame] = {}
+        self._results: dict[str, Any] = {}
 
     @property
     def dir(self) -> str:
@@ -33,17 +36,25 @@ class Run:
             self._dir = run_dir(self.spark, self.job)
         return self._dir
 
-    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def stage(self, df: DataFrame | Callable[[], DataFrame], name: str,
+              partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a table of this run and continue from the written files.
 
-        A name is written once per run; later requests reuse the written table.
+        A name is written once per run; later requests reuse the written table.  Pass a
+        function when building the frame itself starts jobs: it is called only when needed.
         """
         if name not in self._staged:
             start = time.time()
-            self._staged[name] = materialize(df, f"{self.dir}/{name}", partition_by)
+            self._staged[name] = materialize(df() if callable(df) else df, f"{self.dir}/{name}", partition_by)
             log.info("staged %s/%s in %.1fs", self.job, name, time.time() - start)
         return self._staged[name]
 
+    def once(self, name: str, build: Callable[[], Any]) -> Any:
+        """The result of ``build``, computed once per run (a fitted model, for instance)."""
+        if name not in self._results:
+            self._results[name] = build()
+        return self._results[name]
+
 
 def require_columns(spark: SparkSession, path: str, required: list[str]) -> None:
     """Fail when the stored table lacks a required column (reads metadata only)."""

@@ -44,18 +44,8 @@ FORM_COLUMNS = OFFENCE_FORM + DEFENCE_FORM
 
 # ---------------------------------------------------------------- building blocks
 
-def flags_with_clock(f: Feeds) -> DataFrame:
-    """Every unique, canonical play with its indicators; ``kept`` marks scrimmage plays."""
-    return P.play_flags(f.plays)
-
-
-def side_stats(flags: DataFrame, team_col: str) -> DataFrame:
-    """team_week_stats plus EPA deviations for one side (posteam or defteam)."""
-    return TWK.team_week_stats(flags, team_col).join(TWK.epa_volatility(flags, team_col), TW, "left")
-
-
-def offence_defence(flags: DataFrame) -> DataFrame:
-    return TWK.offence_defence_join(side_stats(flags, "posteam"), side_stats(flags, "defteam"))
+def field_goals(f: Feeds) -> DataFrame:
+    return f.plays_where(F.col("play_type") == "field_goal")
 
 
 def schedule_keys(games: DataFrame) -> DataFrame:
@@ -71,8 +61,7 @@ def panel(stats: DataFrame, games: DataFrame) -> DataFrame:
     Upcoming games thereby get rows, and their form comes from the last played
     weeks rather than from imputed means.
     """
-    keys = stats.select(*TW).unionByName(schedule_keys(games)).distinct()
-    return keys.join(stats, TW, "left")
+    return schedule_keys(games).join(stats, TW, "full")
 
 
 def early_fill(df: DataFrame, teams: DataFrame, stats: list[str], max_week: int = 3,
@@ -110,7 +99,7 @@ def team_week_table(run: Run, prior: str = "to_date") -> DataFrame:
     (``side_aggregates``); the staged result is small, two rows per team-week.
     """
     f = run.feeds
-    agg = run.stage(TWK.side_aggregates(flags_with_clock(f)), "side_aggregates")
+    agg = run.stage(TWK.side_aggregates(f.scrimmage_and_kicks), "side_aggregates")
     tw = TWK.team_week_all(agg)
     kick = tw.select(*TW, "k_fg4055_att", "k_fg4055_rate")
     tw = TWK.shrink_rates(tw.drop("k_fg4055_att", "k_fg4055_rate"), kick, f.teams,
@@ -144,12 +133,12 @@ def team_week_features_frame(run: Run, model_inputs: bool = False) -> DataFrame:
 
 def play_indicators(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "play_indicators").feeds
-    return P.scrimmage_flags(f.plays).select(*P.PLAY_INDICATOR_COLUMNS)
+    return f.scrimmage.select(*P.PLAY_INDICATOR_COLUMNS)
 
 
 def play_clock(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "play_clock").feeds
-    return P.scrimmage_flags(f.plays).select("game_id", "play_id", "play_sec")
+    return f.scrimmage.select("game_id", "play_id", "play_sec")
 
 
 def situational_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,30 +149,31 @@ def situational_flags(spark: SparkSession, folder: str) -> DataFrame:
 def team_week_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Offensive counters and rates per team-week, written as a table."""
     run = Run(spark, folder, "team_week_stats")
-    return run.stage(TWK.team_week_stats(flags_with_clock(run.feeds), "posteam"), "team_week_stats")
+    return run.stage(TWK.team_week_stats(run.feeds.scrimmage, "posteam"), "team_week_stats")
 
 
 def epa_volatility(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "epa_volatility").feeds
-    return TWK.epa_volatility(P.scrimmage_flags(f.plays), "posteam")
+    return TWK.epa_volatility(f.scrimmage, "posteam")
 
 
 def special_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return TWK.special_teams(Run(spark, folder, "special_teams").feeds.plays)
+    return TWK.special_teams(
+        Run(spark, folder, "special_teams").feeds.plays_where(F.col("play_type").isin(*P.SPECIAL_TEAMS_TYPES)))
 
 
 def kicker_range(spark: SparkSession, folder: str) -> DataFrame:
-    return TWK.kicker_range(Run(spark, folder, "kicker_range").feeds.plays)
+    return TWK.kicker_range(field_goals(Run(spark, folder, "kicker_range").feeds))
 
 
 def team_week_compact(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "team_week_compact").feeds
-    return TWK.team_week_compact(f.plays.where(F.col("season_type") == "REG"), "posteam")
+    return TWK.team_week_compact(f.plays_where(F.col("season_type") == "REG"), "posteam")
 
 
 def offence_defence_join(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "offence_defence_join").feeds
-    flags = flags_with_clock(f)
+    flags = f.scrimmage
     j = TWK.offence_defence_join(TWK.team_week_stats(flags, "posteam"),
                                  TWK.team_week_stats(flags, "defteam"))
     return j.select(*TW, "n_off_plays", "def_n_off_plays", "pass_epa_pp", "def_pass_epa_pp",
@@ -194,20 +184,20 @@ def offence_defence_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def shrink_rates(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "shrink_rates").feeds
-    stats = TWK.team_week_stats(flags_with_clock(f), "posteam")
-    return TWK.shrink_rates(stats, TWK.kicker_range(f.plays), f.teams)
+    stats = TWK.team_week_stats(f.scrimmage, "posteam")
+    return TWK.shrink_rates(stats, TWK.kicker_range(field_goals(f)), f.teams)
 
 
 def league_relative(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "league_relative").feeds
-    flags = flags_with_clock(f)
+    flags = f.scrimmage
     j = TWK.offence_defence_join(TWK.team_week_stats(flags, "posteam"),
                                  TWK.team_week_stats(flags, "defteam"))
     return TWK.league_relative(j, f.teams).select(*TW, "tempo_vs_avg", "def_tempo_vs_avg_allowed")
 
 
 def _form_panel(f: Feeds) -> DataFrame:
-    stats = TWK.team_week_stats(flags_with_clock(f), "posteam").select(*TW, *FORM_STATS)
+    stats = TWK.team_week_stats(f.scrimmage, "posteam").select(*TW, *FORM_STATS)
     return panel(stats, f.games_all)
 
 
@@ -250,7 +240,7 @@ def team_week_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_features_frame(f: Feeds) -> DataFrame:
-    reg = f.plays.where(F.col("season_type") == "REG")
+    reg = f.plays_where(F.col("season_type") == "REG")
     stats = TWK.COMPACT_STATS
     off = TWK.team_week_compact(reg, "posteam")
     dfn = TWK.team_week_compact(reg, "defteam")
@@ -282,33 +272,33 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def qb_week_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return QB.qb_week_stats(Run(spark, folder, "qb_week_stats").feeds.plays)
+    return Run(spark, folder, "qb_week_stats").feeds.passer_weeks
 
 
 def qb_starter(spark: SparkSession, folder: str) -> DataFrame:
-    return QB.qb_starter(QB.qb_week_stats(Run(spark, folder, "qb_starter").feeds.plays))
+    return QB.qb_starter(Run(spark, folder, "qb_starter").feeds.passer_weeks)
 
 
 def qb_form(spark: SparkSession, folder: str) -> DataFrame:
-    stats = QB.qb_week_stats(Run(spark, folder, "qb_form").feeds.plays)
+    stats = Run(spark, folder, "qb_form").feeds.passer_weeks
     return QB.qb_form(stats, QB.qb_starter(stats))
 
 
 def qb_changed(spark: SparkSession, folder: str) -> DataFrame:
-    stats = QB.qb_week_stats(Run(spark, folder, "qb_changed").feeds.plays)
+    stats = Run(spark, folder, "qb_changed").feeds.passer_weeks
     return QB.qb_changed(QB.qb_starter(stats))
 
 
 def qb_out(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "qb_out").feeds
-    starters = QB.qb_starter(QB.qb_week_stats(f.plays))
+    starters = QB.qb_starter(f.passer_weeks)
     return INJ.qb_out(starters, f.injuries, f.teams)
 
 
 def qb_tables(run: Run) -> DataFrame:
     """Starter, rolling form, change flag and injury counts per team-week."""
     f = run.feeds
-    stats = run.stage(QB.qb_week_stats(f.plays), "qb_week_stats")
+    stats = run.stage(f.passer_weeks, "qb_week_stats")
     starters = QB.qb_starter(stats)
     form = run.stage(QB.qb_form(stats, starters), "qb_form")
     flags = QB.qb_changed(starters).drop("qb_id").join(

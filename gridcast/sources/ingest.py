@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gridcast.functions.text import strip_lower, strip_upper
 from gridcast.operators.injuries import INJURY_CANDIDATES, conform_columns
 from gridcast.operators.schedule import keep_last
 from gridcast.operators.teams import canonicalize
 from gridcast.sources.schemas import PLAYS, SCHEDULE_REQUIRED
-from gridcast.sources.tables import nan_to_null, read_declared
+from gridcast.sources.tables import nan_to_null
 
 DATE_CANDIDATES = ["gameday", "game_date", "start_time"]
 
@@ -41,8 +42,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
        .partitionBy(*partition_by).format(fmt).save(path))
 
 
-def land_plays(raw: DataFrame, schedules: DataFrame, teams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean plays, orphan plays) from a raw delivery.
+def land_plays(raw: DataFrame, schedules: DataFrame, teams: DataFrame) -> DataFrame:
+    """Plays of a raw delivery, with ``status`` 'clean' or 'orphan'.
 
     The raw frame is conformed to the declared schema (absent columns become
     null), NaN becomes null, codes become canonical, repeats collapse to one
@@ -54,20 +55,24 @@ def land_plays(raw: DataFrame, schedules: DataFrame, teams: DataFrame) -> tuple[
         .alias(f.name) for f in PLAYS.fields])
     plays = canonicalize(nan_to_null(conformed).dropDuplicates(["game_id", "play_id"]),
                          ["posteam", "defteam"], teams)
-    games = schedules.select("game_id").distinct()
-    clean = plays.join(games, "game_id", "left_semi")
-    orphans = plays.join(games, "game_id", "left_anti")
-    return clean, orphans
+    games = schedules.select(F.col("game_id").alias("_known")).distinct()
+    return (plays.join(games, F.col("game_id") == F.col("_known"), "left")
+                 .withColumn("status", F.when(F.col("_known").isNull(), "orphan").otherwise("clean"))
+                 .drop("_known"))
 
 
 def ingest_plays_to(spark: SparkSession, plays_path: str, schedules: DataFrame, teams: DataFrame,
                     out_dir: str) -> DataFrame:
+    """Land plays under ``out_dir`` and return the seasons of this load.
+
+    One write deals clean and orphan plays to partitions of their own; loading a season again
+    replaces it.
+    """
     raw = spark.read.parquet(plays_path)
-    clean, orphans = land_plays(raw, schedules, teams)
-    write_partitions(orphans, f"{out_dir}/quarantine/plays", ["season"])
-    write_partitions(clean, f"{out_dir}/plays", ["season"])
-    landed = spark.read.parquet(f"{out_dir}/plays")
-    return landed.select(*[f.name for f in PLAYS.fields])
+    write_partitions(land_plays(raw, schedules, teams), f"{out_dir}/plays", ["status", "season"])
+    landed = spark.read.parquet(f"{out_dir}/plays").where(F.col("status") == "clean")
+    seasons = raw.select(F.col("season").cast("int").alias("season")).distinct()
+    return landed.join(F.broadcast(seasons), "season", "left_semi").select(*[f.name for f in PLAYS.fields])
 
 
 def require(df: DataFrame, required: list[str]) -> None:
@@ -97,9 +102,9 @@ def read_tolerant(spark: SparkSession, paths: list[str]) -> tuple[DataFrame | No
     for p in paths:
         try:
             df = spark.read.parquet(p)
-            _ = df.columns  # resolving the schema fails for unreadable input
+            df.count()  # reads the footer of every file, which a damaged one lacks
             frames.append(df)
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):
             skipped.append(p)
     if not frames:
         return None, skipped
@@ -118,6 +123,3 @@ def land_injuries(raw: DataFrame | None, teams: DataFrame, spark: SparkSession)
         strip_upper("position").alias("position"), strip_upper("status").alias("status"),
         F.col("report_date").cast("date").alias("report_date")).distinct()
 
-
-def schedules_from(spark: SparkSession, path: str) -> DataFrame:
-    return read_declared(spark, path, "schedules")

@@ -26,12 +26,14 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the ``<name>.parquet`` files of ``folder`` with the declared schema."""
-    reader: DataStreamReader = (spark.readStream.schema(DECLARED[name])
-                                .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the ``<name>*.parquet`` deliveries of ``folder`` with the declared schema.
+
+    A delivery is one Parquet file or, as Spark writes tables, a folder of part files.
+    """
+    reader: DataStreamReader = spark.readStream.schema(DECLARED[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return nan_to_null(reader.parquet(folder))
+    return nan_to_null(reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
 class ChangelogWriter:
