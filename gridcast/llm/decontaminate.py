@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.llm.words import plain_words
+from gridcast.llm.words import plain_words, small_batches
 
 WINDOW = 10
 # Words of test items that one automaton holds; a larger item set is scanned in several blocks.
@@ -179,6 +179,7 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     items without an id or words match nothing; an empty benchmark finds nothing. Existing columns
     with these three names are replaced.
     """
+    small_batches(docs.sparkSession)
     out = docs.drop("n_words", "spans", "items")
     spark = docs.sparkSession
     schema = T.StructType([*out.schema.fields, T.StructField("n_words", T.LongType()),

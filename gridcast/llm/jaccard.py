@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.links import components
-from gridcast.llm.words import byte_runs, mix, spaced_words
+from gridcast.llm.words import byte_runs, mix, small_batches, spaced_words
 from gridcast.session import cut_lineage
 
 # Shingles that one side of a comparison block holds.
@@ -182,6 +182,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
     empty set and stand alone; rows with a null doc_id link with nothing. Documents of equal sets
     are one class: only its first document is compared.
     """
+    small_batches(docs.sparkSession)
     tiles = Tiles(percent)
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.samples import even_sample
-from gridcast.llm.words import Run, byte_runs
+from gridcast.llm.words import Run, byte_runs, small_batches
 
 UNKNOWN = "und"
 HIDDEN = 8
@@ -177,6 +177,7 @@ def predict_languages(docs: DataFrame, names: list[str], weights: Weights) -> Da
     The whole text is read. A text that is null or has no letter gets `und` and a score of 0, as
     does every text if no language was learned. Existing columns of these names are replaced.
     """
+    small_batches(docs.sparkSession)
     source = docs.drop("lang_pred", "score")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields]
     known = np.array([*names, UNKNOWN], object)

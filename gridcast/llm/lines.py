@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import Run, byte_runs, mix, spaced_words
+from gridcast.llm.words import Run, byte_runs, mix, small_batches, spaced_words
 from gridcast.session import cut_lineage
 
 # Lines of fewer words recur for good reasons (headings, list marks) and are left alone. One word
@@ -76,6 +76,7 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     pa.FixedSizeListArray.from_arrays(pa.array(halves.ravel().view(np.int64)), 4).cast(pa.list_(pa.int64()))],
                     ["doc_id", "line", "id", "halves"])
 
+    small_batches(docs.sparkSession)
     return (docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary"))
             .mapInArrow(keys, "doc_id long, line int, id long, halves array<long>"))
 
