@@ -26,6 +26,8 @@ from gridcast.session import materialize, run_dir
 SEGMENT_BYTES = 48
 # Segments whose encodings are sent to every task (about 100 MB); rarer ones are joined instead.
 SHARED_SEGMENTS = 6_000_000
+# Partitions of the lattice for each one that the session gives to a shuffle.
+LATTICE_SPREAD = 4
 SPACE = "▁"
 
 _KIND = np.array([1 if c == 32 else 2 if 48 <= c <= 57 else 3 if chr(c).isalpha() or c > 127 else 4 if c > 32 else 5
@@ -117,7 +119,8 @@ def distinct_segments(docs: DataFrame) -> DataFrame:
     """Every distinct segment of the texts, as (hash, segment, n).
 
     `n` counts the tasks that met it, a measure of how common it is. A task remembers many of the
-    segments it has sent, so that it rarely sends one twice.
+    segments it has sent, so that it rarely sends one twice. The lattice turns each segment into
+    dozens of edges where it lies, so segments are dealt to more partitions than other tables.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(1 << 20, np.uint64)
@@ -137,7 +140,8 @@ def distinct_segments(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), body], ["hash", "segment"])
 
     found = docs.select(F.col("text").cast("binary")).mapInArrow(find, "hash long, segment string")
-    return found.groupBy("hash", "segment").agg(F.count("*").alias("n"))
+    parts = LATTICE_SPREAD * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.repartition(parts, "hash", "segment").groupBy("hash", "segment").agg(F.count("*").alias("n"))
 
 
 # A path step holds the start of its edge above these bits, and in them a piece id or, with the
