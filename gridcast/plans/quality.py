@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.operators import plays as P
 from gridcast.operators.schedule import keep_last
-from gridcast.operators.teams import canonicalize
+from gridcast.operators.teams import canonical_teams, canonicalize
 from gridcast.plans.run import Run
 from gridcast.sources.tables import table_path
 
@@ -87,33 +87,47 @@ def violations(f, teams: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [versions, repeated, orphan, unknown, no_plays, mismatch])
 
 
+def split_rows(f, found: DataFrame, codes: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each feed with ``status``: 'quarantine' for rows that break a contract, else 'clean'.
+
+    Of repeated plays one copy may stay clean, and of a game's schedule rows the latest version. A
+    game without plays or with other scores than its plays loses all its schedule rows.
+    ``codes`` tells which raw team codes are known.
+    """
+    unknown = codes.where(~F.col("known")).select("raw_code")
+
+    def games(*checks: str) -> DataFrame:
+        return found.where(F.col("check_name").isin(*checks)).select("entity")
+
+    def surplus(keys: list[str], order: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(order)) > 1
+
+    rules = {
+        "schedules": (f.schedules, surplus(["game_id"], F.col("updated_at").desc_nulls_last()),
+                      {"home_team": unknown, "away_team": unknown,
+                       "game_id": games("played_without_plays", "score_mismatch")}),
+        "plays": (f.plays_raw, surplus(["game_id", "play_id"], F.col("play_id")),
+                  {"posteam": unknown, "defteam": unknown, "game_id": games("orphan_play")}),
+        "injuries": (f.injuries, F.lit(False), {"team": unknown})}
+    out = {}
+    for name, (rows, bad, offenders) in rules.items():
+        rows = rows.withColumn("_bad", bad)
+        for column, values in offenders.items():
+            values = values.toDF("_value").distinct()
+            rows = (rows.join(values, F.col(column) == F.col("_value"), "left")
+                        .withColumn("_bad", F.col("_bad") | F.col("_value").isNotNull()).drop("_value"))
+        out[name] = rows.withColumn("status", F.when(F.col("_bad"), "quarantine").otherwise("clean")).drop("_bad")
+    return out
+
+
 def check_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the violations table and split offending feed rows into quarantine."""
+    """Write the violations table, and each feed with its offending rows in a partition apart."""
     run = Run(spark, folder, "check_contracts")
     f = run.feeds
     found = run.stage(violations(f, f.teams), "violations")
-    known = f.teams.select(F.col("team_abbr").alias("_k")).distinct()
-
-    def flag_unknown(df, cols):
-        canon = canonicalize(df.select("*", *[F.col(c).alias(f"_c_{c}") for c in cols]),
-                             [f"_c_{c}" for c in cols], f.teams)
-        bad = F.lit(False)
-        for c in cols:
-            k = known.select(F.col("_k").alias(f"_k_{c}"))
-            canon = canon.join(k, F.col(f"_c_{c}") == F.col(f"_k_{c}"), "left")
-            bad = bad | (F.col(f"_c_{c}").isNotNull() & F.col(f"_k_{c}").isNull())
-        return canon.withColumn("_bad", bad).drop(*[f"_c_{c}" for c in cols], *[f"_k_{c}" for c in cols])
-
-    games = f.schedules.select(F.col("game_id").alias("_g")).distinct()
-    plays = flag_unknown(f.plays_raw, ["posteam", "defteam"])
-    plays = (plays.join(games, F.col("game_id") == F.col("_g"), "left")
-                  .withColumn("_bad", F.col("_bad") | F.col("_g").isNull()).drop("_g"))
-    for name, df in (("plays", plays), ("schedules", flag_unknown(f.schedules, ["home_team", "away_team"])),
-                     ("injuries", flag_unknown(f.injuries, ["team"]))):
-        df = df.persist()
-        df.where(F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(f"{run.dir}/quarantine/{name}")
-        df.where(~F.col("_bad")).drop("_bad").write.mode("overwrite").parquet(f"{run.dir}/clean/{name}")
-        df.unpersist()
+    codes = run.stage(canonical_teams(f.schedules, f.plays_raw, f.injuries, f.teams), "team_codes")
+    for name, rows in split_rows(f, found, codes).items():
+        rows.write.partitionBy("status").parquet(f"{run.dir}/{name}")
     return found
 
 
