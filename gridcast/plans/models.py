@@ -365,7 +365,7 @@ def predict_week_picks(spark: SparkSession, folder: str) -> DataFrame:
     d = week_predictions(run)
     out = MJ.format_picks(d, "p_home_model", "pred_home_score", "pred_away_score")
     out = run.stage(out, "picks")
-    out.orderBy(F.col("confidence").desc(), "game_id").coalesce(1) \
+    out.orderBy(F.col("confidence").desc(), "game_id") \
        .write.mode("overwrite").option("header", True).csv(f"{run.dir}/picks_csv")
     return out.orderBy(F.col("confidence").desc(), "game_id")
 
@@ -383,7 +383,7 @@ def predict_week_overlays(spark: SparkSession, folder: str) -> DataFrame:
                    "pred_away_score", "pred_margin", "pred_total",
                    MJ.consistency(F.col("p_final"), F.col("pred_margin")).alias("consistency_flag"))
     out = run.stage(out, "overlays")
-    out.orderBy(F.abs(F.col("edge")).desc(), "game_id").coalesce(1) \
+    out.orderBy(F.abs(F.col("edge")).desc(), "game_id") \
        .write.mode("overwrite").option("header", True).csv(f"{run.dir}/overlays_csv")
     return out.orderBy(F.abs(F.col("edge")).desc(), "game_id")
 

@@ -10,13 +10,14 @@ def write_weekly_csv(df: DataFrame, path: str, order: list, season: str = "seaso
                      week: str = "week") -> DataFrame:
     """One CSV folder per (season, week), rows in ``order``; returns rows written per week.
 
-    Each week's rows go to one task and are sorted there (a week is small), and
-    the sort leads with the folder columns so the writer adds no sort of its
-    own.  Dynamic partition overwrite replaces only the weeks being written;
-    a week without rows gets no folder.
+    Rows are dealt by ranges of week and order, so a large week spans several
+    files whose names keep the order.  The sort leads with the folder columns,
+    so the writer adds no sort of its own.  Dynamic partition overwrite replaces
+    only the weeks being written; a week without rows gets no folder.  ``season`` and ``week`` must be real columns:
+    Spark drops constants from a sort, and the writer would then sort anew.
     """
     out = (df.withColumn("pick_season", F.col(season)).withColumn("pick_week", F.col(week))
-             .repartition("pick_season", "pick_week")
+             .repartitionByRange("pick_season", "pick_week", *order)
              .sortWithinPartitions("pick_season", "pick_week", *order))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", True).partitionBy("pick_season", "pick_week").csv(path))
