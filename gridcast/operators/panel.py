@@ -122,3 +122,18 @@ def ordinal(df: DataFrame, groups: list[str], order: list[str], out: str,
     """Position of each row within its group (``order`` must be unique per group)."""
     res = prefix_sum(df, groups, order, F.lit(1).cast("long"), "_ord", inclusive=True)
     return res.withColumn(out, (F.col("_ord") + (start - 1)).cast("int")).drop("_ord")
+
+
+def exact_percentiles(df: DataFrame, value: Column, shares: list[float]) -> tuple[int, list[float | None]]:
+    """Count of non-null values and their percentiles, interpolated between closest ranks.
+
+    Values are ranked over all partitions, so no task holds them all.
+    """
+    ranked = ordinal(df.select(value.cast("double").alias("_x")).where("_x is not null"), [], ["_x"], "_rank", start=0)
+    ranked = cut_lineage(ranked)
+    n = ranked.count()
+    places = [share * (n - 1) for share in shares]
+    at = {int(place) + step for place in places for step in (0, 1)}
+    found = dict(ranked.where(F.col("_rank").isin(*at)).select("_rank", "_x").collect()) if n else {}
+    return n, [found[int(p)] + (p - int(p)) * (found.get(int(p) + 1, found[int(p)]) - found[int(p)]) if n else None
+               for p in places]

@@ -16,6 +16,7 @@ from gridcast.functions.probability import (log_loss_term, logit, moneyline_prob
 from gridcast.operators import evaluate as E
 from gridcast.operators import market as M
 from gridcast.operators import modeling as ML
+from gridcast.operators.panel import exact_percentiles
 from gridcast.operators.schedule import market_probability as market_prob
 from gridcast.plans.games import games_base, split_of
 from gridcast.plans.run import Run
@@ -130,11 +131,8 @@ def market_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def probability_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder, "probability_summary")
     base = games_base(run)
-    p = market_prob(base).select("p_market").where(F.col("p_market").isNotNull())
-    q = F.percentile(F.col("p_market"), F.array(*[F.lit(x) for x in (0.01, 0.10, 0.50, 0.90, 0.99)]))
-    row = p.agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-    return row.select("n", *[F.col("q")[i].alias(name) for i, name in
-                             enumerate(["p01", "p10", "p50", "p90", "p99"])])
+    n, found = exact_percentiles(market_prob(base), F.col("p_market"), [0.01, 0.10, 0.50, 0.90, 0.99])
+    return spark.createDataFrame([(n, *found)], "n bigint, p01 double, p10 double, p50 double, p90 double, p99 double")
 
 
 # ---------------------------------------------------------------- calibration and blending
@@ -177,10 +175,8 @@ def platt_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def fit_caps(d: DataFrame, p_model: str, p_cal: str) -> tuple[float, float]:
     """99th percentile of |logit| on labelled validation rows, held in [2.5, 8]."""
     v = labelled_validate(d)
-    row = v.agg(F.percentile(F.abs(logit(F.col(p_model))), 0.99).alias("m"),
-                F.percentile(F.abs(logit(F.col(p_cal))), 0.99).alias("k")).first()
-    cap_m = min(max(row["m"], 2.5), 8.0) if row["m"] is not None else 4.0
-    cap_k = min(max(row["k"], 2.5), 8.0) if row["k"] is not None else 4.0
+    tops = [exact_percentiles(v, F.abs(logit(F.col(p))), [0.99])[1][0] for p in (p_model, p_cal)]
+    cap_m, cap_k = (4.0 if top is None else min(max(top, 2.5), 8.0) for top in tops)
     return cap_m, cap_k
 
 
