@@ -64,10 +64,11 @@ def encode_ids(games: DataFrame, vocab: DataFrame,
         F.struct(F.lit(slot).alias("_slot"), F.lit(v).alias("vocab"),
                  F.col(tok).cast("string").alias("token"))
         for slot, (v, tok) in columns.items()])))
-    found = (long.join(vocab.select("vocab", "token", "idx"), ["vocab", "token"], "left")
-                 .groupBy("game_id")
-                 .agg(*[F.max(F.when(F.col("_slot") == s, F.col("idx"))).alias(f"_id_{s}")
-                        for s in slots]))
+    # null tokens have no entry and would all meet in one partition
+    found = (long.where(F.col("token").isNotNull()).join(vocab.select("vocab", "token", "idx"), ["vocab", "token"], "left")
+             .groupBy("game_id")
+             .agg(*[F.max(F.when(F.col("_slot") == s, F.col("idx"))).alias(f"_id_{s}")
+                    for s in slots]))
     out = games.join(found, "game_id", "left")
     return out.select(*games.columns,
                       *[F.coalesce(F.col(f"_id_{s}"), F.lit(UNK_IDX)).cast("int").alias(s)
