@@ -2,7 +2,8 @@
 
 Near copies are found by deletion neighbourhoods: a line emits its words' hash and the hashes of
 what is left when any one word is taken out. Two lines within one word of each other share such a
-variant, so equal keys replace a comparison of all pairs.
+variant, so equal keys replace a comparison of all pairs. In scripts that put no spaces between
+words, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -14,21 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import Run, byte_runs, mix, small_batches, spaced_words
+from gridcast.llm.words import Run, byte_runs, character_counts, mix, small_batches, spaced_words
 from gridcast.session import cut_lineage
 
-# Lines of fewer words recur for good reasons (headings, list marks) and are left alone. One word
-# of five is also the most that a near copy may differ by.
+# One word of five is the most that a near copy may differ by; shorter lines must be equal.
 MIN_WORDS = 5
+# Lines of fewer characters, white space aside, recur for good reasons (brackets, list marks) and are left alone.
+MIN_CHARS = 5
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _split(run: Run) -> Run:
+    """The same bytes with bounds around every line."""
+    return Run(run.row, run.data, np.union1d(run.bounds, np.flatnonzero(run.data == 10) + 1))
+
+
 def _lines(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes of a run, the first word of each line (one more at the end), and each line's row."""
-    breaks = np.flatnonzero(run.data == 10) + 1
-    bounds = np.union1d(run.bounds, breaks)
-    words = spaced_words(Run(run.row, run.data, bounds))
-    return words.hashes, words.first, np.searchsorted(run.bounds, bounds[:-1], "right") - 1
+    split = _split(run)
+    words = spaced_words(split, split_unspaced=True)
+    return words.hashes, words.first, np.searchsorted(run.bounds, split.bounds[:-1], "right") - 1
 
 
 def _sums(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,18 +53,19 @@ def _numbers(run: Run, rows: np.ndarray) -> np.ndarray:
 _INVERSE = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
-def line_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Return (doc_id, line, id, halves) for every line of `min_words` words or more.
+def line_keys(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """Return (doc_id, line, id, halves) for every line of `min_words` words or `min_chars` characters.
 
     `id` is a hash of the words. Lines within one word of each other share one of the four
-    `halves`: the first or the last half, cut as for their own length and for one word less.
+    `halves`: the first or the last half, cut as for their own length and for one word less. Lines
+    of fewer than `min_words` words have no halves.
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in byte_runs(batch.column(1)):
                 hashes, first, rows = _lines(run)
                 size = np.diff(first)
-                kept = np.flatnonzero(size >= min_words)
+                kept = np.flatnonzero((size >= min_words) | (character_counts(_split(run)) >= min_chars))
                 total, powers = _sums(hashes)
                 backs = np.cumprod(np.full(len(hashes) + 1, _INVERSE))
                 start, stop = first[kept], first[kept + 1]
@@ -70,10 +77,12 @@ def line_keys(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 halves = np.stack([
                     part(start, start + own // 2, 2 * own), part(stop - (own - own // 2), stop, 2 * own + 1),
                     part(start, start + less // 2, 2 * less), part(stop - (less - less // 2), stop, 2 * less + 1)], axis=1)
+                long = own >= min_words
+                ends = np.concatenate([[0], np.cumsum(4 * long)])
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(run.row + rows[kept])), pa.array(_numbers(run, rows)[kept], pa.int32()),
                     pa.array(part(start, stop, own).view(np.int64)),
-                    pa.FixedSizeListArray.from_arrays(pa.array(halves.ravel().view(np.int64)), 4).cast(pa.list_(pa.int64()))],
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(halves[long].ravel().view(np.int64)))],
                     ["doc_id", "line", "id", "halves"])
 
     small_batches(docs.sparkSession)
@@ -120,16 +129,17 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", F.struct(*docs.columns).alias("row"))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Return (doc_id, line) for every line with an earlier line within one word.
 
-    Earlier means a smaller doc_id, then a smaller line number. Words are compared lower-cased and
+    Lines of fewer than `min_words` words repeat only their equals, and those that also have fewer
+    than `min_chars` characters besides white space repeat nothing. Earlier means a smaller doc_id, then a smaller line number. Words are compared lower-cased and
     without their white space. Lines that share a variant are verified to be one edit apart: they
     lack the word at the same place, or one of them is the variant itself. Every key is reduced to
     its earliest lines before the join, so a line that fills the corpus costs no pairs.
     """
     order = F.struct("doc_id", "line")
-    lines = cut_lineage(line_keys(docs, min_words))
+    lines = cut_lineage(line_keys(docs, min_words, min_chars))
     firsts = lines.groupBy("id").agg(F.min(order).alias("first"), F.first("halves").alias("halves"))
     copies = (lines.select("doc_id", "line", "id").join(firsts.select("id", "first"), "id")
               .where(order > F.col("first")).select("doc_id", "line"))
@@ -153,7 +163,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return copies.unionByName(edits).distinct()
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Return `docs` with only the first of all lines that are equal or one word apart.
 
     A document goes if nothing but white space is left of a text that had lines removed: it was
@@ -161,7 +171,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     they are. Rows with the same doc_id must be copies of each other. `n_chars`, where present, is
     counted anew for changed texts; other columns stay.
     """
-    gone = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
+    gone = repeated_lines(docs, min_words, min_chars).groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
 
     @F.pandas_udf("string")
     def keep(texts, gone):

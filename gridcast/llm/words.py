@@ -19,6 +19,13 @@ STEP_BYTES = 1 << 20
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # Everything but 0-9, a-z and bytes of non-ASCII characters separates words.
 _PLAIN = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in _LOWER)
+# The first two bytes of characters in scripts that put no spaces between words: Thai, Lao, Tibetan,
+# Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = np.zeros((256, 256), bool)
+for _lead, _low, _high in [(0xE0, 0xB8, 0xBF), (0xE1, 0x80, 0x82), (0xE1, 0x9E, 0x9F), (0xE2, 0xBA, 0xBF),
+                           (0xE3, 0x80, 0xBF), *((x, 0x80, 0xBF) for x in range(0xE4, 0xEA)),
+                           (0xEF, 0xA4, 0xAB), (0xEF, 0xBC, 0xBE), (0xF0, 0xA0, 0xB3)]:
+    _UNSPACED[_lead, _low : _high + 1] = True
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -90,8 +97,28 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def spaced_words(run: Run) -> Words:
-    """Hash the lower-cased words between ASCII white space."""
+def character_counts(run: Run) -> np.ndarray:
+    """The number of characters of each text that are not ASCII white space."""
+    total = np.zeros(len(run.data) + 1, np.int64)
+    np.cumsum(~_SPACE[run.data] & ((run.data & 0xC0) != 0x80), out=total[1:])
+    return np.diff(total[run.bounds])
+
+
+def _character_edges(data: np.ndarray) -> np.ndarray:
+    """Whether a character of a script without spaces begins or has just ended at each byte."""
+    heads = np.flatnonzero(_UNSPACED[data[:-1], data[1:]])
+    ends = heads + 3 + (data[heads] == 0xF0)
+    edges = np.zeros(len(data), bool)
+    edges[heads] = True
+    edges[ends[ends < len(data)]] = True
+    return edges
+
+
+def spaced_words(run: Run, split_unspaced: bool = False) -> Words:
+    """Hash the lower-cased words between ASCII white space.
+
+    With `split_unspaced`, every character of a script without spaces is a word of its own.
+    """
     data = np.frombuffer(_LOWER, np.uint8)[run.data]
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -99,6 +126,10 @@ def spaced_words(run: Run) -> Words:
     before, after = edge.copy(), edge.copy()
     before[1:] |= np.append(~inside, True)[:-1]
     after[:-1] |= ~inside
+    if split_unspaced and (data >= 0xE0).any():
+        edges = _character_edges(data)
+        before[:-1] |= edges
+        after[:-1] |= edges
     starts = np.flatnonzero(inside & before[:-1])
     ends = np.flatnonzero(inside & after[1:]) + 1 if len(data) else starts
     return Words(span_hashes(data, starts, ends), np.searchsorted(starts, run.bounds))

@@ -162,6 +162,13 @@ def test_repeated_lines_equal_all_pairs(spark):
         assert (left[d].text == kept and left[d].component == d) if d in left else not kept.strip()
 
 
+def test_repeated_lines_in_scripts_without_spaces_and_short_lines(spark):
+    texts = ["今天的天气很好我们去公园\nShare this page\n}\nวันนี้อากาศดีมาก", "今天的天气很好我们去公园\nfirst own line", "今天的天气真好我们去公园\n另一行没有重复的文字",
+             "share  this page\n}\nShare that page", "วันนี้อากาศดีมาก\n版权所有 保留一切权利 2020", "版权所有 保留一切权利 2021\n天气"]
+    found = {(r.doc_id, r.line) for r in lines.repeated_lines(frame(spark, texts)).collect()}
+    assert found == {(1, 0), (2, 0), (3, 0), (4, 0), (5, 0)}
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = frame(spark, ["a"]).limit(0)
     assert jaccard.similar_documents(empty).count() == 0
