@@ -244,12 +244,17 @@ def remove_benchmarks(docs: DataFrame, benchmark: DataFrame, min_span: int = WIN
                       max_share: float = 0.5, window: int = WINDOW) -> DataFrame:
     """Cut benchmark passages out of the texts and leave out documents that are mostly benchmark.
 
-    A covered span of `min_span` words or more is cut; a document goes if spans cover more than
-    `max_share` of its words. Other documents, null texts included, stay as they are. Returns the
+    A document goes if spans of any length cover more than `max_share` of its words. From the rest,
+    spans of `min_span` words or more are cut, and so are items shorter than `window`, which only
+    match as a whole. A single word is no passage: it counts as covered but is not cut. Other documents, null texts included, stay as they are. Returns the
     columns of `docs`, with `n_chars`, where present, counted anew for texts that changed.
     """
-    cuts = F.filter("spans", lambda x: x["stop"] - x["start"] >= min_span)
-    covered = F.aggregate("cuts", F.lit(0), lambda total, x: total + x["stop"] - x["start"])
+    def is_cut(span):
+        size = span["stop"] - span["start"]
+        return (size >= min_span) | ((size > 1) & (size < window))
+
+    cuts = F.filter("spans", is_cut)
+    covered = F.aggregate("spans", F.lit(0), lambda total, x: total + x["stop"] - x["start"])
     found = (benchmark_spans(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
              .withColumn("cuts", cuts).where(covered <= max_share * F.col("n_words")))
 

@@ -107,6 +107,15 @@ def test_remove_benchmarks_cuts_passages_and_keeps_the_rest(spark):
     assert decontaminate.remove_benchmarks(frame(spark, texts), empty).count() == len(texts)
 
 
+def test_remove_benchmarks_finds_items_shorter_than_the_window(spark):
+    item = "How deep is the northern lake?"
+    clean = "A plain text, with its own words and marks: nothing to find here at all. "
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    texts = [item, clean + item + " " + clean, "How deep is the northern sea, and who measured it?"]
+    found = {r.doc_id: r.text for r in decontaminate.remove_benchmarks(frame(spark, texts), benchmark).collect()}
+    assert found == {1: clean * 2, 2: texts[2]}
+
+
 def test_licenses_equal_phrase_search(spark):
     texts = made_up_texts(20) + [
         "Licensed under CC-BY 4.0. All Rights  Reserved. all rights\nreserved!", "GNU General Public License, version 3",
