@@ -241,7 +241,18 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
 
 
 def drop_similar(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Keep the first document of every group of similar ones, with its columns as they are."""
-    groups = similar_documents(docs, percent, width)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_later")).distinct()
-    return docs.join(later, docs["doc_id"] == later["_later"], "left_anti").select(*docs.columns)
+    """Keep the first document of every group of similar ones, with its columns as they are.
+
+    Rows that share both doc_id and text are deliveries of one document, and one of them stays. Rows
+    of one doc_id with different texts, and rows without a doc_id, are not reduced.
+    """
+    groups = similar_documents(docs, percent, width).where("doc_id is not null")
+    marked = cut_lineage(groups.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.min("component_id").alias("_first"), F.count("*").alias("_n")).where("_id != _first or _n > 1"))
+    same = F.col("doc_id") == F.col("_id")
+    kept = docs.join(marked.where("_id != _first"), same, "left_anti")
+    repeated = marked.where("_id = _first")
+    if repeated.isEmpty():
+        return kept
+    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)

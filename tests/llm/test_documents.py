@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.llm import decontaminate, jaccard, licenses, lines
 
@@ -187,3 +188,14 @@ def test_empty_tables_and_repeated_rows(spark):
     twice = frame(spark, [text]).union(frame(spark, [text]))
     assert [r.text for r in lines.remove_repeated_lines(twice).collect()] == [text, text]
     assert {r.component_id for r in jaccard.similar_documents(twice).collect()} == {0}
+
+
+def test_drop_similar_keeps_one_row_of_a_repeated_delivery(spark):
+    texts = ["one text of seven words stands here", "another text with other words is here", "one text of seven words stands here", None]
+    docs = frame(spark, texts)
+    without_id = docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("long"))
+    twice = docs.union(docs).union(without_id).union(without_id)
+    found = jaccard.drop_similar(twice).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text) for r in found if r.text) == [
+        (-1, texts[1]), (-1, texts[1]), (0, texts[0]), (1, texts[1])]
+    assert [r.doc_id for r in found if r.text is None] == [3]
