@@ -1,16 +1,17 @@
 """Encode texts with the piece table of a SentencePiece model, and decode them again.
 
-Texts are cut into short segments, and every distinct segment of the corpus is encoded once. Its
-lattice is a table: all substrings up to the longest piece, joined with the piece table, are the
-edges, and folding the edges of a segment in order gives its best path. The encoded segments then
-replace those of the texts.
+Texts are cut into segments between characters that stand side by side in no piece, so the best
+paths of the segments make up that of the text. Every distinct short segment of the corpus is encoded
+once. Its lattice is a table: all substrings up to the longest piece, joined with the piece table, are
+the edges, and folding the edges of a segment in order gives its best path. The encoded segments then
+replace those of the texts. Long segments rarely repeat and are encoded where they stand.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from gridcast.llm.words import Run, byte_runs, small_batches, span_hashes
 from gridcast.session import materialize, run_dir
 
-# Bytes after which a run without breaks is cut.
+# Bytes of the longest segment that the lattice table takes.
 SEGMENT_BYTES = 48
 # Segments whose encodings are sent to every task (about 100 MB); rarer ones are joined instead.
 SHARED_SEGMENTS = 6_000_000
@@ -30,9 +31,6 @@ SHARED_SEGMENTS = 6_000_000
 LATTICE_SPREAD = 4
 SPACE = "▁"
 
-_KIND = np.array([1 if c == 32 else 2 if 48 <= c <= 57 else 3 if chr(c).isalpha() or c > 127 else 4 if c > 32 else 5
-                  for c in range(256)], np.uint8)
-
 
 def model_path(name: str = "piece_bpe_32k.model") -> str:
     """A model file in the folder that TOKENIZER_DIR names."""
@@ -40,11 +38,15 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
 
 
 class PieceTable(NamedTuple):
-    """The pieces of a model as (piece, id, score), the bytes of each id, and the id of each byte."""
+    """The pieces of a model as (piece, id, score), the bytes of each id, and the id of each byte.
+
+    `scored` holds the id and score of each piece once more, for use inside tasks.
+    """
 
     pieces: DataFrame
     raw: list[bytes]
     byte_ids: list[int]
+    scored: dict[str, tuple[int, float]]
 
 
 def piece_table(spark: SparkSession, path: str) -> PieceTable:
@@ -70,36 +72,66 @@ def piece_table(spark: SparkSession, path: str) -> PieceTable:
             rows.append((piece.replace(SPACE, " "), number, float(model.get_score(number))))
     if all(score == int(score) for *_, score in rows):
         rows = [(piece, number, -math.log(10 - score)) for piece, number, score in rows]
-    return PieceTable(spark.createDataFrame(rows, "piece string, id int, score double"), raw, byte_ids)
+    return PieceTable(spark.createDataFrame(rows, "piece string, id int, score double"), raw, byte_ids,
+                      {piece: (number, score) for piece, number, score in rows})
+
+
+class Joints(NamedTuple):
+    """Characters that stand side by side in some piece.
+
+    `touching` tells for two bytes whether the first ends and the second begins such characters;
+    `pairs` has the sorted codes of the characters themselves.
+    """
+
+    touching: np.ndarray
+    pairs: np.ndarray
 
 
-def segments(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def piece_joints(pieces: Iterable[str]) -> Joints:
+    """The joints of all pieces."""
+    touching = np.zeros((256, 256), bool)
+    pairs = set()
+    for left, right in {pair for piece in pieces for pair in zip(piece, piece[1:])}:
+        before, after = left.encode(), right.encode()
+        touching[before[-1], after[0]] = True
+        pairs.add(int.from_bytes(before) << 32 | int.from_bytes(after))
+    return Joints(touching, np.array(sorted(pairs), np.uint64))
+
+
+def _characters(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The bytes of the characters that begin at `starts`, each read as one number."""
+    code = data[starts].astype(np.uint64)
+    inside = np.ones(len(starts), bool)
+    for step in range(1, 4):
+        byte = data[np.minimum(starts + step, len(data) - 1)]
+        inside &= (starts + step < len(data)) & ((byte & 0xC0) == 0x80)
+        code = np.where(inside, code << np.uint64(8) | byte, code)
+    return code
+
+
+def segments(run: Run, joints: Joints) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, hashes) of the segments of a run, which cover its bytes.
 
-    A segment is a run of letters, digits, marks, spaces or control characters; the last space
-    before another run belongs to that run. Longer ones are cut between characters.
+    Texts are cut wherever no piece can span the cut.
     """
     data, size = run.data, len(run.data)
     if not size:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
-    kind = _KIND[data]
     edge = np.zeros(size + 1, bool)
     edge[run.bounds] = True
-    space = kind == 1
-    before, after = np.append(False, space[:-1]), np.append(space[1:], False)
-    after &= ~edge[1:]
-    start = np.where(space, ~before | ~after, ~before & (kind != np.append(0, kind[:-1])))
-    start |= edge[:-1]
-    starts = np.flatnonzero(start)
-    ends = np.append(starts[1:], size)
-    long = np.flatnonzero(ends - starts > SEGMENT_BYTES)
-    if len(long):
-        cuts = [np.arange(starts[i] + SEGMENT_BYTES, ends[i], SEGMENT_BYTES) for i in long]
-        cuts = np.concatenate(cuts)
+    first = (data & 0xC0) != 0x80
+    touching = joints.touching[data[:-1], data[1:]]
+    edge[1:-1] |= first[1:] & ~touching
+    # Bytes tell all about ASCII characters; others may share them with those of a piece.
+    unsure = np.flatnonzero(touching & first[1:] & ((data[:-1] | data[1:]) > 127)) + 1
+    if len(unsure):
+        before = unsure - 1
         for _ in range(3):
-            cuts -= (data[cuts] & 0xC0) == 0x80
-        starts = np.union1d(starts, cuts)
-        ends = np.append(starts[1:], size)
+            before = np.maximum(before - ~first[before], 0)
+        pairs = _characters(data, before) << np.uint64(32) | _characters(data, unsure)
+        edge[unsure[~np.isin(pairs, joints.pairs)]] = True
+    starts = np.flatnonzero(edge[:-1])
+    ends = np.append(starts[1:], size)
     return starts, ends, span_hashes(data, starts, ends)
 
 
@@ -115,8 +147,8 @@ def _first_places(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([table[table >= 0], rest[np.unique(hashes[rest], return_index=True)[1]]])
 
 
-def distinct_segments(docs: DataFrame) -> DataFrame:
-    """Every distinct segment of the texts, as (hash, segment, n).
+def distinct_segments(docs: DataFrame, joints: Joints) -> DataFrame:
+    """Every distinct segment of the texts of up to `SEGMENT_BYTES` bytes, as (hash, segment, n).
 
     `n` counts the tasks that met it, a measure of how common it is. A task remembers many of the
     segments it has sent, so that it rarely sends one twice. The lattice turns each segment into
@@ -126,7 +158,9 @@ def distinct_segments(docs: DataFrame) -> DataFrame:
         sent = np.zeros(1 << 20, np.uint64)
         for batch in batches:
             for run in byte_runs(batch.column(0)):
-                starts, ends, hashes = segments(run)
+                found = segments(run, joints)
+                short = found[1] - found[0] <= SEGMENT_BYTES
+                starts, ends, hashes = (x[short] for x in found)
                 places = _first_places(hashes)
                 slot = (hashes[places] >> np.uint64(44)).astype(np.int64)
                 new = sent[slot] != hashes[places]
@@ -187,6 +221,44 @@ def encode_segments(found: DataFrame, table: PieceTable) -> DataFrame:
     return best.select("hash", "n", _path_ids("steps", table.byte_ids).alias("ids"))
 
 
+class PathFinder:
+    """Finds the best path of a single segment, the same as `encode_segments` does for a table."""
+
+    def __init__(self, scored: dict[str, tuple[int, float]], byte_ids: list[int]):
+        self.scored, self.byte_ids = scored, byte_ids
+        self.unknown = 10 * min(score for _, score in scored.values())
+        lengths: dict[str, set[int]] = {}
+        for piece in scored:
+            lengths.setdefault(piece[0], {1}).add(len(piece))
+        self.lengths = {first: sorted(found) for first, found in lengths.items()}
+
+    def ids(self, segment: bytes) -> list[int]:
+        """The piece ids of the path with the highest total score."""
+        text = segment.decode("utf-8", "surrogateescape")
+        scores = [0.0] + [-math.inf] * len(text)
+        steps: list[tuple[int, list[int]]] = [(0, [])] * (len(text) + 1)
+        for start, first in enumerate(text):
+            for length in self.lengths.get(first, (1,)):
+                end = start + length
+                if end > len(text):
+                    break
+                known = self.scored.get(text[start:end])
+                if known:
+                    score, own = scores[start] + known[1], known[:1]
+                elif length == 1:
+                    body = first.encode("utf-8", "surrogateescape")
+                    score, own = scores[start] + self.unknown * len(body), [self.byte_ids[x] for x in body]
+                else:
+                    continue
+                if score > scores[end]:
+                    scores[end], steps[end] = score, (start, own)
+        path, at = [], len(text)
+        while at:
+            at, own = steps[at]
+            path.append(own)
+        return [x for own in reversed(path) for x in own]
+
+
 def _path_ids(steps: str, byte_ids: list[int]) -> Column:
     """The piece ids along the path that ends with the last of `steps`, one per place."""
     none = F.array().cast("array<long>")
@@ -283,12 +355,14 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
     small_batches(spark)
     docs = docs.drop("ids", "exact")
     table = piece_table(spark, path)
-    encoded = materialize(encode_segments(distinct_segments(docs), table), run_dir(spark, "segments"))
+    joints = piece_joints(table.scored)
+    finder = spark.sparkContext.broadcast(PathFinder(table.scored, table.byte_ids))
+    encoded = materialize(encode_segments(distinct_segments(docs, joints), table), run_dir(spark, "segments"))
     source = docs.withColumn("_rare", F.lit(None).cast("array<struct<hash:long,ids:array<int>>>"))
     if encoded.count() > shared_segments:
         least = encoded.approxQuantile("n", [1 - shared_segments / encoded.count()], 0.001)[0]
         rare, encoded = encoded.where(F.col("n") <= least), encoded.where(F.col("n") > least)
-        source = _with_rare(docs, rare)
+        source = _with_rare(docs, rare, joints)
     shared = spark.sparkContext.broadcast(_packed(encoded))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
     body, bounds_of = _raw_bytes(table.raw)
@@ -300,13 +374,14 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
             rare = {x["hash"]: x["ids"] for row in batch.column(batch.num_columns - 1).to_pylist() for x in row or ()}
             parts, sizes, exact = [], [], []
             for run in byte_runs(column.cast(pa.binary())):
-                starts, _, hashes = segments(run)
+                starts, stops, hashes = segments(run, joints)
                 at = _find(known, hashes)
                 lost = np.flatnonzero(known[at] != hashes) if len(known) else np.arange(len(hashes))
                 begin, count = (offsets[at], offsets[at + 1] - offsets[at]) if len(known) else (at, at)
                 own = ids
                 if len(lost):
-                    found = [rare[x] for x in hashes[lost].view(np.int64).tolist()]
+                    found = [finder.value.ids(run.data[a:b].tobytes()) if b - a > SEGMENT_BYTES else rare[x]
+                             for a, b, x in zip(starts[lost], stops[lost], hashes[lost].view(np.int64).tolist())]
                     count[lost] = [len(x) for x in found]
                     begin[lost] = len(ids) + np.cumsum(count[lost]) - count[lost]
                     own = np.concatenate([ids, *(np.array(x, np.int32) for x in found)])
@@ -327,12 +402,12 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
     return source.mapInArrow(fill, ", ".join([*fields, "ids array<int>", "exact boolean"]))
 
 
-def _with_rare(docs: DataFrame, rare: DataFrame) -> DataFrame:
+def _with_rare(docs: DataFrame, rare: DataFrame, joints: Joints) -> DataFrame:
     """Add `_rare`, the encodings of the rare segments of each text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in byte_runs(batch.column(1)):
-                starts, _, hashes = segments(run)
+                starts, _, hashes = segments(run, joints)
                 row = np.searchsorted(run.bounds, starts, "right") - 1
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(run.row + row)),
                                                   pa.array(hashes.view(np.int64))], ["_key", "hash"])

@@ -122,6 +122,33 @@ def test_lattice_finds_the_best_path(spark, model):
         assert sum(value[x] for x in found[i]) == pytest.approx(best[-1])
 
 
+def test_texts_take_the_best_path_across_marks_and_long_runs(spark, model):
+    table = pieces.piece_table(spark, model)
+    texts = ["he said.” Then", "f(x);\r\n    });\r\n", "donaudampfschifffahrtsgesellschaft" * 4, "中国人民大学的学生在北京学习" * 5, "a  b   c", "=" * 70]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.ids for r in pieces.encode(frame, model).collect()}
+    lowest = min(score for _, score in table.scored.values())
+    value = {number: score for number, score in table.scored.values()}
+    for i, text in enumerate(texts):
+        best = [0.0] + [-1e9] * len(text)
+        for end in range(1, len(text) + 1):
+            best[end] = best[end - 1] + 10 * lowest * len(text[end - 1].encode())
+            for start in range(max(0, end - 16), end):
+                if text[start:end] in table.scored:
+                    best[end] = max(best[end], best[start] + table.scored[text[start:end]][1])
+        assert b"".join(table.raw[x] for x in found[i]).decode() == text
+        assert sum(value.get(x, 10 * lowest) for x in found[i]) == pytest.approx(best[-1])
+
+
+def test_single_segments_take_the_path_of_the_table(spark, model):
+    table = pieces.piece_table(spark, model)
+    words = [" information", ".”", "zzzz", "    a", "🙂", "Überraschung", "日本語"]
+    found = pieces.encode_segments(spark.createDataFrame(
+        [(i, word, 1) for i, word in enumerate(words)], "hash long, segment string, n long"), table).collect()
+    finder = pieces.PathFinder(table.scored, table.byte_ids)
+    assert {r.hash: r.ids for r in found} == {i: finder.ids(word.encode()) for i, word in enumerate(words)}
+
+
 def test_language_gradients_match_differences():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in language._start_weights(3, 4, rng).items()}
