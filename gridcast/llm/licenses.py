@@ -1,6 +1,6 @@
 """Find licence texts with a positional index of their rare words.
 
-Each licence template is a short run of words that its notices always contain. The index posts
+Each licence template is a short run of words that its notices contain in any wording. The index posts
 every template word with its position. A text is looked up by its licence words of the highest
 inverse document frequency: a template is proposed where postings of several words agree on the
 same start, and reported once its key phrase is verified there word by word.
@@ -25,19 +25,23 @@ BASE_PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Wording of further licence notices, by label. The key phrase must stand word for word.
+# The words that any notice of a licence must contain, by label. Whatever stands around them is free.
+# Names without a version are left out where another version is another licence.
 TEMPLATES = {
-    "mit": ["released under the mit license", "licensed under the mit license",
-            "permission is hereby granted free of charge to any person obtaining a copy"],
-    "apache-2.0": ["licensed under the apache license version 2 0"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
-    "mpl-2.0": ["subject to the terms of the mozilla public license v 2 0"],
-    "lgpl": ["gnu lesser general public license"],
-    "agpl": ["gnu affero general public license"],
-    "cc-by-nc": ["licensed under cc by nc", "creative commons attribution noncommercial"],
-    "cc-by-sa": ["licensed under cc by sa", "creative commons attribution sharealike"],
-    "cc0": ["cc0 1 0 universal"],
-    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "mit": ["mit license", "mit licence", "mit licensed", "license identifier mit",
+            "free of charge to any person obtaining a copy"],
+    "apache-2.0": ["apache license version 2", "apache license 2", "apache license v2", "apache 2 0 license",
+                   "license identifier apache 2 0"],
+    "bsd": ["redistribution and use in source and binary forms", "bsd license", "bsd 2 clause", "bsd 3 clause"],
+    "mpl-2.0": ["mozilla public license v 2", "mozilla public license version 2", "mozilla public license 2",
+                "license identifier mpl 2 0"],
+    "gpl": ["license identifier gpl"],
+    "lgpl": ["lesser general public license", "license identifier lgpl"],
+    "agpl": ["affero general public license", "license identifier agpl"],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike"],
+    "cc0": ["cc0 1 0"],
+    "unlicense": ["free and unencumbered software", "license identifier unlicense"],
 }
 
 

@@ -136,6 +136,15 @@ def test_licenses_equal_phrase_search(spark):
     assert found[len(texts) - 1].labels == "cc-by,cc-by-nc"
 
 
+def test_licenses_are_found_in_any_wording(spark):
+    notices = {"This tool is licensed under the terms of the MIT license.": "mit", "Apache License 2.0": "apache-2.0",
+               "# SPDX-License-Identifier: MIT": "mit", "Licensed under the Apache License, Version 2.0": "apache-2.0",
+               "Apache License, Version 1.1": "", "Mit freundlichen Worten": ""}
+    docs = frame(spark, list(notices))
+    found = {r.doc_id: r.labels for r in licenses.scan_licenses(docs, licenses.word_rarity(docs)).collect()}
+    assert [found[i] for i in range(len(notices))] == list(notices.values())
+
+
 def edits(a, b):
     """Word-level edit distance."""
     row = list(range(len(b) + 1))
