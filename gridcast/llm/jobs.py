@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import chat, decontaminate, jaccard, language, licenses, lines, pieces, sharding, toxicity, vectors
+from gridcast.llm import (alignment, chat, decontaminate, jaccard, language, licenses, lines, pieces, quality, sharding,
+                          toxicity, vectors, whitening)
 from gridcast.llm.samples import even_sample
 
 
@@ -90,3 +91,48 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and the links of each."""
     return vectors.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on the four leading axes of their covariance, one row for each axis.
+
+    Vectors lie on a grid of 1/256. `deviation` is the squared distance from the mean times n², exact;
+    it is null where it exceeds a long.
+    """
+    rows = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(rows, components=4, steps=256)
+    exact = "decimal(38,0)"
+    apart = F.zip_with(whitening.on_grid("embedding", 256), F.array(*map(F.lit, model.sums.tolist())).cast("array<long>"),
+                       lambda x, total: (F.coalesce(x, F.lit(0)) * F.lit(model.n).cast("decimal(19,0)") - total).cast(exact))
+    deviation = F.aggregate(apart, F.lit(0).cast(exact), lambda total, x: (total + x * x).cast(exact))
+    return (whitening.whiten(rows, model)
+            .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(F.array(*map(F.lit, model.explained.tolist())).cast("array<double>"), "place").alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from labelled ones that are not held out."""
+    docs = _table(spark, folder, "documents")
+    labels = (_table(spark, folder, "labels").where("quality in (0, 1)").where(~_held_out())
+              .select("doc_id", F.col("quality").alias("label")))
+    share = labels.agg(F.avg("label")).first()[0] or 0.5
+    drawn = docs.join(F.broadcast(even_sample(labels, "label", quality.SAMPLE_TEXTS // 2)), "doc_id")
+    machine = quality.fit_quality(drawn, min(max(share, 0.001), 0.999), ["n_chars"])
+    scored = quality.score_quality(docs.select("doc_id", "text", "n_chars"), machine)
+    return scored.select(F.col("doc_id").cast("long"), _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level merge table (a) and of a piece table (b) meet in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = alignment.aligned_tokens(docs, pieces.model_path("byte_bpe_50k.json"), pieces.model_path())
+    strength = alignment.link_strength(aligned, alignment.pair_counts(aligned))
+    written = aligned.select(
+        "row", F.col("doc_id").cast("long"), "n_a", "n_b", "n_groups", "n_links",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return written.join(strength, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
