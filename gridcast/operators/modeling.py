@@ -6,7 +6,6 @@ constants (a handful of numbers per model) come back to the driver.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass
 
@@ -16,7 +15,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.numeric import clamp
 from gridcast.functions.probability import log_loss_term, sigmoid
 from gridcast.operators.panel import ordinal
 
@@ -177,11 +175,3 @@ def stratified_holdout(df: DataFrame, label: str, key: str, fraction: float,
     return (ranked.join(sizes, label, "left")
                   .withColumn(out, F.col("_rank") <= take)
                   .drop("_h", "_rank", "_nc"))
-
-
-def params_json(d: dict) -> str:
-    return json.dumps(d, sort_keys=True)
-
-
-def clamp_prob(c: Column, lo: float = 0.02, hi: float = 0.98) -> Column:
-    return clamp(c, lo, hi)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import ratio, zero_if_null
-from gridcast.operators.panel import lagged_form
+from gridcast.operators.panel import keep_last_by, lagged_form
 
 QB_RATES = ["epa_per_db", "sack_rate", "int_rate", "ypa", "fd_rate"]
 QB_KEYS = ["season", "week", "team", "qb_id", "qb_name"]
@@ -94,3 +94,49 @@ def qb_changed(starters: DataFrame) -> DataFrame:
     first = F.row_number().over(w) == 1
     changed = F.when(first | ~F.col("qb_id").eqNullSafe(prev), 1).otherwise(0)
     return starters.select("season", "week", "team", "qb_id", changed.alias("qb_changed"))
+
+
+def listed_starters(games: DataFrame) -> DataFrame:
+    """The passer listed for each side of a game, or the team's last listed one, and whether he is new.
+
+    ``qb_changed`` compares him with the one listed in the team's latest earlier game that lists any;
+    without such a game it is 1, and without a passer null.  Earlier means a smaller (season, week).
+    """
+    sides = F.inline(F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"{s}_team").alias("team"),
+                                        F.col(f"{s}_qb_id").alias("listed")) for s in ("home", "away")]))
+    rows = games.select("game_id", "season", "week", sides).withColumn("_at", F.col("season") * 1000 + F.col("week"))
+    earlier = Window.partitionBy("team").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    last = F.when(F.col("team").isNotNull(), F.last("listed", ignorenulls=True).over(earlier))
+    rows = rows.withColumn("_last", last).withColumn("qb_id", F.coalesce("listed", "_last"))
+    changed = F.when(F.col("qb_id").isNotNull(), (~F.col("qb_id").eqNullSafe(F.col("_last"))).cast("int"))
+    return rows.select("game_id", "side", "season", "week", "team", "qb_id", changed.alias("qb_changed"))
+
+
+def listed_form(stats: DataFrame, starters: DataFrame) -> DataFrame:
+    """Add the form of each listed passer before the game to the rows of ``listed_starters``.
+
+    Form covers his latest 4 and 8 weekly rows from earlier weeks, for any team, so a passer who sat
+    out keeps the form he had.  It is null where he has too few values.
+    """
+    rows = Window.partitionBy("qb_id").orderBy("season", "week", "team", F.col("qb_name").asc_nulls_first())
+
+    def mean(rate: str, span: int, least: int) -> Column:
+        frame = rows.rowsBetween(1 - span, 0)
+        return F.when(F.count(rate).over(frame) >= least, F.avg(rate).over(frame))
+
+    means = [mean(r, span, least).alias(f"qb_{r}_l{span}") for r in QB_RATES for span, least in ((4, 2), (8, 3))]
+    after = keep_last_by(stats.select(*QB_KEYS, *means), ["qb_id", "season", "week"], ["team", "qb_name"])
+    form = F.struct(*[f"qb_{r}_l{span}" for r in QB_RATES for span in (4, 8)]).alias("_form")
+    known = starters.where(F.col("qb_id").isNotNull())
+    timeline = (after.select("qb_id", "season", "week", form)
+                .unionByName(known.select("qb_id", "season", "week", "game_id", "side"), allowMissingColumns=True)
+                .withColumn("_at", F.col("season") * 1000 + F.col("week")))
+    earlier = Window.partitionBy("qb_id").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    found = (timeline.select("game_id", "side", F.last("_form", ignorenulls=True).over(earlier).alias("_form"))
+             .where(F.col("game_id").isNotNull()))
+    out = []
+    for r in QB_RATES:
+        short, long = F.col(f"_form.qb_{r}_l4"), F.col(f"_form.qb_{r}_l8")
+        out += [short.alias(f"qb_{r}_l4"), long.alias(f"qb_{r}_l8"), (short - long).alias(f"qb_{r}_trend")]
+    return (starters.join(found, ["game_id", "side"], "left")
+            .select("game_id", "side", "season", "week", "team", "qb_id", *out, "qb_changed"))

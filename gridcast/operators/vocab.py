@@ -52,6 +52,14 @@ def build_vocab(games: DataFrame, sources: dict[str, list[str]] = VOCAB_SOURCES)
     return specials.unionByName(ranked.select("vocab", "token", "idx"))
 
 
+def extend_vocab(vocab: DataFrame, games: DataFrame, sources: dict[str, list[str]] = VOCAB_SOURCES) -> DataFrame:
+    """Add the tokens that a vocabulary lacks behind its last index; known ones keep theirs."""
+    new = vocab_tokens(games, sources).join(vocab, ["vocab", "token"], "left_anti")
+    last = vocab.groupBy("vocab").agg(F.max("idx").alias("_last"))
+    added = ordinal(new, ["vocab"], ["token"], "_place").join(last, "vocab")
+    return vocab.unionByName(added.select("vocab", "token", (F.col("_last") + F.col("_place")).cast("int").alias("idx")))
+
+
 def encode_ids(games: DataFrame, vocab: DataFrame,
                columns: dict[str, tuple[str, str]] = ID_COLUMNS) -> DataFrame:
     """Add one integer id per (vocabulary, token column); null or unknown gives <UNK>.

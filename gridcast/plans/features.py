@@ -118,6 +118,15 @@ MATCHUP_COLUMNS = [
     "volatility_sum", "turnover_luck_gap", "st_mismatch", "kicker_edge_4055"]
 
 
+# Team-week columns that the matchups and the upset score read.
+MATCHUP_INPUTS = [f"{c}_l8" for c in [
+    "pass_epa_pp", "rush_epa_pp", "exp_pass_rate", "exp_run_rate", "exp_rate", "sr_3d_pass_shr", "sr_3d_run_shr",
+    "pressure_rate_allowed", "motion_rate", "tempo_vs_avg", "time_pos_eff", "trailing_sr", "epa_sd", "fum_luck",
+    "st_epa_mean", "k_fg4055_rate_shr", "def_pass_epa_pp", "def_rush_epa_pp", "def_exp_pass_rate", "def_exp_run_rate",
+    "def_sr_3d_pass", "def_sr_3d_run", "def_pressure_rate", "def_motion_rate_allowed", "def_tempo_vs_avg_allowed",
+    "def_st_epa_mean"]] + [f"{c}_trend" for c in ["pass_epa_pp", "rush_epa_pp", "def_pass_epa_pp", "def_rush_epa_pp"]]
+
+
 def matchup_columns() -> dict[str, F.Column]:
     """Differences and sums of both sides' means over eight team-weeks.
 
@@ -180,8 +189,9 @@ def upset_propensity(spark: SparkSession, folder: str) -> DataFrame:
 def matchup_features(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder, "matchup_features")
     core = games_base(run).select("game_id", "season", "week", "home_team", "away_team")
-    feats = run.stage(T.team_week_features_frame(run, model_inputs=True), "team_week_model_inputs")
-    out = join_sides(core, feats)
+    stats = list(dict.fromkeys(name.removesuffix("_l8").removesuffix("_trend") for name in MATCHUP_INPUTS))
+    form = T.form_arrays(run, stats).select(*TW, *T.form_columns(stats, MATCHUP_INPUTS))
+    out = join_sides(core, run.stage(form, "matchup_inputs"))
     return out.select("game_id", *[e.alias(k) for k, e in matchup_columns().items()])
 
 

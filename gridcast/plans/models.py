@@ -1,19 +1,21 @@
-"""Model jobs: the game-row table, feature blocks, win and score models, blends,
-weekly picks and overlays, holdout evaluation and walk-forward backtests."""
+"""The game table with its model inputs, and the training of win and score models."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import clamp
-from gridcast.functions.probability import moneyline_prob, sigmoid
+from gridcast.functions.probability import sigmoid
 from gridcast.operators import evaluate as E
 from gridcast.operators import injuries as INJ
 from gridcast.operators import market as M
@@ -21,24 +23,22 @@ from gridcast.operators import modeling as ML
 from gridcast.operators import quarterback as QB
 from gridcast.operators import schedule as S
 from gridcast.operators import vocab as V
-from gridcast.operators.form import rest_travel
-from gridcast.operators.panel import keep_last_by, lagged_form
+from gridcast.operators.form import rest_travel, win_rates
+from gridcast.operators.inputs import InputScaler, WeeklyMoments
 from gridcast.plans import features as FT
 from gridcast.plans import market_jobs as MJ
 from gridcast.plans import team_features as T_
-from gridcast.plans.games import SPLITS, build_games_core, games_base, split_of
+from gridcast.plans.games import SPLITS, build_games_core, split_of
 from gridcast.plans.run import Run
+from gridcast.plans.store import ModelStore, read_if_present
 
 TW = ["season", "week", "team"]
-LABELS = ["y_home", "home_score", "away_score", "margin", "total_points"]
 ID_COLS = list(V.ID_COLUMNS)
-RIDGE_ALPHA = 10.0
+RIDGE_PENALTY = 10.0  # on the squared weights, beside the mean squared error
 PROB_LO, PROB_HI = 0.02, 0.98
-REG_GRID = [0.01, 0.1, 1.0]  # L2 strengths tried for the win classifier
-RELEVANCE_POWER = 3  # chosen on the validation season
-LEAST_WEIGHT = 0.01  # lighter inputs count as none; their penalty would leave them no effect
-SMALL_FOLD_GAMES = 64   # weekly folds with fewer earlier games keep a fixed temperature
-SMALL_FOLD_TEMPERATURE = 1.55
+# L1 strengths tried for the win classifier. Hundreds of inputs face a few hundred games, and an L1
+# penalty lets the few that matter keep their weight.
+REG_GRID = [0.03, 0.05, 0.08, 0.13]
 
 CONTEXT_FEATURES = (["rest_diff", "is_div", "is_prime", "temp", "wind"]
                     + [f"roof_{c}" for c in S.ROOF_CATEGORIES]
@@ -50,44 +50,41 @@ REST_FEATURES = ["rest_days", "short_week", "bye_prev", "tz_travel", "is_road"]
 INJURY_FEATURES = [f"out_doubtful_{u.lower()}" for u in INJ.UNITS] + ["out_doubtful_total"]
 WIN_FEATURES = ["win_pct_to_date", "win_pct_l4", "win_pct_l8", "win_pct_trend"]
 GAME_FEATURES = CONTEXT_FEATURES + MATCHUP_FEATURES
-SIDE_FEATURES = ([f"{c}_{s}" for c in T_.FORM_COLUMNS for s in ("l4", "l8", "trend")] + WIN_FEATURES
-                 + REST_FEATURES + INJURY_FEATURES + QB.QB_FORM_COLUMNS + ["qb_changed"])
+TEAM_FEATURES = ([f"{c}_{s}" for c in T_.FORM_COLUMNS for s in T_.FORM_MEASURES] + WIN_FEATURES
+                 + REST_FEATURES + INJURY_FEATURES)
+PASSER_FEATURES = QB.QB_FORM_COLUMNS + ["qb_changed"]
+SIDE_FEATURES = TEAM_FEATURES + PASSER_FEATURES
 
 
 # ---------------------------------------------------------------- game rows
 
-def listed_qb_form(stats: DataFrame, games: DataFrame) -> DataFrame:
-    """Pre-game form and change flag of each side's listed starter.
+def _block(columns: list[str]) -> Column:
+    """Columns as one array of doubles, NaN as null."""
+    return F.array(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")) for c in columns])
+
+
+def whole(column: str, size: int) -> Column:
+    """An array column, or as many nulls where it is null."""
+    return F.coalesce(column, F.array_repeat(F.lit(None).cast("double"), size))
 
-    The listed (schedule) starter is known before kick-off, unlike the passer
-    who ends up with most dropbacks.  Listed rows join the passer's weekly rows
-    as empty rows, and his form is rolled over his earlier rows only.
-    """
-    listed = (games.select("season", "week", F.col("home_team").alias("team"),
-                           F.col("home_qb_id").alias("qb_id"))
-                   .unionByName(games.select("season", "week", F.col("away_team").alias("team"),
-                                             F.col("away_qb_id").alias("qb_id")))
-                   .where(F.col("team").isNotNull())
-                   .dropDuplicates(TW))
-    have = stats.select(*TW, "qb_id", "qb_name", *QB.QB_RATES)
-    extra = (listed.where(F.col("qb_id").isNotNull())
-                   .join(have.select(*TW, "qb_id").distinct(), [*TW, "qb_id"], "left_anti"))
-    panel = have.unionByName(extra, allowMissingColumns=True)
-    order = ["season", "week", "team", F.col("qb_name").asc_nulls_first()]
-    rolled = lagged_form(panel, ["qb_id"], order, QB.QB_RATES, prefix="qb_", shift=False)
-    # a passer listed under two names in one team-week keeps the form of the last name
-    form = keep_last_by(rolled.select(*TW, "qb_id", "qb_name", *QB.QB_FORM_COLUMNS),
-                        [*TW, "qb_id"], ["qb_name"]).drop("qb_name")
-    w = Window.partitionBy("team").orderBy("season", "week")
-    changed = F.when((F.row_number().over(w) == 1)
-                     | ~F.col("qb_id").eqNullSafe(F.lag("qb_id").over(w)), 1).otherwise(0)
-    flags = listed.select(*TW, "qb_id", changed.alias("qb_changed"))
-    return flags.join(form, [*TW, "qb_id"], "left").drop("qb_id")
+
+def side_inputs(run: Run) -> DataFrame:
+    """Per team-week, the pre-game inputs of a side in one array, and those the matchups read by name."""
+    f = run.feeds
+    form = T_.form_arrays(run, T_.FORM_COLUMNS)
+    wins = win_rates(S.games_to_teams(f.games_reg))
+    side = FT.merge_side_tables([form.join(wins, TW, "left"), INJ.injury_counts(f.injuries, f.teams),
+                                 rest_travel(f.games_reg, f.teams)])
+    form_size = len(T_.FORM_COLUMNS) * len(T_.FORM_MEASURES)
+    return side.select(*TW, *T_.form_columns(T_.FORM_COLUMNS, FT.MATCHUP_INPUTS),
+                       F.concat(whole("form", form_size), _block(TEAM_FEATURES[form_size:])).alias("team_inputs"))
 
 
 def game_rows_frame(run: Run) -> DataFrame:
-    """One row per game: labels, ids, lines, context, both sides' pre-game features,
-    listed-starter form, matchups and upset propensity."""
+    """One row per game: labels, ids, lines, context, matchups and the model inputs of both sides.
+
+    The inputs of a side stand in one array, so each game joins two narrow team-week rows.
+    """
     f = run.feeds
     core, _ = build_games_core(run)
     ids = FT.backfilled_ids(run)
@@ -95,32 +92,27 @@ def game_rows_frame(run: Run) -> DataFrame:
     ctx = S.travel_flags(S.weather_flags(S.one_hot_roof_surface(f.games_reg), f.teams), f.teams)
     ctx = ctx.select("game_id", *[c for c in CONTEXT_FEATURES
                                   if c not in ("rest_diff", "is_div", "is_prime", "temp", "wind")])
-    feats = run.stage(T_.team_week_features_frame(run, model_inputs=True), "team_week_model_inputs")
-    inj = INJ.injury_counts(f.injuries, f.teams)
-    rest = rest_travel(f.games_reg, f.teams)
-    side = run.stage(FT.merge_side_tables([feats, inj, rest]), "side_tables")
+    side = run.stage(lambda: side_inputs(run), "side_inputs")
+    passers = QB.listed_form(f.passer_weeks, QB.listed_starters(f.games_reg)).select(
+        "game_id", "side", _block(PASSER_FEATURES).alias("passer"))
+    passers = passers.groupBy("game_id").agg(*[F.first(F.when(F.col("side") == s, F.col("passer")), ignorenulls=True)
+                                               .alias(f"{s}_passer") for s in ("home", "away")])
     games = core.drop("home_qb_idx", "away_qb_idx", "home_coach_idx", "away_coach_idx")
-    games = games.join(ids, "game_id", "left").join(lines, "game_id", "left").join(ctx, "game_id", "left")
+    games = (games.join(ids, "game_id", "left").join(lines, "game_id", "left").join(ctx, "game_id", "left")
+             .join(passers, "game_id", "left"))
     rows = FT.join_sides(games, side)
-    qb = listed_qb_form(f.passer_weeks, games)
-    rows = FT.join_sides(rows, qb)
-    rows = rows.select("*", *[e.alias(k) for k, e in FT.matchup_columns().items()
-                              if k not in ("volatility_sum", "turnover_luck_gap")],
-                       *[e.alias(k) for k, e in FT.upset_columns().items()
-                         if k not in ("momentum_mismatch_pass", "momentum_mismatch_rush",
-                                      "pressure_mismatch")])
-    return rows.withColumn("split", split_of())
+    rows = rows.select("*", *[e.alias(k) for k, e in (FT.matchup_columns() | FT.upset_columns()).items()])
+
+    blocks = [F.concat(whole(f"{s}_team_inputs", len(TEAM_FEATURES)), whole(f"{s}_passer", len(PASSER_FEATURES)))
+              .alias(f"{s}_block") for s in ("home", "away")]
+    return rows.select(*games.drop("home_passer", "away_passer").columns, *MATCHUP_FEATURES,
+                       _block(GAME_FEATURES).alias("game_block"), *blocks, split_of().alias("split"))
 
 
 def game_rows_table(run: Run) -> DataFrame:
     return run.stage(lambda: game_rows_frame(run), "game_rows")
 
 
-def game_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The model-ready game table, written once."""
-    return game_rows_table(Run(spark, folder, "game_rows"))
-
-
 def feature_lists() -> dict[str, list[str]]:
     """GAME (context and matchups) and each side's pre-game block, in a fixed order.
 
@@ -129,380 +121,175 @@ def feature_lists() -> dict[str, list[str]]:
     return {"game": GAME_FEATURES, **{side: [f"{side}_{c}" for c in SIDE_FEATURES] for side in ("home", "away")}}
 
 
-def feature_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """Per game, the GAME, HOME and AWAY feature blocks as arrays in a fixed order."""
-    run = Run(spark, folder, "feature_blocks")
-    rows = game_rows_table(run)
-    blocks = feature_lists()
-    spark.createDataFrame([(b, i, c) for b, cols in blocks.items() for i, c in enumerate(cols)],
-                          "block string, position int, feature string") \
+def write_feature_names(run: Run) -> None:
+    """Write what stands where in the blocks, beside the table that has them."""
+    rows = [(b, i, c) for b, cols in feature_lists().items() for i, c in enumerate(cols)]
+    run.spark.createDataFrame(rows, "block string, position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{run.dir}/feature_names")
-    return rows.select("game_id", *[F.array(*[F.col(c).cast("double") for c in cols]).alias(f"{b}_block")
-                                    for b, cols in blocks.items()])
 
 
-# ---------------------------------------------------------------- fits
-
-@dataclass(frozen=True)
-class ModelInputs:
-    """Imputed and scaled model inputs, each weighted by its relevance on the training rows.
+def game_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The model-ready game table, written once, with the names of the inputs beside it."""
+    run = Run(spark, folder, "game_rows")
+    write_feature_names(run)
+    return game_rows_table(run)
 
-    Hundreds of inputs face a few hundred games. The weight, a power of an input's correlation with
-    the target, lets the penalty of the models press weak inputs far harder than strong ones.
-    """
 
-    scaler: ML.ImputeScaleModel
-    weights: dict[str, float]
+def feature_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per game, the GAME, HOME and AWAY feature blocks as arrays in a fixed order."""
+    run = Run(spark, folder, "feature_blocks")
+    write_feature_names(run)
+    return game_rows_table(run).select("game_id", *[f"{b}_block" for b in feature_lists()])
 
-    @classmethod
-    def fit(cls, train: DataFrame, cols: list[str], target: str) -> ModelInputs:
-        scaler = ML.fit_impute_scale(train, cols)
-        row = scaler.transform(train).agg(*[F.covar_pop(F.col(c).cast("double"), F.col(target)).alias(c) for c in cols]).first()
-        found = {c: abs(row[c] or 0.0) for c in cols}  # inputs have one scale, so this ranks correlations
-        top = max(found.values(), default=0.0) or 1.0
-        weights = {c: (value / top) ** RELEVANCE_POWER for c, value in found.items()}
-        return cls(scaler, {c: weight if weight >= LEAST_WEIGHT else 0.0 for c, weight in weights.items()})
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        out = self.scaler.transform(rows)
-        return out.select(*[(F.col(c) * self.weights[c]).alias(c) if c in self.weights else F.col(c) for c in out.columns])
+def listed_starter_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and change flag of each side's listed passer, known before the game."""
+    run = Run(spark, folder, "listed_starter_form")
+    core, _ = build_games_core(run, check=False)
+    form = QB.listed_form(run.feeds.passer_weeks, QB.listed_starters(run.feeds.games_reg))
+    return form.join(core.select("game_id"), "game_id", "left_semi")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.scaler.save(spark, f"{path}/scaler")
-        spark.createDataFrame(list(self.weights.items()), "feature string, weight double") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{path}/relevance")
 
+# ---------------------------------------------------------------- inputs of the fits
 
-def id_pipeline(cols: list[str], reg: float) -> Pipeline:
-    enc = OneHotEncoder(inputCols=ID_COLS, outputCols=[f"{c}_oh" for c in ID_COLS],
-                        dropLast=False, handleInvalid="keep")
-    asm = VectorAssembler(inputCols=cols + [f"{c}_oh" for c in ID_COLS], outputCol="features",
-                          handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="y_home", regParam=reg,
-                            elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-8)
-    return Pipeline(stages=[enc, asm, lr])
+def model_rows(run: Run) -> DataFrame:
+    """Labels, tokens and all inputs of every game in one array; written once a run."""
+    columns = ["game_id", "season", "week", "split", "y_home", "home_score", "away_score",
+               *dict.fromkeys(token for _, token in V.ID_COLUMNS.values())]
+    inputs = F.concat(*[f"{b}_block" for b in feature_lists()])
+    return run.stage(lambda: game_rows_table(run).select(*columns, inputs.alias("inputs")), "model_rows")
 
 
-def with_logit(model: PipelineModel, df: DataFrame) -> DataFrame:
-    out = model.transform(df)
-    return out.withColumn("logit", vector_to_array("rawPrediction")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction", *[f"{c}_oh" for c in ID_COLS])
+def input_names() -> list[str]:
+    return sum(feature_lists().values(), [])
 
 
-def fit_classifier(rows: DataFrame, train_mask, valid_mask, cols: list[str]) -> tuple[PipelineModel, float, float, float]:
-    """Fit the L2 grid on training rows; return the best (model, temperature, strength, log loss).
+def train_scaler(run: Run) -> InputScaler:
+    """Fill values and scales from the labelled games of the training seasons."""
+    lo, hi = SPLITS["train"]
 
-    Each fit is judged by its validation log loss after its own temperature.
+    def fit() -> InputScaler:
+        rows = model_rows(run).where(F.col("y_home").isNotNull() & F.col("season").between(lo, hi))
+        moments = WeeklyMoments.of(rows, len(input_names()))
+        return moments.scaler([True] * len(moments.weeks))
+    return run.once("train_scaler", fit)
+
+
+def id_pipeline(reg: float) -> Pipeline:
+    """Logistic regression on scaled inputs and one-hot ids, with an L1 penalty."""
+    encoded = [f"{c}_oh" for c in ID_COLS]
+    return Pipeline(stages=[
+        VectorSizeHint(inputCol="scaled", size=len(input_names()), handleInvalid="optimistic"),
+        OneHotEncoder(inputCols=ID_COLS, outputCols=encoded, dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=["scaled", *encoded], outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="y_home", regParam=reg, elasticNetParam=1.0,
+                           standardization=False, maxIter=100, tol=1e-7)])
+
+
+def with_logit(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the home-win log-odds to rows that have scaled inputs and ids."""
+    out = model.transform(rows).withColumn("logit", vector_to_array("rawPrediction")[1])
+    return out.select(*rows.columns, "logit")
+
+
+# ---------------------------------------------------------------- training
+
+def train_win_model(run: Run) -> str:
+    """Fit the win classifier, choose its penalty and temperature on 2023, save it and return where."""
+    store = ModelStore(run.spark, run.folder)
+    rows = model_rows(run)
+    scaler, before = train_scaler(run), store.current("win")
+    vocab = V.build_vocab(rows) if before is None else V.extend_vocab(run.spark.read.parquet(f"{before}/vocab"), rows)
+    vocab = run.stage(vocab, "model_vocab")
+    ready = run.stage(V.encode_ids(rows, vocab).where("y_home is not null and split in ('train', 'validate')")
+                      .select("split", "y_home", *ID_COLS, scaler.vector().alias("scaled")), "win_training_rows")
+
+    def fit(reg: float) -> tuple[float, float, float, PipelineModel]:
+        model = id_pipeline(reg).fit(ready.where("split = 'train'"))
+        found = ML.fit_temperature(with_logit(model, ready.where("split = 'validate'")), "logit", "y_home")
+        return found["log_loss"] if found["temperature"] else float("inf"), reg, found["temperature"] or 1.0, model
+
+    with ThreadPool(len(REG_GRID)) as pool:
+        tried = pool.map(inheritable_thread_target(run.spark)(fit), REG_GRID)
+    loss, reg, temperature, model = min(tried, key=lambda x: x[:2])
+
+    def write(path: str) -> None:
+        model.write().save(f"{path}/pipeline")
+        scaler.save(run.spark, f"{path}/scaler", input_names())
+        vocab.coalesce(1).write.parquet(f"{path}/vocab")
+        run.spark.createDataFrame([(float(temperature), reg, loss)], "temperature double, reg double, log_loss double") \
+            .coalesce(1).write.json(f"{path}/calibration")
+    return store.save("win", write)
+
+
+def train_points_models(run: Run) -> str:
+    """Fit ridge models of home and away points, save them and return where."""
+    scaler = train_scaler(run)
+    ready = run.stage(model_rows(run).where("y_home is not null and split = 'train'")
+                      .select("home_score", "away_score", scaler.vector().alias("scaled")), "score_training_rows")
+    moments = ready.agg(*[f(f"{side}_score").alias(f"{side}_{n}") for side in ("home", "away")
+                          for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first().asDict()
+
+    def write(path: str) -> None:
+        for side in ("home", "away"):
+            # the solver scales the label to deviation 1, and the penalty with it
+            LinearRegression(featuresCol="scaled", labelCol=f"{side}_score", solver="normal", standardization=False,
+                             regParam=RIDGE_PENALTY * (moments[f"{side}_sd"] or 1.0)).fit(ready).write().save(f"{path}/{side}")
+        scaler.save(run.spark, f"{path}/scaler", input_names())
+        run.spark.createDataFrame([(json.dumps(moments),)], "value string").coalesce(1).write.text(f"{path}/labels")
+    return ModelStore(run.spark, run.folder).save("points", write)
+
+
+# ---------------------------------------------------------------- scoring
+
+def score_wins(run: Run, path: str) -> DataFrame:
+    """Log-odds and calibrated probability of every game from a saved classifier.
+
+    Tokens outside its vocabularies get the id of unknown ones. A missing temperature counts as 1.
     """
-    train = rows.where(train_mask & F.col("y_home").isNotNull())
-    valid = rows.where(valid_mask & F.col("y_home").isNotNull())
-    best = None
-    for reg in REG_GRID:
-        model = id_pipeline(cols, reg).fit(train)
-        fit = ML.fit_temperature(with_logit(model, valid), "logit", "y_home")
-        loss = fit["log_loss"] if fit["temperature"] else float("inf")
-        if best is None or loss < best[3]:
-            best = (model, fit["temperature"] or 1.0, reg, loss)
-    return best
-
+    spark = run.spark
+    rows = V.encode_ids(model_rows(run), spark.read.parquet(f"{path}/vocab"))
+    rows = rows.select("game_id", "season", "week", "split", "y_home", *ID_COLS,
+                       InputScaler.load(spark, f"{path}/scaler").vector().alias("scaled"))
+    saved = read_if_present(spark, f"{path}/calibration", "temperature double")
+    temperature = (saved.first() or [None])[0] if saved is not None else None
+    scored = with_logit(PipelineModel.load(f"{path}/pipeline"), rows).drop("scaled", *ID_COLS)
+    return scored.withColumn("p_home_model", clamp(sigmoid(F.col("logit") / (temperature or 1.0)), PROB_LO, PROB_HI))
 
-def win_model(run: Run) -> tuple[DataFrame, dict]:
-    """Trained classifier's log-odds and calibrated probability for every game; fitted once a run."""
-    return run.once("win_model", lambda: train_win_model(run))
 
+def score_points(run: Run, path: str) -> DataFrame:
+    """Projected points of both sides of every game from saved ridge models.
 
-def train_win_model(run: Run) -> tuple[DataFrame, dict]:
-    spark = run.spark
-    rows = game_rows_table(run)
-    blocks = feature_lists()
-    cols = blocks["game"] + blocks["home"] + blocks["away"]
-    lo, hi = SPLITS["train"]
-    train_mask = F.col("season").between(lo, hi)
-    valid_mask = F.col("season") == SPLITS["validate"][0]
-    inputs = ModelInputs.fit(rows.where(train_mask & F.col("y_home").isNotNull()), cols, "y_home")
-    scaled = run.stage(inputs.transform(rows).select("game_id", "season", "week", "split", "y_home", *ID_COLS, *cols),
-                       "scaled_rows")
-    model, t, reg, loss = fit_classifier(scaled, train_mask, valid_mask, cols)
-    scored = with_logit(model, scaled).select("game_id", "season", "week", "split", "y_home", "logit")
-    scored = scored.withColumn("p_home_model", clamp(sigmoid(F.col("logit") / t), PROB_LO, PROB_HI))
-    model.write().overwrite().save(f"{run.dir}/win_model")
-    inputs.save(spark, f"{run.dir}/win_inputs")
-    spark.createDataFrame([(float(t), float(reg), loss)], "temperature double, reg double, valid_log_loss double") \
-        .coalesce(1).write.mode("overwrite").json(f"{run.dir}/win_calibration")
-    return run.stage(scored, "win_scores"), {"temperature": t, "reg": reg}
+    A projection that is no finite number gives way to the training mean of its side.
+    """
+    means = json.loads(run.spark.read.text(f"{path}/labels").first()[0])
+    out = model_rows(run).withColumn("scaled", InputScaler.load(run.spark, f"{path}/scaler").vector())
+    for side in ("home", "away"):
+        out = LinearRegressionModel.load(f"{path}/{side}").setPredictionCol(f"_{side}").transform(out)
+        value = F.col(f"_{side}")
+        out = out.withColumn(f"pred_{side}_score", F.when(E.finite(value), value).otherwise(means[f"{side}_mean"] or 0.0))
+    home, away = F.col("pred_home_score"), F.col("pred_away_score")
+    return out.select("game_id", "season", "week", "split", "y_home", "home_score", "away_score", home, away,
+                      (home - away).alias("pred_margin"), (home + away).alias("pred_total"))
 
 
 def train_win_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the win classifier, and score every game with it."""
     run = Run(spark, folder, "train_win_classifier")
-    scored, _ = win_model(run)
-    metrics = E.classification_metrics(scored.where(F.col("split").isNotNull()), ["split"],
-                                       "y_home", "p_home_model")
-    metrics.write.mode("overwrite").parquet(f"{run.dir}/classification_metrics")
+    scored = run.stage(score_wins(run, train_win_model(run)), "win_scores")
+    E.classification_metrics(scored.where(F.col("split").isNotNull()), ["split"], "y_home", "p_home_model") \
+        .write.mode("overwrite").parquet(f"{run.dir}/classification_metrics")
     return scored.select("game_id", "split", "logit", "p_home_model")
 
 
-def score_model(run: Run) -> DataFrame:
-    """Ridge projections of home and away points for every game."""
-    spark = run.spark
-    rows = game_rows_table(run)
-    blocks = feature_lists()
-    cols = blocks["game"] + blocks["home"] + blocks["away"]
-    lo, hi = SPLITS["train"]
-    train_mask = F.col("season").between(lo, hi) & F.col("y_home").isNotNull()
-    out = rows.select("game_id", "season", "week", "split", "y_home", "home_score", "away_score")
-    for side in ("home", "away"):
-        inputs = ModelInputs.fit(rows.where(train_mask), cols, f"{side}_score")
-        scaled = run.stage(inputs.transform(rows).select("game_id", "season", "y_home", f"{side}_score", *cols),
-                           f"score_rows_{side}")
-        train = scaled.where(train_mask)
-        coefs, b = ML.fit_ridge(train, cols, f"{side}_score", RIDGE_ALPHA)
-        mean = train.agg(F.avg(f"{side}_score")).first()[0] or 0.0
-        pred = ML.linear_expr(cols, coefs, b)
-        pred = F.when(E.finite(pred), pred).otherwise(F.lit(mean))
-        out = out.join(scaled.select("game_id", pred.alias(f"pred_{side}_score")), "game_id")
-        spark.createDataFrame([(c, float(w)) for c, w in zip(cols + ["(intercept)"], coefs + [b])],
-                              "feature string, weight double") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{run.dir}/ridge_{side}")
-        inputs.save(spark, f"{run.dir}/score_inputs_{side}")
-    out = out.withColumn("pred_margin", F.col("pred_home_score") - F.col("pred_away_score")) \
-             .withColumn("pred_total", F.col("pred_home_score") + F.col("pred_away_score"))
-    return run.stage(out.select("game_id", "season", "week", "split", "y_home", "home_score",
-                                "away_score", "pred_home_score", "pred_away_score", "pred_margin",
-                                "pred_total"), "score_predictions")
-
-
 def train_score_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the ridge models of points, and project every game with them."""
     run = Run(spark, folder, "train_score_models")
-    preds = score_model(run)
+    preds = run.stage(score_points(run, train_points_models(run)), "score_predictions")
     labelled = preds.where(F.col("y_home").isNotNull() & F.col("split").isNotNull())
     labelled = labelled.withColumn("actual_margin", F.col("home_score") - F.col("away_score"))
     E.regression_metrics(labelled, ["split"], {"home": ("pred_home_score", "home_score"),
                                                "away": ("pred_away_score", "away_score"),
                                                "margin": ("pred_margin", "actual_margin")}) \
         .write.mode("overwrite").parquet(f"{run.dir}/regression_metrics")
-    return preds.select("game_id", "split", "pred_home_score", "pred_away_score", "pred_margin",
-                        "pred_total")
-
-
-# ---------------------------------------------------------------- blending
-
-BLEND_SCHEMA = ("mkt_flip boolean, platt_a double, platt_b double, cap_model double, "
-                "cap_market double, mean_model double, mean_market double, scale_model double, "
-                "scale_market double, coef_model double, coef_market double, intercept double, "
-                "shrink_lambda double")
-
-
-def market_rows(run: Run, scored: DataFrame) -> DataFrame:
-    base = games_base(run).select("game_id", "home_moneyline", "away_moneyline")
-    return (scored.join(base, "game_id", "left")
-                  .withColumn("p_mkt", moneyline_prob("home_moneyline", "away_moneyline")))
-
-
-def fit_blend(d: DataFrame) -> M.BlendParams:
-    """Flip, Platt, caps, stacker and shrink weight on labelled validation games.
-
-    ``d`` has y_home, season, game_id, p_home_model and p_mkt.
-    """
-    d = d.withColumnRenamed("p_home_model", "p_model")
-    flip = bool(MJ.orient_market_frame(d).first()["flipped"])
-    a, b = MJ.fit_platt(d, flip)
-    d = d.withColumn("p_market_cal", F.when(F.col("p_mkt").isNotNull(),
-                                            M.platt(F.col("p_mkt"), a, b, flip)))
-    cap_m, cap_k = MJ.fit_caps(d, "p_model", "p_market_cal")
-    st = MJ.fit_stacker(d, cap_m, cap_k)
-    if st["coef_model"] is None:
-        return M.BlendParams(mkt_flip=flip, platt_a=a, platt_b=b, cap_model=cap_m, cap_market=cap_k,
-                             shrink_lambda=0.9)
-    params = M.BlendParams(
-        mkt_flip=flip, platt_a=a, platt_b=b, cap_model=cap_m, cap_market=cap_k,
-        mean_model=st["mean_model"], mean_market=st["mean_market"],
-        scale_model=st["scale_model"], scale_market=st["scale_market"],
-        coef_model=st["coef_model"], coef_market=st["coef_market"], intercept=st["intercept"])
-    blended = M.blend(d.where(F.col("p_mkt").isNotNull()).drop("p_market_cal"), params)
-    held = ML.stratified_holdout(MJ.labelled_validate(blended), "y_home", "game_id", 0.3, seed=42)
-    held = held.where(F.col("in_holdout"))
-    lam = MJ.tune_shrink_frame(held, "p_meta", "p_market_cal").first()["lambda"]
-    return M.BlendParams(**{**params.as_row(), "shrink_lambda": float(lam)})
-
-
-def fit_market_blend_run(run: Run) -> M.BlendParams:
-    scored, _ = win_model(run)
-    params = fit_blend(market_rows(run, scored))
-    run.spark.createDataFrame([params.as_row()], BLEND_SCHEMA).coalesce(1) \
-        .write.mode("overwrite").json(f"{run.dir}/blend_constants")
-    return params
-
-
-def fit_market_blend(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder, "fit_market_blend")
-    params = fit_market_blend_run(run)
-    return spark.createDataFrame([params.as_row()], BLEND_SCHEMA)
-
-
-# ---------------------------------------------------------------- weekly predictions
-
-def target_week(core: DataFrame, season: int = 2025) -> DataFrame:
-    """The earliest week of ``season`` with an unplayed game, as a one-row frame."""
-    return (core.where((F.col("season") == season) & F.col("y_home").isNull())
-                .agg(F.min("week").alias("target_week")))
-
-
-def week_predictions(run: Run, season: int = 2025) -> DataFrame:
-    core, _ = build_games_core(run)
-    MJ.market_lines(run)  # lines are attached (and staged) before scoring
-    scored, _ = win_model(run)
-    scores = score_model(run).select("game_id", "pred_home_score", "pred_away_score",
-                                     "pred_margin", "pred_total")
-    wk = target_week(core, season).select("target_week").scalar()
-    week = core.where((F.col("season") == season) & (F.col("week") == wk))
-    return (week.select("game_id", "season", "week", "home_team", "away_team")
-                .join(scored.select("game_id", "p_home_model"), "game_id", "left")
-                .join(scores, "game_id", "left"))
-
-
-def predict_week_picks(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder, "predict_week_picks")
-    d = week_predictions(run)
-    out = MJ.format_picks(d, "p_home_model", "pred_home_score", "pred_away_score")
-    out = run.stage(out, "picks")
-    out.orderBy(F.col("confidence").desc(), "game_id") \
-       .write.mode("overwrite").option("header", True).csv(f"{run.dir}/picks_csv")
-    return out.orderBy(F.col("confidence").desc(), "game_id")
-
-
-def predict_week_overlays(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder, "predict_week_overlays")
-    d = week_predictions(run)
-    params = fit_market_blend_run(run)
-    lines = MJ.market_lines(run).select("game_id", "home_moneyline", "away_moneyline")
-    d = (d.join(lines, "game_id", "left")
-          .withColumn("p_mkt", moneyline_prob("home_moneyline", "away_moneyline")))
-    b = M.overlay_filter(M.blend(d, params, p_model="p_home_model", p_mkt="p_mkt"))
-    out = b.select("game_id", "season", "week", "home_team", "away_team", "p_market_cal",
-                   "p_home_model", "p_meta", "p_final", "edge", "pred_home_score",
-                   "pred_away_score", "pred_margin", "pred_total",
-                   MJ.consistency(F.col("p_final"), F.col("pred_margin")).alias("consistency_flag"))
-    out = run.stage(out, "overlays")
-    out.orderBy(F.abs(F.col("edge")).desc(), "game_id") \
-       .write.mode("overwrite").option("header", True).csv(f"{run.dir}/overlays_csv")
-    return out.orderBy(F.abs(F.col("edge")).desc(), "game_id")
-
-
-# ---------------------------------------------------------------- evaluation
-
-def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    run = Run(spark, folder, "holdout_evaluation")
-    scored, _ = win_model(run)
-    d = market_rows(run, scored).where(F.col("split").isNotNull() & F.col("y_home").isNotNull())
-    parts = []
-    for source, p in (("model", "p_home_model"), ("market", "p_mkt")):
-        m = E.classification_metrics(d, ["split"], "y_home", p)
-        a = E.roc_auc(d.where(F.col(p).isNotNull()), ["split"], "y_home", p).select("split", "auc")
-        parts.append(m.join(a, "split", "left").withColumn("source", F.lit(source)))
-    out = parts[0].unionByName(parts[1]).select("split", "source", "n", "log_loss", "brier",
-                                                "accuracy", "auc")
-    valid = d.where(F.col("split") == "validate")
-    E.skill_vs_market(valid, ["split"], "y_home", "p_home_model", "p_mkt") \
-        .write.mode("overwrite").parquet(f"{run.dir}/skill_vs_market")
-    E.reliability_table(valid, "y_home", "p_home_model") \
-        .write.mode("overwrite").parquet(f"{run.dir}/reliability_table")
-    return out
-
-
-def fold_metrics(scored: DataFrame) -> dict:
-    m = E.classification_metrics(scored.withColumn("_g", F.lit(1)), ["_g"], "y_home", "p").first()
-    a = E.roc_auc(scored.withColumn("_g", F.lit(1)), ["_g"], "y_home", "p").first()
-    return {"log_loss": m["log_loss"] if m else None, "brier": m["brier"] if m else None,
-            "accuracy": m["accuracy"] if m else None, "auc": a["auc"] if a else None}
-
-
-def fit_fold(rows: DataFrame, cols: list[str], train_mask, reg: float = 0.1) -> tuple[ModelInputs, PipelineModel] | None:
-    train = rows.where(train_mask & F.col("y_home").isNotNull())
-    pos, neg = ML.class_counts(train, "y_home")
-    if pos == 0 or neg == 0:
-        return None
-    inputs = ModelInputs.fit(train, cols, "y_home")
-    return inputs, id_pipeline(cols, reg).fit(inputs.transform(train))
-
-
-def score_fold(fitted, rows: DataFrame) -> DataFrame:
-    inputs, model = fitted
-    return with_logit(model, inputs.transform(rows))
-
-
-SUMMARY_SCHEMA_SEASONS = ("season int, n_train bigint, n_test bigint, log_loss double, brier double, "
-                          "accuracy double, auc double, temperature double")
-SUMMARY_SCHEMA_WEEKS = SUMMARY_SCHEMA_SEASONS.replace("season int", "week int")
-
-
-def summarise(spark: SparkSession, rows: list[dict], key: str, schema: str) -> DataFrame:
-    df = spark.createDataFrame([tuple(r[k] for k in (key, "n_train", "n_test", "log_loss", "brier",
-                                                     "accuracy", "auc", "temperature")) for r in rows],
-                               schema)
-    mean = df.agg(F.lit(None).cast("int").alias(key), F.sum("n_train").alias("n_train"),
-                  F.sum("n_test").alias("n_test"), F.avg("log_loss").alias("log_loss"),
-                  F.avg("brier").alias("brier"), F.avg("accuracy").alias("accuracy"),
-                  F.avg("auc").alias("auc"), F.avg("temperature").alias("temperature"))
-    return df.unionByName(mean) if rows else df
-
-
-def backtest_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Per season: model on seasons before the previous one, temperature on the previous one.
-
-    The second season has one season before it, a fifth of which then serves the temperature.
-    """
-    run = Run(spark, folder, "backtest_seasons")
-    rows = game_rows_table(run)  # persisted once, read by every fold
-    cols = sum(feature_lists().values(), [])
-    labelled = rows.where(F.col("y_home").isNotNull())
-    seasons = [r[0] for r in labelled.select("season").distinct().orderBy("season").collect()]
-    out = []
-    for s in seasons:
-        if s < 2019 or s > 2025:
-            continue
-        earlier = labelled.where(F.col("season") < s).withColumn("in_holdout", F.col("season") == s - 1)
-        if s - 1 == seasons[0]:
-            earlier = run.stage(ML.stratified_holdout(earlier.drop("in_holdout"), "y_home", "game_id", 0.2, seed=42),
-                                f"fold_season_{s}")
-        fitted = fit_fold(earlier, cols, ~F.col("in_holdout"))
-        test = labelled.where(F.col("season") == s)
-        if fitted is None:
-            continue
-        calib = score_fold(fitted, earlier.where("in_holdout"))
-        t = ML.fit_temperature(calib, "logit", "y_home")["temperature"] or 1.0
-        scored = score_fold(fitted, test).withColumn("p", clamp(sigmoid(F.col("logit") / t), PROB_LO, PROB_HI))
-        met = fold_metrics(scored)
-        out.append({"season": s, "n_train": labelled.where(F.col("season") < s).count(),
-                    "n_test": test.count(), "temperature": float(t), **met})
-    return summarise(spark, out, "season", SUMMARY_SCHEMA_SEASONS)
-
-
-def backtest_weeks(spark: SparkSession, folder: str, season: int = 2024) -> DataFrame:
-    """Per test-season week: fresh fit on 80% of earlier games, bounded temperature on the rest."""
-    run = Run(spark, folder, "backtest_weeks")
-    rows = game_rows_table(run)
-    cols = sum(feature_lists().values(), [])
-    labelled = rows.where(F.col("y_home").isNotNull())
-    weeks = [r[0] for r in labelled.where(F.col("season") == season).select("week").distinct()
-             .orderBy("week").collect()]
-    out = []
-    for w in weeks:
-        if w < 2:
-            continue
-        before = (F.col("season") < season) | ((F.col("season") == season) & (F.col("week") < w))
-        earlier = ML.stratified_holdout(labelled.where(before), "y_home", "game_id", 0.2, seed=42)
-        earlier = run.stage(earlier, f"fold_week_{w}")
-        n_train = earlier.count()
-        fitted = fit_fold(earlier, cols, ~F.col("in_holdout"))
-        if fitted is None:
-            continue
-        if n_train < SMALL_FOLD_GAMES:
-            t = SMALL_FOLD_TEMPERATURE
-        else:
-            calib = score_fold(fitted, earlier.where(F.col("in_holdout")))
-            t = ML.fit_temperature_bounded(calib, "logit", "y_home")["temperature"]
-        test = labelled.where((F.col("season") == season) & (F.col("week") == w))
-        scored = score_fold(fitted, test).withColumn("p", clamp(sigmoid(F.col("logit") / t), PROB_LO, PROB_HI))
-        out.append({"week": w, "n_train": n_train, "n_test": test.count(), "temperature": float(t),
-                    **fold_metrics(scored)})
-    return summarise(spark, out, "week", SUMMARY_SCHEMA_WEEKS)
+    return preds.select("game_id", "split", "pred_home_score", "pred_away_score", "pred_margin", "pred_total")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators import form as FM
@@ -107,26 +107,57 @@ def team_week_table(run: Run, prior: str = "to_date") -> DataFrame:
     return TWK.league_relative(tw, f.teams)
 
 
-def team_week_features_frame(run: Run, model_inputs: bool = False) -> DataFrame:
+def team_week_features_frame(run: Run) -> DataFrame:
     """Pre-game team-week features.
 
     Every column is known before the team-week's game: same-week statistics
     are replaced by their previous row, rolled over earlier rows only, priors
     use weeks up to the row's own, and win rates come from earlier games.
-    ``model_inputs`` keeps only the rolling means and trends the models read
-    (no previous values or slopes), which shortens the plan considerably.
     """
     f = run.feeds
     tw = run.stage(team_week_table(run), "team_week_stats_full")
-    rows = panel(tw.select(*TW, *FORM_COLUMNS), f.games_all)
-    if not model_inputs:
-        rows = slope(rows, ["team"], ["season", "week"], FORM_COLUMNS)
+    rows = slope(panel(tw.select(*TW, *FORM_COLUMNS), f.games_all), ["team"], ["season", "week"], FORM_COLUMNS)
     rolled = roll(rows, ["team"], ["season", "week"], FORM_COLUMNS)
     filled = early_fill(rolled, f.teams, FORM_COLUMNS, prior="to_date")
-    if model_inputs:
-        filled = filled.drop(*FORM_COLUMNS)
-    wins = FM.win_rates(S.games_to_teams(f.games_reg))
-    return filled.join(wins, TW, "left")
+    return filled.join(FM.win_rates(S.games_to_teams(f.games_reg)), TW, "left")
+
+
+FORM_MEASURES = ("l4", "l8", "trend")
+
+
+def form_arrays(run: Run, stats: list[str], max_week: int = 3) -> DataFrame:
+    """(season, week, team, form): the rolling means and trends of many statistics in one array.
+
+    The values equal those of ``team_week_features_frame``, in the order of ``stats`` and, for each,
+    of ``FORM_MEASURES``. Statistics are rows while they are rolled, so the plan stays small however
+    many there are.
+    """
+    f = run.feeds
+    tw = run.stage(lambda: team_week_table(run), "team_week_stats_full")
+    rows = panel(tw.select(*TW, F.array(*[F.col(c).cast("double") for c in stats]).alias("_stats")), f.games_all)
+    rows = attach_team_attrs(rows, "team", f.teams, {"league": "_league"})
+    values = F.coalesce("_stats", F.array_repeat(F.lit(None).cast("double"), len(stats)))
+    rows = rows.select(*TW, "_league", F.posexplode(values).alias("_place", "x"))
+    rolled = roll(rows, ["team", "_place"], ["season", "week"], ["x"])
+    before = Window.partitionBy("_g", "_s", "_p").orderBy("_w").rowsBetween(Window.unboundedPreceding, 0)
+    weekly = (rolled.where(F.col("week") <= max_week)
+              .groupBy(F.col("_league").alias("_g"), F.col("season").alias("_s"), F.col("_place").alias("_p"), F.col("week").alias("_w"))
+              .agg(F.sum("x").alias("_sum"), F.count("x").alias("_n")))
+    means = weekly.select("_g", "_s", "_p", "_w", F.try_divide(F.sum("_sum").over(before), F.sum("_n").over(before)).alias("_mean"))
+    same = (F.col("_league").eqNullSafe(F.col("_g")) & (F.col("season") == F.col("_s")) & (F.col("_place") == F.col("_p"))
+            & (F.col("week") == F.col("_w")))
+    early = F.col("week") <= max_week
+    measures = F.array(F.coalesce("x_l4", "_mean"), F.coalesce("x_l8", "_mean"),
+                       F.when(early, F.coalesce("x_trend", F.lit(0.0))).otherwise(F.col("x_trend")))
+    found = rolled.join(means, same, "left").groupBy(*TW).agg(
+        F.array_sort(F.collect_list(F.struct("_place", measures.alias("_measures")))).alias("_all"))
+    return found.select(*TW, F.flatten(F.col("_all._measures")).alias("form"))
+
+
+def form_columns(stats: list[str], names: list[str]) -> list[F.Column]:
+    """Chosen means and trends of ``form_arrays`` as columns."""
+    places = {f"{c}_{m}": i for i, (c, m) in enumerate((c, m) for c in stats for m in FORM_MEASURES)}
+    return [F.get("form", F.lit(places[name])).alias(name) for name in names]
 
 
 # ---------------------------------------------------------------- jobs

@@ -21,7 +21,8 @@ def write_weekly_csv(df: DataFrame, path: str, order: list, season: str = "seaso
              .sortWithinPartitions("pick_season", "pick_week", *order))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", True).partitionBy("pick_season", "pick_week").csv(path))
-    written = df.sparkSession.read.option("header", True).csv(path)
+    schema = out.schema  # given, as there is none to infer when no week has rows
+    written = df.sparkSession.read.option("header", True).schema(schema).csv(path)
     weeks = df.select(F.col(season).alias("pick_season"), F.col(week).alias("pick_week")).distinct()
     return (written.join(weeks, ["pick_season", "pick_week"], "left_semi")
                    .groupBy(F.col("pick_season").cast("int").alias("season"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from gridcast.plans.run import Run
-from gridcast.plans.team_features import team_week_features_frame
+from gridcast.plans.team_features import FORM_COLUMNS, form_arrays
 
 SEASON, WEEK = 2024, 4
 
@@ -27,7 +27,7 @@ def _perturbed_copy(spark, src, dst):
 
 
 def _features(spark, folder, job):
-    out = team_week_features_frame(Run(spark, folder, job), model_inputs=True)
+    out = form_arrays(Run(spark, folder, job), FORM_COLUMNS)
     early = (F.col("season") < SEASON) | ((F.col("season") == SEASON) & (F.col("week") <= WEEK))
     return out.where(early)
 
