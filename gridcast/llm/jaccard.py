@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.links import components
@@ -25,6 +25,8 @@ from gridcast.session import cut_lineage
 
 # Shingles that one side of a comparison block holds.
 BLOCK_SHINGLES = 2_000_000
+# Keys of documents that one task sorts.
+TASK_KEYS = 1_000_000
 _BITMAP_WORDS = 32
 _SEEDS = 4
 
@@ -77,6 +79,10 @@ class Tiles:
             return []
         return [band, band + 1] if 100 * size >= self.percent * self.edges[band + 1] else [band]
 
+    def parts(self, size: int) -> int:
+        """The parts that a set of this size is split into, at the first seed."""
+        return sum(self.splits[tile][0] for tile in self.of(size))
+
     def _split(self, tile: int) -> tuple[int, int, int]:
         """(parts of a set, parts that may be thin, shingles below which a part is thin).
 
@@ -188,11 +194,11 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(x), int(x.sum(dtype=np.uint64)), int(mix(x).sum(dtype=np.uint64)))
+            found = [(len(x), int(x.sum(dtype=np.uint64)), int(mix(x).sum(dtype=np.uint64)), tiles.parts(len(x)))
                      for _, x in shingle_sets(batch.column(1), width)]
-            columns = np.array(found, np.uint64).reshape(-1, 3).view(np.int64)
+            columns = np.array(found, np.uint64).reshape(-1, 4).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns.T.copy())],
-                                             ["doc_id", "n_shingles", "low", "high"])
+                                             ["doc_id", "n_shingles", "low", "high", "n_parts"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,16 +213,20 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
                          pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "key"])
                     rows, keys = [], []
 
-    sets = cut_lineage(source.mapInArrow(sizes, "doc_id long, n_shingles long, low long, high long"))
+    sets = cut_lineage(source.mapInArrow(sizes, "doc_id long, n_shingles long, low long, high long, n_parts long"))
     same = ["n_shingles", "low", "high"]
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first"), F.sum("n_shingles").alias("total"))
     copies = (filled.join(classes, same).where("doc_id != first").select("doc_id", F.col("first").alias("other")))
 
-    keyed = source.where("doc_id is not null").mapInArrow(parts, "doc_id long, key long").repartition("key")
-    shared = (keyed.groupBy("key").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))
-              .where("other != last").select(F.col("key").alias("common"), "other"))
-    candidates = keyed.join(shared, F.col("key") == F.col("common")).where("doc_id != other").select("doc_id", "other").distinct()
+    # One shuffle brings the documents of a key together, in order, and each is linked to the first. A
+    # key holds a document once, so even copies of a third of all documents weigh little on a task.
+    total = sets.agg(F.sum("n_parts")).first()[0] or 0
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_KEYS + 1)
+    so_far = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = source.where("doc_id is not null").mapInArrow(parts, "doc_id long, key long").repartition(tasks, "key")
+    candidates = (keyed.select("doc_id", F.first("doc_id").over(so_far).alias("other"))
+                  .where("doc_id != other").distinct())
     clusters = components(candidates, "doc_id", "other")
     members = (clusters.join(classes.select("first", "n_shingles"), F.col("id") == F.col("first"))
                .select("component", F.col("id").alias("doc_id"), "n_shingles"))
@@ -246,12 +256,16 @@ def drop_similar(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFram
     Rows that share both doc_id and text are deliveries of one document, and one of them stays. Rows
     of one doc_id with different texts, and rows without a doc_id, are not reduced.
     """
+    mark = "_mark"
+    while any(name.startswith(mark) for name in docs.columns):
+        mark += "_"
+    own, first, copies = f"{mark}_id", f"{mark}_first", f"{mark}_copies"
     groups = similar_documents(docs, percent, width).where("doc_id is not null")
-    marked = cut_lineage(groups.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.min("component_id").alias("_first"), F.count("*").alias("_n")).where("_id != _first or _n > 1"))
-    same = F.col("doc_id") == F.col("_id")
-    kept = docs.join(marked.where("_id != _first"), same, "left_anti")
-    repeated = marked.where("_id = _first")
+    marked = cut_lineage(groups.groupBy(F.col("doc_id").alias(own)).agg(
+        F.min("component_id").alias(first), F.count("*").alias(copies)).where((F.col(own) != F.col(first)) | (F.col(copies) > 1)))
+    same = F.col("doc_id") == F.col(own)
+    kept = docs.join(marked.where(F.col(own) != F.col(first)), same, "left_anti")
+    repeated = marked.where(F.col(own) == F.col(first))
     if repeated.isEmpty():
         return kept
     once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.samples import even_sample
@@ -155,16 +155,25 @@ def train(texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 5
     return weights
 
 
+def _excerpt(text: Column) -> Column:
+    """Windows from all over a text, drawn by a hash of doc_id; a short text as it is."""
+    windows = F.ceil(F.octet_length(text) / WINDOW)
+    starts = [1 + WINDOW * F.pmod(F.xxhash64("doc_id", F.lit(i)), windows) for i in range(SAMPLE_BYTES // WINDOW)]
+    drawn = F.concat(*[F.substring(text, start.cast("int"), F.lit(WINDOW)) for start in starts])
+    return F.when(F.octet_length(text) <= SAMPLE_BYTES, text).otherwise(drawn)
+
+
 def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> tuple[list[str], Weights]:
     """Learn the languages of (doc_id, text, lang) from a bounded sample of its rows.
 
     The sample holds about `sample_texts` rows, in equal numbers per language where there are
-    enough, and `SAMPLE_BYTES` of each text. Rows without text or language are ignored.
+    enough, and of each text `SAMPLE_BYTES` in windows drawn by hash from its whole length. Rows
+    without text or language are ignored; repeated rows count as often as they are drawn.
     """
     rows = labelled.where("length(text) > 0")
     languages = max(1, rows.where("lang is not null").select("lang").distinct().count())
     drawn = (even_sample(rows, "lang", max(1, sample_texts // languages))
-             .select(F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES).alias("text"), "lang", "doc_id")
+             .select(_excerpt(F.col("text").cast("binary")).alias("text"), "lang", "doc_id")
              .toPandas().sort_values(["doc_id", "lang", "text"]))
     names = sorted(drawn["lang"].unique())
     labels = np.array([names.index(x) for x in drawn["lang"]], int)
