@@ -21,11 +21,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep documents whose language is recognised, and set `lang` to it.
 
     Documents without letters go. The network learns from the documents that name a language; if
-    none does, those with letters cannot be told apart and all go.
+    none does, no language can be told and all documents stay as they are. Other columns are kept,
+    even those named like the network's own results.
     """
     names, weights = language.fit_languages(docs)
-    found = language.predict_languages(docs, names, weights).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    if not names:
+        return docs
+    clashing = {name: f"{name} (document)" for name in ("lang_pred", "score") if name in docs.columns}
+    found = language.predict_languages(docs.withColumnsRenamed(clashing), names, weights)
+    found = found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).drop("lang_pred", "score")
+    return found.withColumnsRenamed({new: old for old, new in clashing.items()}).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
