@@ -27,6 +27,8 @@ from gridcast.session import cut_lineage
 BLOCK_SHINGLES = 2_000_000
 # Keys of documents that one task sorts.
 TASK_KEYS = 1_000_000
+# Size bands there may be; a power of two.
+MOST_TILES = 256
 _BITMAP_WORDS = 32
 _SEEDS = 4
 
@@ -108,10 +110,12 @@ class Tiles:
         """Hashes of the parts of a set, one of which it shares with any similar set of other content.
 
         Thin parts are poor evidence. A set with more of them than allowed is split again with
-        another seed, as is any partner with as many; after the last seed they count too.
+        another seed, as is any partner with as many; after the last seed they count too. The lowest
+        bits of a hash are the number of its tile.
         """
-        found = []
+        every = []
         for tile in self.of(len(shingles)):
+            found = []
             parts, spare, thick = self.splits[tile]
             for seed in range(_SEEDS):
                 values = np.sort(mix(shingles + np.uint64(seed))) if seed else shingles
@@ -126,7 +130,8 @@ class Tiles:
             else:
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
                 found += [keys[~full], mix(mix(empty) + np.uint64(tile))]
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+            every += [(x & ~np.uint64(MOST_TILES - 1)) | np.uint64(tile) for x in found]
+        return np.concatenate(every) if every else np.zeros(0, np.uint64)
 
 
 def link_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -225,17 +230,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_KEYS + 1)
     so_far = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keyed = source.where("doc_id is not null").mapInArrow(parts, "doc_id long, key long").repartition(tasks, "key")
-    candidates = (keyed.select("doc_id", F.first("doc_id").over(so_far).alias("other"))
-                  .where("doc_id != other").distinct())
-    clusters = components(candidates, "doc_id", "other")
-    members = (clusters.join(classes.select("first", "n_shingles"), F.col("id") == F.col("first"))
-               .select("component", F.col("id").alias("doc_id"), "n_shingles"))
-    blocks = members.groupBy("component").agg(
+    linked = (keyed.select(F.pmod("key", F.lit(MOST_TILES)).cast("int").alias("tile"), "doc_id",
+                           F.first("doc_id").over(so_far).alias("other")).where("doc_id != other").distinct())
+    # Candidates are chained within a tile only, or chance links would join sets of all sizes to one cluster.
+    candidates = linked.select(F.struct("tile", "doc_id").alias("own"), F.struct("tile", F.col("other").alias("doc_id")).alias("other"))
+    clusters = components(candidates, "own", "other").select("id.tile", "id.doc_id", F.col("component.doc_id").alias("component"))
+    members = clusters.join(classes.select("first", "n_shingles"), F.col("doc_id") == F.col("first")).drop("first")
+    cluster = ["tile", "component"]
+    blocks = members.groupBy(*cluster).agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    dealt = (members.join(blocks, "component").withColumn("own", own)
+    dealt = (members.join(blocks, cluster).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", "doc_id", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+             .select(*cluster, "doc_id", "own", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
 
     def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sets = [x for _, x in shingle_sets(pa.array(group["text"], pa.binary()), width)]
@@ -243,7 +250,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
         out = pd.DataFrame({"doc_id": ids, "other": ids[link_block(sets, percent)]})
         return out[out["doc_id"] != out["other"]]
 
-    links = (source.join(dealt, "doc_id").groupBy("component", "a", "b")
+    links = (source.join(dealt, "doc_id").groupBy(*cluster, "a", "b")
              .applyInPandas(link, "doc_id long, other long"))
     groups = components(links.unionByName(copies), "doc_id", "other")
     return (sets.join(groups, sets["doc_id"] == groups["id"], "left")
