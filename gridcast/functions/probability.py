@@ -50,8 +50,3 @@ def log_loss_term(y: Column | str, p: Column | str, eps: float = 1e-7) -> Column
     q = clamp(p, eps, 1.0 - eps)
     y = col_of(y)
     return -(y * F.log(q) + (1.0 - y) * F.log(1.0 - q))
-
-
-def scalar_log_loss(y_mean: float, eps: float = 1e-6) -> float:
-    q = min(max(y_mean, eps), 1.0 - eps)
-    return -(y_mean * math.log(q) + (1.0 - y_mean) * math.log(1.0 - q))

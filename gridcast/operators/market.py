@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import clamp
-from gridcast.functions.probability import logit, sigmoid
+from gridcast.functions.probability import american_to_prob, logit, sigmoid
 from gridcast.functions.text import normalise_name
 from gridcast.operators.panel import keep_last_by
 from gridcast.operators.teams import team_lookup
@@ -194,3 +194,35 @@ def overlay_filter(df: DataFrame, prob_low: float = 0.10, prob_high: float = 0.9
     return df.where(in_band(F.col("p_final"), prob_low, prob_high)
                     & in_band(F.col("p_market_cal"), prob_low, prob_high)
                     & in_band(F.abs(F.col("edge")), edge_min, edge_max))
+
+
+def line_movement(odds: DataFrame) -> DataFrame:
+    """How each bookmaker's home-win probability moved from its first to its last quote before kick-off.
+
+    A pull is a quote of a bookmaker that prices both sides.  Names match by their letters and digits;
+    the last price in the document wins, and a price of 0 is none.  Repeated rows count once, and the
+    order in which pulls arrive never matters.  A pull without a readable kick-off time is left out.
+    """
+    def plain(name: Column) -> Column:
+        return F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
+
+    def price(side: str) -> Column:
+        own = F.filter("bookmakers", lambda b: b["key"] == F.col("bookmaker"))
+        markets = F.filter(F.flatten(F.transform(own, lambda b: F.coalesce(b["markets"], F.array()))), lambda m: m["key"] == "h2h")
+        outcomes = F.flatten(F.transform(markets, lambda m: F.coalesce(m["outcomes"], F.array())))
+        fits = F.filter(outcomes, lambda o: (plain(o["name"]) == plain(F.col(side))) & (o["price"] != 0) & ~F.isnan(o["price"]))
+        return F.try_element_at(fits, F.lit(-1))["price"]
+
+    before = F.col("pulled_at") < F.try_to_timestamp("commence_time")
+    keys = F.array_distinct(F.transform("bookmakers", lambda b: b["key"]))
+    quotes = (odds.where(before).distinct().select("*", F.explode(keys).alias("bookmaker")).where(F.col("bookmaker").isNotNull())
+              .select("event_id", "bookmaker", "pulled_at", price("home_team").alias("_home"), price("away_team").alias("_away"))
+              .where("_home is not null and _away is not null")
+              .select("event_id", "bookmaker", "pulled_at", american_to_prob("_home").alias("_home"), american_to_prob("_away").alias("_away")))
+    quote = F.struct("pulled_at", (F.col("_home") / (F.col("_home") + F.col("_away"))).alias("p"),
+                     (F.col("_home") + F.col("_away") - 1).alias("margin"))
+    ends = quotes.groupBy("event_id", "bookmaker").agg(F.count("*").alias("n_quotes"), F.min(quote).alias("_open"), F.max(quote).alias("_close"))
+    return ends.select(
+        "event_id", "bookmaker", "n_quotes", F.col("_open.pulled_at").alias("opened_at"), F.col("_close.pulled_at").alias("closed_at"),
+        F.col("_open.p").alias("p_open"), F.col("_close.p").alias("p_close"), (F.col("_close.p") - F.col("_open.p")).alias("move"),
+        F.col("_close.margin").alias("margin_close"))

@@ -153,14 +153,6 @@ def fit_ridge(df: DataFrame, cols: list[str], label: str, alpha: float) -> tuple
     return [float(v) for v in model.coefficients], float(model.intercept)
 
 
-def linear_expr(cols: list[str], coefs: list[float], intercept: float) -> Column:
-    expr = F.lit(intercept)
-    for c, w in zip(cols, coefs):
-        if w != 0.0:
-            expr = expr + F.col(c) * F.lit(w)
-    return expr
-
-
 def stratified_holdout(df: DataFrame, label: str, key: str, fraction: float,
                        seed: int = 42, out: str = "in_holdout") -> DataFrame:
     """Exactly floor(fraction * n_c + 0.5) rows of each class are held out.

@@ -151,9 +151,3 @@ def market_probability(df: DataFrame) -> DataFrame:
     src = (F.when(both, F.lit("moneyline"))
             .when(F.col("spread_line").isNotNull(), F.lit("spread")))
     return out.select("*", p.alias("p_market"), src.alias("source"))
-
-
-def moneyline_only_prob(df: DataFrame, out: str = "p_mkt") -> DataFrame:
-    """De-vigged moneyline probability with no spread fallback."""
-    ih, ia = american_to_prob("home_moneyline"), american_to_prob("away_moneyline")
-    return df.withColumn(out, F.when(ih.isNotNull() & ia.isNotNull(), ih / (ih + ia)))

@@ -62,6 +62,11 @@ def flatten_odds(spark: SparkSession, folder: str) -> DataFrame:
     return M.flatten_odds(Run(spark, folder, "flatten_odds").feeds.odds_events)
 
 
+def line_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last quote of every bookmaker for every fixture, and the move between them."""
+    return M.line_movement(Run(spark, folder, "line_movement").feeds.odds_events)
+
+
 def match_odds(spark: SparkSession, folder: str) -> DataFrame:
     f = Run(spark, folder, "match_odds").feeds
     return M.match_odds(f.games_reg, M.flatten_odds(f.odds_events), f.teams)
