@@ -5,13 +5,16 @@ at most d shingles, so if each set is split into more than d parts by hash, at l
 same in both. Sets that share the hash of a part are candidates. Candidate clusters are compared
 in blocks: bit counts of hashed bitmaps bound the overlap from above, and only then are the exact
 sets intersected.
+
+Most documents never get that far: a set resembles none if fewer of its shingles occur in other
+documents than a similar set would have to share. Passages that many documents quote thus link nobody.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -81,10 +84,6 @@ class Tiles:
             return []
         return [band, band + 1] if 100 * size >= self.percent * self.edges[band + 1] else [band]
 
-    def parts(self, size: int) -> int:
-        """The parts that a set of this size is split into, at the first seed."""
-        return sum(self.splits[tile][0] for tile in self.of(size))
-
     def _split(self, tile: int) -> tuple[int, int, int]:
         """(parts of a set, parts that may be thin, shingles below which a part is thin).
 
@@ -183,6 +182,25 @@ def _common(one: np.ndarray, other: np.ndarray) -> int:
     return int((one[np.minimum(at, len(one) - 1)] == other).sum())
 
 
+def _keyed(texts: DataFrame, width: int, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(doc_id, key) for each of the `keys` of the shingle set of each text."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, shingles in shingle_sets(batch.column(1), width):
+                own = keys(shingles)
+                rows.append(np.full(len(own), row))
+                found.append(own)
+                if len(found) >= 512 or row == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.concatenate(rows))),
+                         pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
+                    rows, found = [], []
+
+    return texts.select("doc_id", "text").mapInArrow(emit, "doc_id long, key long")
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
                       block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Return (doc_id, n_shingles, component_id) for every document.
@@ -199,37 +217,35 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(x), int(x.sum(dtype=np.uint64)), int(mix(x).sum(dtype=np.uint64)), tiles.parts(len(x)))
+            found = [(len(x), int(x.sum(dtype=np.uint64)), int(mix(x).sum(dtype=np.uint64)))
                      for _, x in shingle_sets(batch.column(1), width)]
-            columns = np.array(found, np.uint64).reshape(-1, 4).view(np.int64)
+            columns = np.array(found, np.uint64).reshape(-1, 3).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns.T.copy())],
-                                             ["doc_id", "n_shingles", "low", "high", "n_parts"])
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, keys = [], []
-            for row, shingles in shingle_sets(batch.column(1), width):
-                own = tiles.keys(shingles)
-                rows.append(np.full(len(own), row))
-                keys.append(own)
-                if len(keys) >= 512 or row == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.concatenate(rows))),
-                         pa.array(np.concatenate(keys).view(np.int64))], ["doc_id", "key"])
-                    rows, keys = [], []
+                                             ["doc_id", "n_shingles", "low", "high"])
 
-    sets = cut_lineage(source.mapInArrow(sizes, "doc_id long, n_shingles long, low long, high long, n_parts long"))
+    sets = cut_lineage(source.mapInArrow(sizes, "doc_id long, n_shingles long, low long, high long"))
     same = ["n_shingles", "low", "high"]
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first"), F.sum("n_shingles").alias("total"))
     copies = (filled.join(classes, same).where("doc_id != first").select("doc_id", F.col("first").alias("other")))
 
-    # One shuffle brings the documents of a key together, in order, and each is linked to the first. A
-    # key holds a document once, so even copies of a third of all documents weigh little on a task.
-    total = sets.agg(F.sum("n_parts")).first()[0] or 0
+    # Exact copies of an earlier document need no search, and neither do documents that share too little
+    # with all others together.
+    extra = copies.join(classes, F.col("doc_id") == F.col("first"), "left_anti").select("doc_id")
+    texts = source.where("doc_id is not null").join(extra, "doc_id", "left_anti")
+    total = filled.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_KEYS + 1)
+    everywhere = Window.partitionBy("key")
+    met = (_keyed(texts, width, lambda shingles: shingles).repartition(tasks, "key")
+           .select("doc_id", (F.min("doc_id").over(everywhere) != F.max("doc_id").over(everywhere)).alias("met"))
+           .where("met").groupBy("doc_id").agg(F.count("*").alias("n_met")))
+    smallest = classes.groupBy(F.col("first").alias("doc_id")).agg(F.min("n_shingles").alias("n"))
+    live = met.join(smallest, "doc_id").where(F.col("n_met") * 100 >= F.col("n") * percent)
+    texts = cut_lineage(texts.join(live, "doc_id", "left_semi"))
+
+    # One shuffle brings the documents of a key together, in order, and each is linked to the first.
     so_far = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = source.where("doc_id is not null").mapInArrow(parts, "doc_id long, key long").repartition(tasks, "key")
+    keyed = _keyed(texts, width, tiles.keys).repartition(tasks, "key")
     linked = (keyed.select(F.pmod("key", F.lit(MOST_TILES)).cast("int").alias("tile"), "doc_id",
                            F.first("doc_id").over(so_far).alias("other")).where("doc_id != other").distinct())
     # Candidates are chained within a tile only, or chance links would join sets of all sizes to one cluster.
@@ -250,7 +266,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
         out = pd.DataFrame({"doc_id": ids, "other": ids[link_block(sets, percent)]})
         return out[out["doc_id"] != out["other"]]
 
-    links = (source.join(dealt, "doc_id").groupBy(*cluster, "a", "b")
+    links = (texts.join(dealt, "doc_id").groupBy(*cluster, "a", "b")
              .applyInPandas(link, "doc_id long, other long"))
     groups = components(links.unionByName(copies), "doc_id", "other")
     return (sets.join(groups, sets["doc_id"] == groups["id"], "left")
