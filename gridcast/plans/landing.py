@@ -37,9 +37,12 @@ def ingest_schedules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_injuries(spark: SparkSession, folder: str, season_paths: list[str] | None = None) -> DataFrame:
-    """Injury reports in one declared schema; unreadable season inputs are skipped."""
+    """Injury reports in one declared schema; unreadable season inputs are skipped and reported.
+
+    Each season of a partitioned table is an input of its own.
+    """
     run = Run(spark, folder, "ingest_injuries")
-    paths = season_paths or [table_path(folder, "injuries")]
+    paths = season_paths or I.season_inputs(spark, table_path(folder, "injuries"))
     raw, skipped = I.read_tolerant(spark, paths)
     if skipped:
         spark.createDataFrame([(p,) for p in skipped], "path string") \

@@ -18,6 +18,7 @@ A store folder holds:
 
 from __future__ import annotations
 
+import time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +113,7 @@ def apply_increment(spark: SparkSession, store: str, increment: int, increment_f
     final = spark.read.parquet(f"{store}/tables/final_scores")
     core, _ = build_games_core(run, final=final)
     core.write.mode("overwrite").parquet(f"{store}/tables/games_core/version={increment}")
-    spark.createDataFrame([(increment, no_wp)], "committed int, no_wp boolean") \
+    spark.createDataFrame([(time.time_ns(), no_wp)], "committed_at long, no_wp boolean") \
         .withColumn("increment", F.lit(increment)) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("increment").parquet(f"{store}/commits")
@@ -124,12 +125,13 @@ def previous_no_wp(spark: SparkSession, store: str) -> bool | None:
         commits = spark.read.parquet(f"{store}/commits")
     except Exception:  # no commit yet
         return None
-    row = commits.orderBy(F.col("increment").desc()).select("no_wp").first()
+    row = commits.orderBy(F.col("committed_at").desc()).select("no_wp").first()
     return None if row is None else bool(row[0])
 
 
 def current_version(spark: SparkSession, store: str) -> int | None:
-    return spark.read.parquet(f"{store}/commits").agg(F.max("increment")).first()[0]
+    """The increment committed last, which may be an older one that arrived again with corrections."""
+    return spark.read.parquet(f"{store}/commits").agg(F.max_by("increment", "committed_at")).first()[0]
 
 
 def current_games_core(spark: SparkSession, store: str) -> DataFrame:

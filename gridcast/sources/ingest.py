@@ -1,13 +1,14 @@
 """Landing jobs: declared schemas, clean keys, canonical codes, quarantine, partitioned writes.
 
-Landed tables are partitioned by season and written with dynamic partition
-overwrite, so re-running a load replaces exactly the seasons it carries and
-never duplicates rows.
+Landed tables are partitioned by season alone and written with dynamic partition
+overwrite, so re-running a load replaces exactly the seasons it carries, leaves
+no row of an earlier load in them and never duplicates rows.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -63,16 +64,18 @@ def land_plays(raw: DataFrame, schedules: DataFrame, teams: DataFrame) -> DataFr
 
 def ingest_plays_to(spark: SparkSession, plays_path: str, schedules: DataFrame, teams: DataFrame,
                     out_dir: str) -> DataFrame:
-    """Land plays under ``out_dir`` and return the seasons of this load.
+    """Land plays under ``out_dir`` and return the clean ones of the seasons of this load.
 
-    One write deals clean and orphan plays to partitions of their own; loading a season again
-    replaces it.
+    Clean and orphan plays of a season share its partition, so loading a season again replaces both.
+    Within a file they lie apart, and readers of one status skip the other.
     """
     raw = spark.read.parquet(plays_path)
-    write_partitions(land_plays(raw, schedules, teams), f"{out_dir}/plays", ["status", "season"])
-    landed = spark.read.parquet(f"{out_dir}/plays").where(F.col("status") == "clean")
-    seasons = raw.select(F.col("season").cast("int").alias("season")).distinct()
-    return landed.join(F.broadcast(seasons), "season", "left_semi").select(*[f.name for f in PLAYS.fields])
+    landed = land_plays(raw, schedules, teams).sortWithinPartitions("season", "status")
+    write_partitions(landed, f"{out_dir}/season_plays", ["season"])
+    clean = spark.read.parquet(f"{out_dir}/season_plays").where(F.col("status") == "clean")
+    seasons = raw.select(F.col("season").cast("int").alias("_season")).distinct()
+    kept = clean.join(F.broadcast(seasons), F.col("season").eqNullSafe(F.col("_season")), "left_semi")
+    return kept.select(*[f.name for f in PLAYS.fields])
 
 
 def require(df: DataFrame, required: list[str]) -> None:
@@ -96,12 +99,26 @@ def land_schedules(raw: DataFrame, teams: DataFrame) -> DataFrame:
                            for c in INGESTED_SCHEDULE_COLUMNS])
 
 
+def season_inputs(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table partitioned by season, one for each season; else the table itself.
+
+    Only file names are read, so a damaged file does not matter here.
+    """
+    files = spark.read.schema("season int").parquet(path).inputFiles()
+    folders = sorted({unquote(f).rsplit("/", 1)[0] for f in files})
+    return folders if folders and all("/season=" in f for f in folders) else [path]
+
+
 def read_tolerant(spark: SparkSession, paths: list[str]) -> tuple[DataFrame | None, list[str]]:
-    """Union of the readable inputs, by name; unreadable ones are skipped and reported."""
+    """Union of the readable inputs, by name; unreadable ones are skipped and reported.
+
+    An input named like ``.../season=2024`` gets its season from its name.
+    """
     frames, skipped = [], []
     for p in paths:
+        root, named, _ = p.partition("/season=")
         try:
-            df = spark.read.parquet(p)
+            df = (spark.read.option("basePath", root) if named else spark.read).parquet(p)
             df.count()  # reads the footer of every file, which a damaged one lacks
             frames.append(df)
         except (PySparkException, Py4JJavaError):
