@@ -150,6 +150,38 @@ def listed_starter_form(spark: SparkSession, folder: str) -> DataFrame:
     return form.join(core.select("game_id"), "game_id", "left_semi")
 
 
+def missing_by_split(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Per (split, side, feature): games, games without a label, and games that lack the feature.
+
+    `rows` has split, y_home and the arrays home and away, whose entries `names` names.
+    """
+    sides = F.inline(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("inputs")) for s in ("home", "away")]))
+    entries = rows.select("split", "y_home", sides).select("split", "y_home", "side", F.posexplode("inputs").alias("place", "x"))
+    counts = entries.groupBy("split", "side", "place").agg(
+        F.count("*").alias("n_games"), F.count_if(F.col("y_home").isNull()).alias("n_dropped"),
+        F.count_if(F.col("x").isNull()).alias("n_missing"))
+    feature = F.get(F.lit(names), F.col("place")).alias("feature")
+    return counts.select("split", "side", feature, "n_games", "n_dropped", "n_missing",
+                         (F.col("n_missing") / F.col("n_games")).alias("missing_rate"))
+
+
+def feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many games of each split fitting drops, and how often each input of a side is missing.
+
+    The median share of missing inputs per game is written beside the counts.
+    """
+    run = Run(spark, folder, "feature_coverage")
+    # The direction of travel is known exactly where its distance is.
+    distance = F.lit(SIDE_FEATURES.index("tz_travel"))
+    blocks = [F.concat(f"{s}_block", F.array_repeat(F.get(f"{s}_block", distance), 2)).alias(s) for s in ("home", "away")]
+    rows = run.stage(lambda: game_rows_table(run).select("split", "y_home", *blocks), "side_inputs_by_game")
+    inputs = F.concat("home", "away")
+    share = F.size(F.filter(inputs, lambda x: x.isNull())) / F.size(inputs)
+    rows.groupBy("split").agg(F.median(share).alias("median_missing_share")) \
+        .write.mode("overwrite").parquet(f"{run.dir}/missing_per_game")
+    return missing_by_split(rows, [*SIDE_FEATURES, "east_travel", "west_travel"])
+
+
 # ---------------------------------------------------------------- inputs of the fits
 
 def model_rows(run: Run) -> DataFrame:

@@ -10,6 +10,7 @@ from gridcast.operators import evaluate as E
 from gridcast.operators import market as M
 from gridcast.operators import modeling as ML
 from gridcast.operators.schedule import market_probability
+from gridcast.operators.standings import outlook
 from gridcast.plans import market_jobs as MJ
 from gridcast.plans.games import build_games_core, games_base
 from gridcast.plans.models import score_points, score_wins, train_points_models, train_win_model
@@ -214,6 +215,18 @@ def settle_bets(games: DataFrame, lines: DataFrame) -> DataFrame:
                        won.alias("won"), profit.alias("profit"))
 
 
+def season_outlook(spark: SparkSession, folder: str, season: int = 2025) -> DataFrame:
+    """Expected final wins of every team of a season, and its chance of the best record of its league.
+
+    Writes the probability used for each unplayed game.
+    """
+    run = Run(spark, folder, "season_outlook")
+    games = scored_games(run).where(F.col("season") == season)
+    games.where("y_home is null").select("game_id", "league", "week", "home_team", "away_team", "p_home_model") \
+        .write.mode("overwrite").parquet(f"{run.dir}/open_games")
+    return run.stage(outlook(games), "season_outlook")
+
+
 # ---------------------------------------------------------------- evaluation
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
