@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.links import components
 from gridcast.llm.words import byte_runs, mix, small_batches, spaced_words
-from gridcast.session import cut_lineage
+from gridcast.session import cut_lineage, materialize, run_dir
 
 # Shingles that one side of a comparison block holds.
 BLOCK_SHINGLES = 2_000_000
@@ -33,6 +33,9 @@ TASK_KEYS = 1_000_000
 # Size bands there may be; a power of two.
 MOST_TILES = 256
 _BITMAP_WORDS = 32
+# Bits of a shingle by which documents without partners are told. Shingles that agree in them by
+# chance only let a document through to the exact search.
+_FILTER_BITS = np.uint64((1 << 48) - 1)
 _SEEDS = 4
 
 
@@ -182,23 +185,27 @@ def _common(one: np.ndarray, other: np.ndarray) -> int:
     return int((one[np.minimum(at, len(one) - 1)] == other).sum())
 
 
-def _keyed(texts: DataFrame, width: int, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(doc_id, key) for each of the `keys` of the shingle set of each text."""
+def _keyed(texts: DataFrame, width: int, keys: Callable[[np.ndarray], np.ndarray], by_set: bool = False) -> DataFrame:
+    """(id, key) for each of the `keys` of the shingle set of each text.
+
+    The id is the doc_id, or with `by_set` the sum of the set, which copies have in common.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            names = batch.column(0).to_numpy()
+            ids, found = [], []
             for row, shingles in shingle_sets(batch.column(1), width):
                 own = keys(shingles)
-                rows.append(np.full(len(own), row))
+                name = shingles.sum(dtype=np.uint64).view(np.int64) if by_set else names[row]
+                ids.append(np.full(len(own), name, np.int64))
                 found.append(own)
                 if len(found) >= 512 or row == batch.num_rows - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.concatenate(rows))),
-                         pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "key"])
-                    rows, found = [], []
+                        [pa.array(np.concatenate(ids)), pa.array(np.concatenate(found).view(np.int64))], ["id", "key"])
+                    ids, found = [], []
 
-    return texts.select("doc_id", "text").mapInArrow(emit, "doc_id long, key long")
+    return texts.select("doc_id", "text").mapInArrow(emit, "id long, key long")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
@@ -229,23 +236,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5,
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first"), F.sum("n_shingles").alias("total"))
     copies = (filled.join(classes, same).where("doc_id != first").select("doc_id", F.col("first").alias("other")))
 
-    # Exact copies of an earlier document need no search, and neither do documents that share too little
-    # with all others together.
-    extra = copies.join(classes, F.col("doc_id") == F.col("first"), "left_anti").select("doc_id")
-    texts = source.where("doc_id is not null").join(extra, "doc_id", "left_anti")
+    # Sets that share too little with all others together need no search. Rows name a set by its sum, so
+    # exact copies do not count as others, and no text is shuffled to leave them out.
     total = filled.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_KEYS + 1)
+    named = source.where("doc_id is not null")
     everywhere = Window.partitionBy("key")
-    met = (_keyed(texts, width, lambda shingles: shingles).repartition(tasks, "key")
-           .select("doc_id", (F.min("doc_id").over(everywhere) != F.max("doc_id").over(everywhere)).alias("met"))
-           .where("met").groupBy("doc_id").agg(F.count("*").alias("n_met")))
-    smallest = classes.groupBy(F.col("first").alias("doc_id")).agg(F.min("n_shingles").alias("n"))
-    live = met.join(smallest, "doc_id").where(F.col("n_met") * 100 >= F.col("n") * percent)
-    texts = cut_lineage(texts.join(live, "doc_id", "left_semi"))
+    met = (_keyed(named, width, lambda shingles: shingles & _FILTER_BITS, by_set=True).repartition(tasks, "key")
+           .select(F.col("id").alias("low"), (F.min("id").over(everywhere) != F.max("id").over(everywhere)).alias("met"))
+           .where("met").groupBy("low").agg(F.count("*").alias("n_met")))
+    live = classes.join(met, "low").where(F.col("n_met") * 100 >= F.col("total") * percent).select(F.col("first").alias("doc_id"))
+    # As a table its size is known, so that Spark broadcasts it only if it is small.
+    live = materialize(live.distinct(), f"{run_dir(docs.sparkSession, 'near-copies')}/live")
+    texts = cut_lineage(named.join(live, "doc_id", "left_semi"))
 
     # One shuffle brings the documents of a key together, in order, and each is linked to the first.
     so_far = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = _keyed(texts, width, tiles.keys).repartition(tasks, "key")
+    keyed = _keyed(texts, width, tiles.keys).withColumnRenamed("id", "doc_id").repartition(tasks, "key")
     linked = (keyed.select(F.pmod("key", F.lit(MOST_TILES)).cast("int").alias("tile"), "doc_id",
                            F.first("doc_id").over(so_far).alias("other")).where("doc_id != other").distinct())
     # Candidates are chained within a tile only, or chance links would join sets of all sizes to one cluster.
