@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from gridcast.operators import quarterback as QB
 from gridcast.operators import schedule as S
 from gridcast.operators import vocab as V
 from gridcast.operators.form import rest_travel, win_rates
-from gridcast.operators.inputs import InputScaler, WeeklyMoments
+from gridcast.operators.inputs import InputScaler, WeeklyMoments, gated_gaps
 from gridcast.plans import features as FT
 from gridcast.plans import market_jobs as MJ
 from gridcast.plans import team_features as T_
@@ -54,6 +54,8 @@ TEAM_FEATURES = ([f"{c}_{s}" for c in T_.FORM_COLUMNS for s in T_.FORM_MEASURES]
                  + REST_FEATURES + INJURY_FEATURES)
 PASSER_FEATURES = QB.QB_FORM_COLUMNS + ["qb_changed"]
 SIDE_FEATURES = TEAM_FEATURES + PASSER_FEATURES
+# Circumstances that may make a gap between the sides count for more or less.
+GATES = ["rest_diff", "is_div", "is_prime", "wind"]
 
 
 # ---------------------------------------------------------------- game rows
@@ -207,13 +209,24 @@ def train_scaler(run: Run) -> InputScaler:
     return run.once("train_scaler", fit)
 
 
-def id_pipeline(reg: float) -> Pipeline:
-    """Logistic regression on scaled inputs and one-hot ids, with an L1 penalty."""
+def win_inputs(rows: DataFrame, scaler: InputScaler) -> DataFrame:
+    """Replace `inputs` by two vectors: `scaled`, and `gated`, the gaps between the sides times each gate."""
+    gated = gated_gaps("inputs", [GAME_FEATURES.index(c) for c in GATES], len(GAME_FEATURES), len(SIDE_FEATURES))
+    return (rows.withColumn("inputs", scaler.scaled())
+            .withColumns({"scaled": array_to_vector("inputs"), "gated": array_to_vector(gated)}).drop("inputs"))
+
+
+def id_pipeline(reg: float, gated: bool = False) -> Pipeline:
+    """Logistic regression on scaled inputs and one-hot ids, with an L1 penalty.
+
+    With `gated` it also reads the gaps between the sides times the gates.
+    """
     encoded = [f"{c}_oh" for c in ID_COLS]
+    sizes = {"scaled": len(input_names())} | ({"gated": len(GATES) * len(SIDE_FEATURES)} if gated else {})
     return Pipeline(stages=[
-        VectorSizeHint(inputCol="scaled", size=len(input_names()), handleInvalid="optimistic"),
+        *[VectorSizeHint(inputCol=name, size=size, handleInvalid="optimistic") for name, size in sizes.items()],
         OneHotEncoder(inputCols=ID_COLS, outputCols=encoded, dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=["scaled", *encoded], outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*sizes, *encoded], outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="y_home", regParam=reg, elasticNetParam=1.0,
                            standardization=False, maxIter=100, tol=1e-7)])
 
@@ -226,31 +239,56 @@ def with_logit(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- training
 
+def clearly_better(games: DataFrame, plain: Column, other: Column) -> bool:
+    """Whether the log-odds `other` lower log loss by more than the standard error of that gain.
+
+    `games` has the outcome y_home. A gain within its error is taken for chance.
+    """
+    def loss(logit: Column) -> Column:
+        return F.log1p(F.exp(-F.abs(logit))) + F.greatest(logit, F.lit(0.0)) - F.col("y_home") * logit
+
+    gain = loss(plain) - loss(other)
+    found = games.agg(F.avg(gain).alias("mean"), (F.stddev_samp(gain) / F.sqrt(F.count(gain))).alias("error")).first()
+    return found["error"] is not None and found["mean"] > found["error"]
+
+
 def train_win_model(run: Run) -> str:
-    """Fit the win classifier, choose its penalty and temperature on 2023, save it and return where."""
+    """Fit the win classifier, save it and return where.
+
+    Penalty and temperature are chosen on 2023 by log loss. Gated gaps are read if the best model with them
+    is clearly better there than the best one without. Every trial is written beside the model.
+    """
     store = ModelStore(run.spark, run.folder)
     rows = model_rows(run)
     scaler, before = train_scaler(run), store.current("win")
     vocab = V.build_vocab(rows) if before is None else V.extend_vocab(run.spark.read.parquet(f"{before}/vocab"), rows)
     vocab = run.stage(vocab, "model_vocab")
-    ready = run.stage(V.encode_ids(rows, vocab).where("y_home is not null and split in ('train', 'validate')")
-                      .select("split", "y_home", *ID_COLS, scaler.vector().alias("scaled")), "win_training_rows")
+    labelled = V.encode_ids(rows, vocab).where("y_home is not null and split in ('train', 'validate')")
+    ready = run.stage(win_inputs(labelled.select("split", "y_home", *ID_COLS, "inputs"), scaler), "win_training_rows")
 
-    def fit(reg: float) -> tuple[float, float, float, PipelineModel]:
-        model = id_pipeline(reg).fit(ready.where("split = 'train'"))
+    def fit(trial: tuple[bool, float]) -> tuple[float, bool, float, float, PipelineModel]:
+        gated, reg = trial
+        model = id_pipeline(reg, gated).fit(ready.where("split = 'train'"))
         found = ML.fit_temperature(with_logit(model, ready.where("split = 'validate'")), "logit", "y_home")
-        return found["log_loss"] if found["temperature"] else float("inf"), reg, found["temperature"] or 1.0, model
+        return found["log_loss"] if found["temperature"] else float("inf"), gated, reg, found["temperature"] or 1.0, model
 
     with ThreadPool(len(REG_GRID)) as pool:
-        tried = pool.map(inheritable_thread_target(run.spark)(fit), REG_GRID)
-    loss, reg, temperature, model = min(tried, key=lambda x: x[:2])
+        tried = pool.map(inheritable_thread_target(run.spark)(fit), [(gated, reg) for gated in (False, True) for reg in REG_GRID])
+    best, other = (min((x for x in tried if x[1] == gated), key=lambda x: x[:3]) for gated in (False, True))
+    both = with_logit(other[-1], with_logit(best[-1], ready.where("split = 'validate'")).withColumnRenamed("logit", "plain"))
+    if other[0] < best[0] and clearly_better(both, F.col("plain") / best[3], F.col("logit") / other[3]):
+        best = other
+    loss, gated, reg, temperature, model = best
 
     def write(path: str) -> None:
         model.write().save(f"{path}/pipeline")
         scaler.save(run.spark, f"{path}/scaler", input_names())
         vocab.coalesce(1).write.parquet(f"{path}/vocab")
-        run.spark.createDataFrame([(float(temperature), reg, loss)], "temperature double, reg double, log_loss double") \
+        run.spark.createDataFrame([(float(temperature), reg, gated, loss)],
+                                  "temperature double, reg double, gated boolean, log_loss double") \
             .coalesce(1).write.json(f"{path}/calibration")
+        run.spark.createDataFrame([x[:4] for x in tried], "log_loss double, gated boolean, reg double, temperature double") \
+            .coalesce(1).write.parquet(f"{path}/trials")
     return store.save("win", write)
 
 
@@ -281,11 +319,11 @@ def score_wins(run: Run, path: str) -> DataFrame:
     """
     spark = run.spark
     rows = V.encode_ids(model_rows(run), spark.read.parquet(f"{path}/vocab"))
-    rows = rows.select("game_id", "season", "week", "split", "y_home", *ID_COLS,
-                       InputScaler.load(spark, f"{path}/scaler").vector().alias("scaled"))
+    rows = win_inputs(rows.select("game_id", "season", "week", "split", "y_home", *ID_COLS, "inputs"),
+                      InputScaler.load(spark, f"{path}/scaler"))
     saved = read_if_present(spark, f"{path}/calibration", "temperature double")
     temperature = (saved.first() or [None])[0] if saved is not None else None
-    scored = with_logit(PipelineModel.load(f"{path}/pipeline"), rows).drop("scaled", *ID_COLS)
+    scored = with_logit(PipelineModel.load(f"{path}/pipeline"), rows).drop("scaled", "gated", *ID_COLS)
     return scored.withColumn("p_home_model", clamp(sigmoid(F.col("logit") / (temperature or 1.0)), PROB_LO, PROB_HI))
 
 

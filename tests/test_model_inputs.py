@@ -9,7 +9,7 @@ import pytest
 from gridcast.operators import modeling as ML
 from gridcast.operators import quarterback as QB
 from gridcast.operators import vocab as V
-from gridcast.operators.inputs import InputScaler, WeeklyMoments
+from gridcast.operators.inputs import InputScaler, WeeklyMoments, gated_gaps
 from gridcast.plans import backtests
 from gridcast.plans import team_features as T
 from gridcast.plans.predictions import settle_bets
@@ -32,6 +32,12 @@ def test_weekly_moments_add_up_to_a_scaler(spark, scratch):
     assert np.allclose(vector.toArray(), [0, 0, 3, (1 - scaler.means[3]) / scaler.scales[3]])
 
 
+def test_gaps_are_multiplied_by_each_gate(spark):
+    row = spark.createDataFrame([([2.0, 9.0, -1.0, 5.0, 7.0, 4.0, 1.0],)], "inputs array<double>")
+    # three game inputs, of which the first and the third are gates, then two inputs of each side
+    assert row.select(gated_gaps("inputs", [0, 2], 3, 2)).first()[0] == [2.0, 12.0, -1.0, -6.0]
+
+
 def test_vocabularies_grow_at_the_end(spark):
     schema = "game_id string, home_team string, away_team string, home_qb_id string, away_qb_id string, home_coach string, away_coach string"
     first = spark.createDataFrame([("g", "B", "D", "q", None, "c", "c")], schema)

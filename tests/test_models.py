@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.plans import backtests, games, models, predictions
 from gridcast.plans.store import ModelStore
@@ -22,6 +23,24 @@ def test_saved_models_score_as_trained(spark, sf01, trained):
     assert wins.p_home_model.between(0.02, 0.98).all()
 
 
+def test_best_trial_is_saved(spark, sf01, trained):
+    path = ModelStore(spark, sf01).current("win")
+    trials = spark.read.parquet(f"{path}/trials").toPandas()
+    kept = spark.read.json(f"{path}/calibration").first()
+    assert sorted(set(trials.gated)) == [False, True] and trials.groupby("gated").reg.nunique().nunique() == 1
+    best = trials.groupby("gated").log_loss.min()
+    assert kept["log_loss"] == pytest.approx(best[kept["gated"]])
+    assert not kept["gated"] or best[True] < best[False]
+
+
+def test_a_gain_within_its_error_is_chance(spark):
+    games = spark.createDataFrame([(1.0, 0.0, 0.5), (0.0, 0.0, -0.4), (1.0, 0.0, 0.6), (0.0, 0.0, 3.0)], "y_home double, plain double, other double")
+    plain, other = F.col("plain"), F.col("other")
+    assert models.clearly_better(games.where("other < 1"), plain, other)
+    assert not models.clearly_better(games, plain, other)
+    assert not models.clearly_better(games.where("other = 0.6"), plain, other)
+
+
 def test_models_beat_constants_on_the_test_season(spark, sf01, trained):
     wins, points, _ = trained
     core = games.games_core(spark, sf01).toPandas().set_index("game_id").sort_index()
