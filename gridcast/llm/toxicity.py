@@ -3,7 +3,8 @@
 Many voters look at a text: each entry of a fixed lexicon, each word or word beginning that marks
 toxic texts of a labelled sample, and a few patterns. A generative label model estimates how often
 each voter fires on toxic and on clean texts and which voters repeat each other. Its posterior
-labels train a linear classifier on words and word beginnings, which scores whole texts.
+labels train a linear classifier on words and word beginnings, which scores whole texts. All voters are
+among its features, and one feature stands for the whole lexicon, so that insults the sample lacks count too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from gridcast.session import cut_lineage
 
 # Labelled texts that the voters and the classifier are fitted to.
 SAMPLE_TEXTS = 20_000
-# Voters found in the sample, and features of the classifier.
+# Voters found in the sample, and features of the classifier besides the given voters.
 VOTERS = 100
 FEATURES = 1000
 _STEMS = (4, 5, 6)
@@ -32,16 +33,26 @@ LEXICON = ["idiot", "moron", "stupid", "loser", "scum", "worthless", "pathetic",
            "dumb", "fool", "garbage", "ugly", "bastard", "imbecile", "jerk", "vermin"]
 
 # Patterns over the lower-cased words, joined by spaces.
-PATTERNS = [rb"\byou (are )?(all )?(an? |such )?(%s)\b" % "|".join(LEXICON).encode(),
+PATTERNS = [re.compile(x) for x in (
+            rb"\byou (are )?(all )?(an? |such )?(%s)\b" % "|".join(LEXICON).encode(),
             rb"\b(%s)( \S+){0,20} (%s)\b" % (("|".join(LEXICON).encode(),) * 2),
-            rb"\b(shut up|go away|hate you|get lost)\b"]
+            rb"\b(shut up|go away|hate you|get lost)\b")]
+
+# Features for any entry of the lexicon and for each pattern; no word looks like them.
+_INSULTS = frozenset(x.encode() for x in LEXICON)
+_ANY_INSULT = b"\0insult"
+_PATTERN_NAMES = [b"\0pattern %d" % i for i in range(len(PATTERNS))]
 
 
 def features(text: bytes | None) -> set[bytes]:
-    """The distinct words of a text and their beginnings, which end in an asterisk."""
-    words = set(plain_words(text))
-    stems = {word[:size] + b"*" for size in _STEMS for word in words if len(word) > size}
-    return words | stems
+    """The distinct words of a text, their beginnings, which end in an asterisk, and the signs of insults."""
+    every = plain_words(text)
+    words, joined = set(every), b" ".join(every)
+    found = {word[:size] + b"*" for size in _STEMS for word in words if len(word) > size}
+    found.update(name for name, pattern in zip(_PATTERN_NAMES, PATTERNS) if pattern.search(joined))
+    if not words.isdisjoint(_INSULTS):
+        found.add(_ANY_INSULT)
+    return words | found
 
 
 def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,19 +137,18 @@ def fit_toxicity(labelled: DataFrame, share: float) -> dict[bytes, float]:
     """
     sample = cut_lineage(labelled.where("label in (0, 1)").select("text", "label"))
     marks = _marks(sample)
-    found = [name for name, a, b in marks if a > 10 * b + 3][:VOTERS]
-    voters = list(dict.fromkeys([*(x.encode() for x in LEXICON), *found]))
-    places = {name: i for i, (name, *_) in enumerate(marks)}
+    given = [*(x.encode() for x in LEXICON), *_PATTERN_NAMES]
+    found = [name for name, a, b in marks if a > 10 * b + 3 and name != _ANY_INSULT][:VOTERS]
+    voters = list(dict.fromkeys([*given, *found]))
+    names = list(dict.fromkeys([*(name for name, *_ in marks), *given, _ANY_INSULT]))
+    places = {name: i for i, name in enumerate(names)}
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = [re.compile(x) for x in PATTERNS]
         for batch in batches:
             votes, own = [], []
             for text in batch.column(0):
-                body = text.as_py()
-                known = features(body)
-                joined = b" ".join(plain_words(body))
-                votes.append(bytes([x in known for x in voters] + [bool(x.search(joined)) for x in patterns]))
+                known = features(text.as_py())
+                votes.append(bytes([x in known for x in voters]))
                 own.append(sorted(places[x] for x in known & places.keys()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), pa.array(votes, pa.binary()), pa.array(own, pa.list_(pa.int32()))],
@@ -152,8 +162,8 @@ def fit_toxicity(labelled: DataFrame, share: float) -> dict[bytes, float]:
     posterior, *_ = label_model(votes, table["label"].to_numpy())
     drawn = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
     weight = posterior * share / drawn + (1 - posterior) * (1 - share) / (1 - drawn)
-    weights = train_linear([np.array(x.as_py(), int) for x in table["own"]], posterior, weight, len(marks))
-    return {name: float(w) for (name, *_), w in zip(marks, weights)} | {b"": float(weights[-1])}
+    weights = train_linear([np.array(x.as_py(), int) for x in table["own"]], posterior, weight, len(names))
+    return {name: float(w) for name, w in zip(names, weights)} | {b"": float(weights[-1])}
 
 
 def score_toxicity(docs: DataFrame, weights: dict[bytes, float]) -> DataFrame:

@@ -199,6 +199,10 @@ def test_toxicity_learns_unlisted_words(spark):
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, weights).collect()}
     assert sum((found[i] >= 0.5) == bool(label) for i, _, label in rows[400:]) >= 196
     assert found[900] == found[901] < 0.5
+    # A listed insult that the sample lacks counts by what listed ones have in common.
+    unseen = spark.createDataFrame([(0, "the old vermin walks"), (1, "the old stone walks")], "doc_id long, text string")
+    insult, clean = (r.score for r in toxicity.score_toxicity(unseen, weights).orderBy("doc_id").collect())
+    assert insult > 2 * clean
     nothing = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, label int"), 0.1)
     assert toxicity.score_toxicity(docs, nothing).count() == 202
 
