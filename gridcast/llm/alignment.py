@@ -1,6 +1,6 @@
 """Align the tokens that a byte-level merge table and a piece table give to the same texts.
 
-Every batch of texts is aligned at once on Arrow tables. Cumulative sums of token lengths give the
+A few texts at a time are aligned together on Arrow tables. Cumulative sums of token lengths give the
 place where each token ends. Joining both tokenizers' ends shows where they agree, which cuts a text
 into groups, and which tokens overlap. Each task counts its pairs of tokens, and Spark adds the counts.
 """
@@ -18,11 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.llm.words import small_batches
+from gridcast.llm.words import byte_runs, small_batches
 from gridcast.session import cut_lineage, materialize, run_dir
 
 # How a byte-level table splits texts before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Bytes of text that are aligned at once, unless a single text is longer. Their tokens and joins take
+# some hundred times as much memory.
+PART_BYTES = 1 << 18
 # A pair with more than this part of all links is joined by broadcast, so at most 10,000 pairs are.
 HOT_SHARE = 1e-4
 
@@ -149,6 +152,12 @@ def align(texts: list[bytes | None], both: tuple[Tokenizer, Tokenizer]) -> dict[
             "groups": groups, "links": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), links)}
 
 
+def text_parts(batch: pa.RecordBatch, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts whose texts, in its last column, have about `size` bytes."""
+    for run in byte_runs(batch.column(batch.num_columns - 1), size):
+        yield batch.slice(run.row, len(run.bounds) - 1)
+
+
 def aligned_tokens(docs: DataFrame, merges_path: str, pieces_path: str) -> DataFrame:
     """Align both tokenizers' tokens of every text, and return `docs` without its texts, with
 
@@ -173,11 +182,10 @@ def aligned_tokens(docs: DataFrame, merges_path: str, pieces_path: str) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = merge_tokenizer(models[0]), piece_tokenizer(models[1])
-        for batch in batches:
-            if batch.num_rows:
-                found = align(batch.column(batch.num_columns - 1).to_pylist(), both)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(found[x] for x in names)],
-                                                 names=[*batch.schema.names[:-1], *names])
+        for part in (part for batch in batches for part in text_parts(batch)):
+            found = align(part.column(part.num_columns - 1).to_pylist(), both)
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(found[x] for x in names)],
+                                             names=[*part.schema.names[:-1], *names])
 
     aligned = source.mapInArrow(run, ", ".join([*fields, made.split(", ", 1)[1]]))
     return materialize(aligned.withColumn("row", F.monotonically_increasing_id()), run_dir(spark, "alignment"))

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,14 @@ def test_rare_and_frequent_pairs_give_the_same_sums(spark, monkeypatch):
     assert results[0] == results[1] == results[2] and len(results[0]) == 40
 
 
+def test_texts_are_aligned_a_few_at_a_time():
+    texts = [b"x" * size for size in (40, 70, 10, 300, 0, 20)] + [None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts, pa.binary())], ["doc_id", "text"])
+    parts = list(alignment.text_parts(batch, 100))
+    assert [part.column(0).to_pylist() for part in parts] == [[0], [1, 2], [3], [4, 5, 6]]
+    assert [text for part in parts for text in part.column(1).to_pylist()] == texts
+
+
 def test_alignment_of_an_empty_table(spark):
     folder = os.environ["TOKENIZER_DIR"]
     empty = spark.createDataFrame([], "doc_id long, text string")
