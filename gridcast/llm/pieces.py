@@ -25,7 +25,7 @@ from gridcast.session import materialize, run_dir
 
 # Bytes of the longest segment that the lattice table takes.
 SEGMENT_BYTES = 48
-# Segments whose encodings are sent to every task (about 100 MB); rarer ones are joined instead.
+# Segments whose encodings are sent to every task (about 110 MB); rarer ones are joined instead.
 SHARED_SEGMENTS = 6_000_000
 # Partitions of the lattice for each one that the session gives to a shuffle.
 LATTICE_SPREAD = 4
@@ -287,24 +287,24 @@ def _byte(code: Column, place: Column) -> Column:
     return F.floor(code.bitwiseAND(F.lit((1 << 32) - 1)) / F.pow(F.lit(256.0), place)).cast("long").bitwiseAND(F.lit(255)).cast("int")
 
 
-def _packed(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Encoded segments as sorted hashes, offsets and ids."""
+def _packed(encoded: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Encoded segments as sorted hashes, the number of ids of each, and all ids as `kind`.
+
+    Spark sorts and packs them, so that the driver only joins the packed parts.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in (
                 batch.column(0).to_numpy().tobytes(),
-                batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.int32).tobytes(),
-                batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.int32).tobytes())],
+                batch.column(1).value_lengths().to_numpy(zero_copy_only=False).astype(np.uint8).tobytes(),
+                batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(kind).tobytes())],
                 ["hashes", "sizes", "ids"])
 
-    parts = encoded.select("hash", "ids").mapInArrow(pack, "hashes binary, sizes binary, ids binary").toArrow()
-    hashes, sizes, ids = (np.frombuffer(b"".join(x.as_py() for x in parts.column(i)), kind)
-                          for i, kind in enumerate((np.uint64, np.int32, np.int32)))
-    order = np.argsort(hashes)
-    starts = (np.cumsum(sizes) - sizes)[order]
-    sizes = sizes[order]
-    offsets = _starts(sizes)
-    return hashes[order], offsets, ids[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    # Hashes are unsigned, so those that Spark takes for negative come last.
+    parts = (encoded.select("hash", "ids").orderBy(F.col("hash") < 0, "hash")
+             .mapInArrow(pack, "hashes binary, sizes binary, ids binary").toArrow())
+    return tuple(np.frombuffer(b"".join(x.as_buffer() for x in parts.column(i)), dtype)
+                 for i, dtype in enumerate((np.uint64, np.uint8, kind)))
 
 
 def _find(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -363,12 +363,13 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
         least = encoded.approxQuantile("n", [1 - shared_segments / encoded.count()], 0.001)[0]
         rare, encoded = encoded.where(F.col("n") <= least), encoded.where(F.col("n") > least)
         source = _with_rare(docs, rare, joints)
-    shared = spark.sparkContext.broadcast(_packed(encoded))
+    shared = spark.sparkContext.broadcast(_packed(encoded, np.uint16 if len(table.raw) <= 1 << 16 else np.int32))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
     body, bounds_of = _raw_bytes(table.raw)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, offsets, ids = shared.value
+        known, counts, ids = shared.value
+        offsets = _starts(counts)
         for batch in (whole.slice(row, 512) for whole in batches for row in range(0, whole.num_rows, 512)):
             column = batch.column(batch.schema.get_field_index("text"))
             rare = {x["hash"]: x["ids"] for row in batch.column(batch.num_columns - 1).to_pylist() for x in row or ()}
@@ -378,15 +379,18 @@ def encode(docs: DataFrame, path: str, shared_segments: int = SHARED_SEGMENTS) -
                 at = _find(known, hashes)
                 lost = np.flatnonzero(known[at] != hashes) if len(known) else np.arange(len(hashes))
                 begin, count = (offsets[at], offsets[at + 1] - offsets[at]) if len(known) else (at, at)
-                own = ids
+                extra = np.zeros(0, np.int32)
                 if len(lost):
                     found = [finder.value.ids(run.data[a:b].tobytes()) if b - a > SEGMENT_BYTES else rare[x]
                              for a, b, x in zip(starts[lost], stops[lost], hashes[lost].view(np.int64).tolist())]
                     count[lost] = [len(x) for x in found]
                     begin[lost] = len(ids) + np.cumsum(count[lost]) - count[lost]
-                    own = np.concatenate([ids, *(np.array(x, np.int32) for x in found)])
+                    extra = np.array([x for own in found for x in own], np.int32)
                 total = _starts(count)
-                parts.append(own[np.repeat(begin - total[:-1], count) + np.arange(total[-1], dtype=np.int32)])
+                places = np.repeat(begin - total[:-1], count) + np.arange(total[-1], dtype=np.int32)
+                own, late = np.empty(len(places), np.int32), places >= len(ids)
+                own[~late], own[late] = ids[places[~late]], extra[places[late] - len(ids)]
+                parts.append(own)
                 sizes.append(np.diff(total[np.searchsorted(starts, run.bounds)]))
                 joined, ends = _join(parts[-1], np.concatenate([[0], np.cumsum(sizes[-1])]), body, bounds_of)
                 same = len(joined) == len(run.data) and (ends == run.bounds).all() and (joined == run.data).all()

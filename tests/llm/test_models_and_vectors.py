@@ -2,10 +2,12 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.llm import chat, language, pieces, sharding, toxicity, vectors
 from gridcast.llm.samples import even_sample
@@ -140,6 +142,22 @@ def test_texts_take_the_best_path_across_marks_and_long_runs(spark, model):
         assert sum(value.get(x, 10 * lowest) for x in found[i]) == pytest.approx(best[-1])
 
 
+def test_packing_encoded_segments_takes_little_memory(spark):
+    ids = F.array((F.col("id") % 60_000).cast("int"), F.lit(7), F.lit(8)).alias("ids")
+    encoded = spark.range(300_000).select(F.xxhash64("id").alias("hash"), ids)
+    tracemalloc.start()
+    try:
+        hashes, sizes, ids = pieces._packed(encoded, np.uint16)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 2.2 * (hashes.nbytes + sizes.nbytes + ids.nbytes)  # the parts and what they are joined to
+    assert len(sizes) == 300_000 and (sizes == 3).all() and (np.diff(hashes.astype(object)) > 0).all()
+    for row in encoded.limit(50).collect():
+        at = 3 * np.searchsorted(hashes, np.uint64(row["hash"] % (1 << 64)))
+        assert ids[at : at + 3].tolist() == row["ids"]
+
+
 def test_single_segments_take_the_path_of_the_table(spark, model):
     table = pieces.piece_table(spark, model)
     words = [" information", ".”", "zzzz", "    a", "🙂", "Überraschung", "日本語"]
