@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gridcast.functions.text import strip
 from gridcast.operators import evaluate as E
 from gridcast.operators import form as FM
 from gridcast.operators import market as M
@@ -101,6 +102,24 @@ def test_play_clock_uses_previous_kept_play(spark):
     assert got == [0.0, 30.0, 0.0]
 
 
+def test_copies_and_the_play_clock_share_one_sort(spark, capsys):
+    rows = [("g", 1, 100), ("g", 2, 90), ("g", 2, 90), ("g", None, 80), ("g", None, 80), ("h", 2, 70), (None, 2, 60), (None, 2, 60)]
+    plays = spark.createDataFrame(rows, "game_id string, play_id long, game_seconds_remaining int")
+    unique = P.unique_plays(plays)
+    assert sorted(map(str, unique.collect())) == sorted(map(str, plays.distinct().collect()))
+
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in PLAYS.fields if f.name not in plays.columns]
+    P.play_flags(P.unique_plays(plays.select("*", *missing)), no_wp=False).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("text", ["SEA", " sea\t", "\u00a0x\u2003", "a b", "", " ", "é ", "x", None])
+def test_strip_trims_every_white_space(spark, text):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(strip("t")).first()[0] == (None if text is None else text.strip())
+
+
 def test_lagged_means_and_minimum_counts(spark):
     df = spark.createDataFrame([(1, w, float(w)) for w in range(1, 7)], "team int, week int, x double")
     out = panel.lagged_form(df.withColumn("season", F.lit(2020)), ["team"], ["season", "week"], ["x"])
