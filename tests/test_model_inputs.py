@@ -2,6 +2,7 @@
 
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from gridcast.operators import modeling as ML
 from gridcast.operators import quarterback as QB
 from gridcast.operators import vocab as V
 from gridcast.operators.inputs import InputScaler, WeeklyMoments, gated_gaps
+from gridcast.operators.panel import row_means
 from gridcast.plans import backtests
 from gridcast.plans import team_features as T
 from gridcast.plans.predictions import settle_bets
@@ -112,3 +114,35 @@ def test_bets_settle_at_their_price(spark):
                                   "game_id string, home_moneyline double, away_moneyline double")
     found = {r.game_id: (r.side, r.moneyline, r.won, r.profit) for r in settle_bets(games, lines).collect()}
     assert found == {"a": ("home", -200.0, 1, 0.5), "b": ("away", 170.0, 0, -1.0), "c": ("away", 150.0, 1, 1.5)}
+
+
+def test_row_means_by_place(spark):
+    rows = [(0, []), (1, [1.0, None]), (2, [100.0, 4.0, 1.0, None, 2.0, 8.0]), (3, None)]
+    df = spark.createDataFrame(rows, "id int, x array<double>").coalesce(1)
+    found = dict(df.select("id", row_means(2, {1: 1, 2: 2})("x").alias("m")).collect())
+    assert found == {0: [None] * 4, 1: [1.0, None, None, None], 2: [2.0, 8.0, 1.5, None], 3: [None] * 4}
+
+
+def test_form_keeps_one_row_for_a_team_week(spark):
+    """Statistics roll side by side in their array; as rows of their own they took most of the time."""
+    teams = spark.createDataFrame([("A", "L", "ET", False, "a"), ("B", "L", "ET", False, "b")],
+                                  "team_abbr string, league string, time_zone string, high_altitude boolean, team_name string")
+    games = spark.createDataFrame([], "season int, week int, home_team string, away_team string")
+    weeks = spark.createDataFrame([(2020, w, "A", float(w), None if w == 2 else 1.0) for w in range(1, 6)]
+                                  + [(2020, 3, "B", 9.0, 9.0)], "season int, week int, team string, x double, y double")
+    staged = {}
+
+    class Weeks:
+        feeds = SimpleNamespace(teams=teams, games_all=games)
+
+        def stage(self, df, name):
+            staged[name] = weeks if name == "team_week_stats_full" else df
+            return staged[name]
+
+    rows = T.form_arrays(Weeks(), ["x", "y"]).collect()
+    found = {r["week"]: r["form"] for r in rows if r["team"] == "A"}
+    assert [r["form"] for r in rows if r["team"] == "B"] == [[1.5, 1.5, 0.0, 1.0, 1.0, 0.0]]
+    assert found[1] == [None, None, 0.0, None, None, 0.0]
+    assert found[2] == [1.0, 1.0, 0.0, 1.0, 1.0, 0.0]  # the league's mean so far
+    assert found[5] == [2.5, 2.5, 0.0, 1.0, 1.0, 0.0]
+    assert staged["rolled_2"].count() == weeks.count()
