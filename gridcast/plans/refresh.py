@@ -85,6 +85,14 @@ def affected_weeks(new: dict[str, DataFrame]) -> DataFrame:
                         .unionByName(new["schedules"].select(*WEEK)).distinct())
 
 
+def plays_of_weeks(plays: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The plays of some weeks, each left where it is.
+
+    The few weeks go to every task. A join by shuffle would gather all plays of a week in one.
+    """
+    return plays.join(F.broadcast(weeks), WEEK, "left_semi")
+
+
 def apply_increment(spark: SparkSession, store: str, increment: int, increment_folder: str,
                     teams_folder: str) -> DataFrame:
     """Land one increment and bring every stored table up to date; returns games_core."""
@@ -99,14 +107,15 @@ def apply_increment(spark: SparkSession, store: str, increment: int, increment_f
     else:
         weeks = run.stage(affected_weeks(new), "affected_weeks")
 
-    plays = f.plays.join(weeks, WEEK, "left_semi")
-    stats = TWK.team_week_stats(P.play_flags(plays, no_wp=no_wp), "posteam")
+    # before copies are removed, which takes a shuffle: only the weeks at hand need to cross the network
+    touched = plays_of_weeks(f.plays_raw, weeks)
+    stats = TWK.team_week_stats(P.play_flags(P.clean_plays(touched, f.teams), no_wp=no_wp), "posteam")
     write_partitions(stats, f"{store}/tables/team_week_stats", WEEK)
 
     reports = f.injuries.join(weeks, WEEK, "left_semi")
     write_partitions(INJ.injury_counts(reports, f.teams), f"{store}/tables/injury_counts", WEEK)
 
-    week_of_game = plays.select("game_id", *WEEK).distinct()
+    week_of_game = touched.select("game_id", *WEEK).distinct()
     finals = P.final_scores(f.plays_raw.join(week_of_game.select("game_id"), "game_id", "left_semi"))
     write_partitions(finals.join(week_of_game, "game_id"), f"{store}/tables/final_scores", WEEK)
 

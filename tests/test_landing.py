@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from gridcast.plans import landing
-from gridcast.plans.refresh import apply_increment
+from gridcast.plans.refresh import apply_increment, plays_of_weeks
 from gridcast.sources import ingest as I
 from gridcast.sources import tables
 
@@ -53,3 +53,16 @@ def test_a_corrected_older_increment_becomes_current(spark, odd, scratch):
     assert len(old) and len(new)
     assert (after.home_score[old] - before[old] == 1).mean() > 0.9
     assert after.home_score[new].equals(before[new])
+
+
+def test_plays_of_a_week_do_not_meet_in_one_task(spark):
+    plays = spark.range(0, 4000, 1, 8).select(F.lit(2024).alias("season"), (F.col("id") % 4).cast("int").alias("week"), "id")
+    weeks = spark.createDataFrame([(2024, 1), (2024, 3)], "season int, week int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        held = plays_of_weeks(plays, weeks).groupBy("week", F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {row["week"]: sum(r["count"] for r in held if r["week"] == row["week"]) for row in held} == {1: 1000, 3: 1000}
+    assert max(row["count"] for row in held) == 125
