@@ -5,6 +5,7 @@ import io
 import re
 
 from gridcast.plans import games, team_features
+from gridcast.plans.run import Run
 
 
 def _plan(df) -> str:
@@ -28,3 +29,13 @@ def test_scan_prunes_columns(spark, odd):
     plan = _plan(games.final_scores(spark, odd))
     read = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert read and all("play_desc" not in line for line in read)
+
+
+def test_a_table_that_two_threads_want_is_written_once(spark, odd):
+    run, built = Run(spark, odd, "together"), []
+
+    def build():
+        built.append("numbers")
+        return spark.range(10)
+    found = run.together(*[lambda: run.stage(build, "numbers")] * 2)
+    assert built == ["numbers"] and [df.count() for df in found] == [10, 10]
