@@ -4,7 +4,10 @@ import contextlib
 import io
 import re
 
-from gridcast.plans import games, team_features
+import pytest
+from pyspark.sql import functions as F
+
+from gridcast.plans import games, predictions, team_features
 from gridcast.plans.run import Run
 
 
@@ -39,3 +42,25 @@ def test_a_table_that_two_threads_want_is_written_once(spark, odd):
         return spark.range(10)
     found = run.together(*[lambda: run.stage(build, "numbers")] * 2)
     assert built == ["numbers"] and [df.count() for df in found] == [10, 10]
+
+
+def test_games_are_scored_once_for_predictions_and_blend(spark, odd, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    def fit(rows):
+        raise Fitted
+    run, scored = Run(spark, odd, "scores"), []
+
+    def score(run, path):
+        scored.append(path)
+        return games.games_base(run).select("game_id", "season", "y_home", F.lit(0.0).alias("logit"), F.lit(0.5).alias("p_home_model"))
+
+    def project(run, path):
+        return games.games_base(run).select("game_id", F.lit(21.0).alias("pred_home_score"), F.lit(20.0).alias("pred_away_score"))
+    for name, stub in {"saved": lambda run, kind: kind, "score_wins": score, "score_points": project, "fit_blend": fit}.items():
+        monkeypatch.setattr(predictions, name, stub)
+    assert predictions.scored_games(run).count() > 0
+    with pytest.raises(Fitted):
+        predictions.train_blend(run)
+    assert scored == ["win"]
